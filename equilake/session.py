@@ -45,3 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    prune different columns, so Spark would otherwise recompute it for each.
+    The stored copy also survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
