@@ -22,7 +22,7 @@ def clean_bars(raw: DataFrame, board: str = "MRKT") -> DataFrame:
     (unparseable rows are dropped), turns NaN into 0 and truncates volume,
     value and both capitalisations to whole numbers. A repeated key keeps the
     row loaded last; ties go to more trades, then the higher close. The
-    de-duplication is a hash aggregate, so it combines map-side before the
+    de-duplication is an aggregate, so it combines map-side before the
     shuffle and a hot ticker never lands in one task as a whole.
     """
     typed = (
@@ -32,9 +32,19 @@ def clean_bars(raw: DataFrame, board: str = "MRKT") -> DataFrame:
     )
     for name in _WHOLE_NUMBER_COLUMNS:
         typed = typed.withColumn(name, F.nanvl(F.col(name), F.lit(0.0)).try_cast("long"))
+    return latest_bars(typed)
+
+
+def latest_bars(bars: DataFrame) -> DataFrame:
+    """One row per (ticker, trade_date): the latest loaded, then most trades, then highest close.
+
+    The remaining columns break any further tie, so the choice is
+    deterministic. Applying it again to its own output, or to a union with
+    more rows, gives the same winner: it is the merge rule of the stored history.
+    """
     order = ["loaded_at", "num_trades", "close"]
     rest = [c for c in BAR_COLUMNS if c not in order and c not in ("ticker", "trade_date")]
-    best = typed.groupBy("ticker", "trade_date").agg(F.max(F.struct(*order, *rest)).alias("b"))
+    best = bars.groupBy("ticker", "trade_date").agg(F.max(F.struct(*order, *rest)).alias("b"))
     return best.select("ticker", "trade_date", *[F.col(f"b.{c}").alias(c) for c in BAR_COLUMNS[2:]])
 
 

@@ -306,3 +306,36 @@ def account_allocations(accounts: DataFrame, weights: DataFrame, quotes: DataFra
         "account_id", "ticker", "price", "shares", "weight_done", (F.col("shares") == 0).alias("dropped")
     )
     return out, rejected
+
+
+def _joined_sorted(values: F.Column, sort_key: F.Column | None = None) -> F.Column:
+    """Comma-joined text of the non-null ``values`` of a group, ordered by ``sort_key`` (or by text)."""
+    if sort_key is None:
+        return F.array_join(F.array_sort(F.collect_list(values)), ", ")
+    pairs = F.array_sort(F.collect_list(F.when(values.isNotNull(), F.struct(sort_key.alias("k"), values.alias("v")))))
+    return F.array_join(F.transform(pairs, lambda p: p["v"]), ", ")
+
+
+def rebalance_report(diff: DataFrame, gainers: DataFrame, names: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per portfolio: as_of, whether to rebalance, sold and bought names, and the top gainers.
+
+    ``diff`` comes from ``portfolio_diff``, ``gainers`` from ``top_gainers``
+    (at most k rows per horizon, so its one-row summary is broadcast), and
+    ``names`` is (ticker, name) from the security master.
+    """
+    label = F.format_string("%s (%s)", F.col("ticker"), F.coalesce(F.col("name"), F.col("ticker")))
+    d = diff.join(names, "ticker", "left")
+    per = d.groupBy("portfolio_id").agg(
+        (F.max(F.col("rebalance").cast("int")) == 1).alias("rebalance"),
+        _joined_sorted(F.when(F.col("status") == "sold", label)).alias("sold"),
+        _joined_sorted(F.when(F.col("status") == "bought", label)).alias("bought"),
+    )
+    text = F.format_string("%s +%.1f%%", F.col("ticker"), F.col("pct"))
+    summary = gainers.agg(
+        _joined_sorted(F.when(F.col("lag") == 21, text), -F.col("ratio")).alias("gainers_21"),
+        _joined_sorted(F.when(F.col("lag") == 63, text), -F.col("ratio")).alias("gainers_63"),
+    )
+    as_of = current.groupBy("portfolio_id").agg(F.max("as_of").alias("as_of"))
+    return per.join(as_of, "portfolio_id", "left").crossJoin(F.broadcast(summary)).select(
+        "portfolio_id", "as_of", "rebalance", "sold", "bought", "gainers_21", "gainers_63"
+    )

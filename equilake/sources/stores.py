@@ -21,6 +21,20 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     _dynamic(df).partitionBy(*partition_cols).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds table data: a data file or a partition folder, not only metadata.
+
+    A write with dynamic partition overwrite leaves its ``_SUCCESS`` marker
+    outside the table root, so the marker alone cannot be relied on.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
