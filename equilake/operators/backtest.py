@@ -198,26 +198,27 @@ def holding_panel(effective: DataFrame, gains: DataFrame, end_date: DataFrame) -
     dates on which any of its holdings has a bar; a holding without a bar that
     day, or with a null gain, gains 1. The range condition is evaluated after
     an equi-join on (ticker, month), so each holding only meets the bars of
-    the months its segment covers.
+    the months its segment covers. Each segment day's gains (at most one per
+    holding) are folded into a map and joined back to the segment's holdings.
     """
     seg = effective.select("config_id", "rebalance_date").distinct()
     w = Window.partitionBy("config_id").orderBy("rebalance_date")
     seg = seg.withColumn("next_date", F.lead("rebalance_date").over(w)).crossJoin(F.broadcast(end_date)).withColumn(
         "seg_end", F.coalesce(F.col("next_date"), F.col("end_date"))
     ).drop("next_date", "end_date")
-    held = effective.join(seg, ["config_id", "rebalance_date"])
-    buckets = held.withColumn(
-        "bucket", F.explode(F.sequence(_month_index(F.col("rebalance_date")), F.greatest(
-            _month_index(F.col("seg_end")), _month_index(F.col("rebalance_date")))))
-    )
+    held = effective.select("config_id", "rebalance_date", "ticker", "weight").join(seg, ["config_id", "rebalance_date"])
+    first, last = _month_index(F.col("rebalance_date")), _month_index(F.col("seg_end"))
+    buckets = held.withColumn("bucket", F.explode(F.sequence(first, F.greatest(last, first))))
     g = gains.select("ticker", "trade_date", "gain", _month_index(F.col("trade_date")).alias("bucket"))
     hits = buckets.join(g, ["ticker", "bucket"]).filter(
         (F.col("trade_date") > F.col("rebalance_date")) & (F.col("trade_date") <= F.col("seg_end"))
-    ).select("config_id", "rebalance_date", "ticker", "trade_date", "gain")
-    dates = hits.select("config_id", "rebalance_date", "trade_date").distinct()
-    panel = dates.join(held.select("config_id", "rebalance_date", "ticker", "weight"), ["config_id", "rebalance_date"])
-    panel = panel.join(hits, ["config_id", "rebalance_date", "ticker", "trade_date"], "left")
-    return panel.withColumn("gain", F.coalesce(F.col("gain"), F.lit(1.0)))
+    )
+    days = hits.groupBy("config_id", "rebalance_date", "trade_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("ticker", "gain"))).alias("day_gains")
+    )
+    panel = days.join(held.select("config_id", "rebalance_date", "ticker", "weight"), ["config_id", "rebalance_date"])
+    gain = F.coalesce(F.try_element_at(F.col("day_gains"), F.col("ticker")), F.lit(1.0))
+    return panel.select("config_id", "rebalance_date", "trade_date", "ticker", "weight", gain.alias("gain"))
 
 
 def portfolio_nav(panel: DataFrame, configs: DataFrame) -> DataFrame:
@@ -225,17 +226,22 @@ def portfolio_nav(panel: DataFrame, configs: DataFrame) -> DataFrame:
 
     Within a segment ``R(t) = sum(weight x product of gains up to t)``; the
     segment's value is its start value times ``R(t)``, and each segment starts
-    from the previous one's last value. Segment end values are chained with a
-    product over earlier segments, so nothing is divided back out.
+    from the previous one's last value. The start value is the product of the
+    earlier segments' last ``R``: a running product over the configuration's
+    dates of ``R`` on segment-end rows, up to the previous row, so nothing is
+    divided back out. The panel is shuffled once by configuration; every later
+    window and aggregate reuses that partitioning.
     """
+    by_cfg = panel.repartition("config_id")
     w = Window.partitionBy("config_id", "rebalance_date", "ticker").orderBy("trade_date").rowsBetween(
         Window.unboundedPreceding, 0)
-    grown = panel.withColumn("cum", F.product("gain").over(w))
+    grown = by_cfg.withColumn("cum", F.product("gain").over(w))
     r = grown.groupBy("config_id", "rebalance_date", "trade_date").agg(F.sum(F.col("weight") * F.col("cum")).alias("R"))
-    ends = r.groupBy("config_id", "rebalance_date").agg(F.max_by("R", "trade_date").alias("end_R"))
-    ws = Window.partitionBy("config_id").orderBy("rebalance_date").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.withColumn("prior", F.coalesce(F.product("end_R").over(ws), F.lit(1.0))).drop("end_R")
-    nav = r.join(ends, ["config_id", "rebalance_date"]).join(F.broadcast(configs.select("config_id", "capital")), "config_id")
+    seg_last = F.col("trade_date") == F.max("trade_date").over(Window.partitionBy("config_id", "rebalance_date"))
+    r = r.withColumn("_end", F.when(seg_last, F.col("R")).otherwise(F.lit(1.0)))
+    before = Window.partitionBy("config_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("prior", F.coalesce(F.product("_end").over(before), F.lit(1.0)))
+    nav = r.join(F.broadcast(configs.select("config_id", "capital")), "config_id")
     return nav.select("config_id", "trade_date", (F.col("capital") * F.col("prior") * F.col("R")).alias("nav"))
 
 

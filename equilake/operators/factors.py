@@ -80,9 +80,33 @@ def daily_returns(panel: DataFrame, price: str = "close_adj") -> DataFrame:
     )
 
 
+def _with_running_sums(returns: DataFrame) -> DataFrame:
+    """Running count, sum and sum of squares of ``downside`` per ticker (one growing-frame pass)."""
+    run = _by_ticker_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col("downside")
+    return returns.withColumns({
+        "_n": F.count(x).over(run),
+        "_s1": F.sum(x).over(run),
+        "_s2": F.sum(x * x).over(run),
+    })
+
+
 def _vol_expr(years: float) -> F.Column:
-    w = _by_ticker_days().rangeBetween(-(lookback_days(years) - 1), 0)
-    return F.when(F.count("downside").over(w) >= min_rows(years), F.stddev_samp("downside").over(w))
+    """Sample deviation of ``downside`` over (t - D, t] from running sums.
+
+    A sliding range frame would re-aggregate the whole window for every row
+    (rows x window length); instead the window totals are the running totals
+    now minus the running totals at the last row on or before ``t - D``,
+    read from a growing frame. The variance is clamped at 0 against rounding.
+    """
+    before = _by_ticker_days().rangeBetween(Window.unboundedPreceding, -lookback_days(years))
+
+    def window_total(col: str) -> F.Column:
+        return F.col(col) - F.coalesce(F.last(col).over(before), F.lit(0))
+
+    n, s1, s2 = window_total("_n"), window_total("_s1"), window_total("_s2")
+    var = (s2 - s1 * s1 / n) / (n - F.lit(1))
+    return F.when(n >= min_rows(years), F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
 def downside_volatility(returns: DataFrame, years: float = 2.0) -> DataFrame:
@@ -90,17 +114,20 @@ def downside_volatility(returns: DataFrame, years: float = 2.0) -> DataFrame:
 
     Null unless the window holds enough rows (see ``min_rows``). Not annualised.
     """
-    return returns.withColumn("window_days", F.lit(lookback_days(years))).withColumn("vol", _vol_expr(years))
+    with_sums = _with_running_sums(returns)
+    out = with_sums.withColumn("window_days", F.lit(lookback_days(years))).withColumn("vol", _vol_expr(years))
+    return out.drop("_n", "_s1", "_s2")
 
 
 def downside_volatility_grid(returns: DataFrame, years: Sequence[float]) -> DataFrame:
     """``downside_volatility`` for several lookbacks in one pass, stacked with a ``years`` column.
 
     All windows share the ticker partitioning and day ordering, so Spark runs
-    them in one sort of one shuffle; the result is then unpivoted.
+    them over one shuffle; the result is then unpivoted.
     """
+    with_sums = _with_running_sums(returns)
     cols = {f"vol_{i}": _vol_expr(y) for i, y in enumerate(years)}
-    wide = returns.withColumns(cols)
+    wide = with_sums.withColumns(cols)
     stacked = F.explode(
         F.array(*[
             F.struct(F.lit(float(y)).alias("years"), F.lit(lookback_days(y)).alias("window_days"),
@@ -108,7 +135,7 @@ def downside_volatility_grid(returns: DataFrame, years: Sequence[float]) -> Data
             for i, y in enumerate(years)
         ])
     )
-    keep = [c for c in returns.columns]
+    keep = list(returns.columns)
     return wide.select(*keep, stacked.alias("lb")).select(*keep, "lb.years", "lb.window_days", "lb.vol")
 
 

@@ -149,3 +149,25 @@ def pending_keys(bars: DataFrame, attribute_rows: DataFrame, universe: DataFrame
         instruments.select(F.col("isin").alias("value")), "value", "left_anti"
     ).select(F.lit("isin").alias("kind"), "value")
     return tickers.unionByName(isins)
+
+
+def members_as_of(membership: DataFrame, dates: DataFrame, keys: tuple[str, ...] = ("index_id",)) -> DataFrame:
+    """Members valid on each date: ``valid_from <= date <= valid_to``, a null end being open.
+
+    ``membership`` holds ``keys``, a member column set and (valid_from, valid_to);
+    ``dates`` holds ``trade_date``. The interval condition is checked after an
+    equi-join on calendar year (each membership interval is exploded into the
+    years it spans), so no side has to be broadcast and no date meets
+    memberships of other years.
+    """
+    last_year = dates.agg(F.max(F.year("trade_date")).alias("_last_year"))
+    spans = membership.crossJoin(F.broadcast(last_year)).withColumn(
+        "_year",
+        F.explode(F.sequence(F.year("valid_from"), F.coalesce(F.year("valid_to"), F.col("_last_year")))),
+    ).drop("_last_year")
+    d = dates.select("trade_date").distinct().withColumn("_year", F.year("trade_date"))
+    j = spans.join(d, "_year").filter(
+        (F.col("trade_date") >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (F.col("trade_date") <= F.col("valid_to")))
+    )
+    return j.drop("_year")

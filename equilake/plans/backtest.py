@@ -108,7 +108,7 @@ class Backtest:
     def effective(self) -> DataFrame:
         def build():
             at = self.holdings.join(self.schedule, ["config_id", "trade_date"], "left_semi")
-            return BT.effective_rebalances(at.select("config_id", "trade_date", "ticker", "weight"))
+            return cut_lineage(BT.effective_rebalances(at.select("config_id", "trade_date", "ticker", "weight")))
         return self._get("effective", build)
 
     @property

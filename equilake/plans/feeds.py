@@ -302,3 +302,11 @@ def adjusted_history(spark: SparkSession, root: str) -> DataFrame:
 def freshness_check(spark: SparkSession, root: str) -> DataFrame:
     """A row when the adjusted history does not end on the raw history's last date."""
     return freshness(dividend_adjust(spark, root), base.clean(spark, root))
+
+
+def members_as_of(spark: SparkSession, root: str, index_id: str = "ZXMAIN") -> DataFrame:
+    """Indices of the catalogue that were live on each trading date of the benchmark history."""
+    pay = _payloads(spark, root)
+    catalog = PL.index_catalog(pay)
+    dates = PL.index_history(pay, index_id).select("trade_date")
+    return S.members_as_of(catalog, dates).select("trade_date", "index_id", "short_name", "valid_from", "valid_to")

@@ -48,14 +48,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` once in the shared checkpoint folder and continue from the stored copy.
+    """Materialise ``df`` once as a Parquet table in the shared folder and continue from the stored copy.
 
     Used where one intermediate feeds several branches of a plan: the branches
     prune different columns, so Spark would otherwise recompute it for each.
-    The stored copy also survives the loss of the executors that computed it.
+    Reading the stored copy back lets each branch read only its columns, and
+    the copy survives the loss of the executors that computed it.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -17,8 +17,12 @@ def _dynamic(df: DataFrame):
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` to Parquet under ``path``, replacing only the partitions present in ``df``."""
-    _dynamic(df).partitionBy(*partition_cols).parquet(path)
+    """Write ``df`` to Parquet under ``path``, replacing only the partitions present in ``df``.
+
+    Rows are first shuffled by the partition columns, so each partition value
+    is written by one task as one file instead of one small file per task.
+    """
+    _dynamic(df.repartition(*[F.col(c) for c in partition_cols])).partitionBy(*partition_cols).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -69,6 +73,8 @@ def dimension_upsert(stored: DataFrame, fetched: DataFrame, key: Sequence[str])
 
 def write_csv(df: DataFrame, path: str, partition_cols: Sequence[str] = (), encoding: str = "UTF-8") -> None:
     """CSV with a header line, optionally one folder per partition value."""
+    if partition_cols:
+        df = df.repartition(*[F.col(c) for c in partition_cols])
     w = _dynamic(df).option("header", True).option("encoding", encoding)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
