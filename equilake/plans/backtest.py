@@ -87,16 +87,27 @@ class Backtest:
 
     @property
     def holdings(self) -> DataFrame:
-        """Candidate holdings of every date per configuration: (config_id, trade_date, ticker, rank, vol, weight)."""
-        def build():
-            h = BT.holdings_by_size(self.guarded, self.sizes, keys=["years"])
-            cfg = F.broadcast(self.configs.select("config_id", "years", "n"))
-            return cut_lineage(h.join(cfg, ["years", "n"]).select("config_id", "trade_date", "ticker", "rank", "vol", "weight"))
-        return self._get("holdings", build)
+        """Candidate holdings of every date per (years, n): the n best guarded ranks with weights.
+
+        Kept per lookback and size, not per configuration: the four
+        frequencies share them, and they are joined to configurations only on
+        the dates a configuration rebalances.
+        """
+        return self._get("holdings", lambda: cut_lineage(
+            BT.holdings_by_size(self.guarded, self.sizes, keys=["years"]).select(
+                "years", "n", "trade_date", "ticker", "rank", "vol", "weight")))
+
+    def holdings_on(self, dates: DataFrame) -> DataFrame:
+        """Holdings of configurations on given (config_id, trade_date) rows."""
+        cfg = F.broadcast(self.configs.select("config_id", "years", "n"))
+        return dates.join(cfg, "config_id").join(self.holdings, ["years", "n", "trade_date"]).select(
+            "config_id", "trade_date", "ticker", "weight")
 
     @property
     def halts(self) -> DataFrame:
-        return BT.halt_rebalance_dates(self.calendar, self.holdings, self.gains, self.halt_gap)
+        cal = self.calendar
+        return BT.halt_rebalance_dates(cal, self.holdings_on(cal.select("config_id", "trade_date")), self.gains,
+                                       self.halt_gap)
 
     @property
     def schedule(self) -> DataFrame:
@@ -107,8 +118,8 @@ class Backtest:
     @property
     def effective(self) -> DataFrame:
         def build():
-            at = self.holdings.join(self.schedule, ["config_id", "trade_date"], "left_semi")
-            return cut_lineage(BT.effective_rebalances(at.select("config_id", "trade_date", "ticker", "weight")))
+            at = self.holdings_on(self.schedule)
+            return cut_lineage(BT.effective_rebalances(at))
         return self._get("effective", build)
 
     @property

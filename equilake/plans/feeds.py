@@ -153,8 +153,10 @@ class AdjustmentChain:
 
     The enriched bars and the split-adjusted panel each feed several branches
     (renames and the canonical join; feed verification, ex-date alignment and
-    the final adjustment), so they are materialised in the shared checkpoint
-    folder. Everything else stays one lazy plan.
+    the final adjustment), and so do the small harmonised feed table and the
+    consensus table (pair agreement and the lagged match), so these four are
+    materialised in the shared checkpoint folder. Everything else stays one
+    lazy plan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -192,7 +194,7 @@ class AdjustmentChain:
         def build():
             a, b = _feeds_ab(self.spark, self.root)
             c = D.fx_convert(feed_c(self.spark, self.root), read_table(self.spark, self.root, "fx_rates"))
-            return D.harmonize_dividends(a, b, c, c_amount="amount_rub")
+            return cut_lineage(D.harmonize_dividends(a, b, c, c_amount="amount_rub"))
         return self._get("harmonized", build)
 
     def verified(self, feed: str) -> DataFrame:
@@ -209,7 +211,7 @@ class AdjustmentChain:
 
     @property
     def consensus(self) -> DataFrame:
-        return self._get("consensus", lambda: D.dividend_consensus(self.aligned))
+        return self._get("consensus", lambda: cut_lineage(D.dividend_consensus(self.aligned)))
 
     @property
     def dividends(self) -> DataFrame:
