@@ -208,7 +208,13 @@ def holding_panel(effective: DataFrame, gains: DataFrame, end_date: DataFrame) -
     ).drop("next_date", "end_date")
     held = effective.select("config_id", "rebalance_date", "ticker", "weight").join(seg, ["config_id", "rebalance_date"])
     first, last = _month_index(F.col("rebalance_date")), _month_index(F.col("seg_end"))
-    buckets = held.withColumn("bucket", F.explode(F.sequence(first, F.greatest(last, first))))
+    # The segment table is small, so adaptive execution would fold it into one
+    # partition and the expansion below (held rows x months x bars) would run
+    # in one task. A fixed-count hash partitioning on the join key spreads it,
+    # and a sort-merge join with the gains reuses it instead of shuffling again.
+    parts = int(effective.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = held.withColumn("bucket", F.explode(F.sequence(first, F.greatest(last, first)))).repartition(
+        parts, "ticker", "bucket")
     g = gains.select("ticker", "trade_date", "gain", _month_index(F.col("trade_date")).alias("bucket"))
     hits = buckets.join(g, ["ticker", "bucket"]).filter(
         (F.col("trade_date") > F.col("rebalance_date")) & (F.col("trade_date") <= F.col("seg_end"))

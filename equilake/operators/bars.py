@@ -35,6 +35,20 @@ def clean_bars(raw: DataFrame, board: str = "MRKT") -> DataFrame:
     return latest_bars(typed)
 
 
+def daily_bars_ingest(raw: DataFrame, board: str = "MRKT", min_rows: int = 2) -> DataFrame:
+    """Clean bars of the days whose landed daily response holds at least ``min_rows`` rows.
+
+    A day's response is every landed row of that ``trade_date`` text, on any
+    board. The exchange answers a day without trading with an empty or
+    one-row response, and such a day yields no bars. The per-day row counts
+    are a map-side combined aggregate with one row per calendar day, so the
+    semi-join that applies them is broadcast by adaptive execution whatever
+    the size of the bars; the remaining rows are cleaned as by ``clean_bars``.
+    """
+    answered = raw.groupBy("trade_date").count().filter(F.col("count") >= min_rows).select("trade_date")
+    return clean_bars(raw.join(answered, "trade_date", "left_semi"), board)
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One row per (ticker, trade_date): the latest loaded, then most trades, then highest close.
 

@@ -93,6 +93,12 @@ def _with(*ctes: str) -> str:
 
 
 CLEAN_BARS_SQL = _with(CLEAN_BARS_CTE) + "SELECT * FROM clean_bars"
+# Days whose landed response has at most one row are dropped before cleaning.
+DAILY_BARS_INGEST_SQL = _with("""
+answered_raw AS (
+  SELECT * FROM raw_bars
+  WHERE trade_date IN (SELECT trade_date FROM raw_bars GROUP BY trade_date HAVING count(*) >= 2)
+)""", CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM answered_raw")) + "SELECT * FROM clean_bars"
 FILL_SHARES_SQL = _with(CLEAN_BARS_CTE, FILLED_CTE) + "SELECT ticker, trade_date, shares FROM filled"
 REPAIR_BARS_SQL = _with(CLEAN_BARS_CTE, REPAIRED_CTE) + (
     "SELECT ticker, trade_date, open, close, shares, market_cap FROM repaired"
@@ -162,6 +168,11 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return base.clean(spark, root)
 
 
+def daily_bars_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars of the days whose landed response has more than one row."""
+    return B.daily_bars_ingest(read_table(spark, root, "raw_bars"))
+
+
 def fill_shares(spark: SparkSession, root: str) -> DataFrame:
     """Share counts filled from the ticker's neighbouring bars."""
     return B.fill_shares(base.clean(spark, root)).select("ticker", "trade_date", "shares")

@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (H.clean_bars, H.CLEAN_BARS_SQL),
+    (H.daily_bars_ingest, H.DAILY_BARS_INGEST_SQL),
     (H.fill_shares, H.FILL_SHARES_SQL),
     (H.repair_bars, H.REPAIR_BARS_SQL),
     (H.security_master, H.SECURITY_MASTER_SQL),
