@@ -11,6 +11,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Several stages are small in bytes but heavy in work (per-ticker windows,
+    # JSON and HTML parsing, the backtest's expansion of holdings over dates).
+    # Coalescing stops at 64 KB instead of 1 MB so such stages keep one task
+    # per core; large shuffles are far above this and are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
