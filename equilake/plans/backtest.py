@@ -11,6 +11,7 @@ from equilake.operators import backtest as BT
 from equilake.operators import bars as B
 from equilake.operators import factors as FA
 from equilake.plans import base
+from equilake.plans.history import CLEAN_BARS_CTE, REPAIRED_CTE, _with
 from equilake.session import cut_lineage, run_dir
 from equilake.sources import payloads as PL
 from equilake.sources import stores as ST
@@ -143,6 +144,12 @@ def _single(spark: SparkSession, root: str) -> Backtest:
     return Backtest(spark, root, **DEFAULT_CONFIG)
 
 
+# Reference SQL (DuckDB dialect): the next bar's open over this bar's repaired open.
+FORWARD_OPEN_GAIN_SQL = _with(CLEAN_BARS_CTE, REPAIRED_CTE) + """
+SELECT ticker, trade_date, lead(open) OVER (PARTITION BY ticker ORDER BY trade_date) / nullif(open, 0) AS gain
+FROM repaired"""
+
+
 def forward_open_gain(spark: SparkSession, root: str) -> DataFrame:
     """Next-bar open-to-open gain per ticker and day."""
     return BT.forward_open_gain(B.repair_bars(base.clean(spark, root))).select("ticker", "trade_date", "gain")

@@ -16,6 +16,7 @@ from equilake.operators import securities as S
 from equilake.operators import splits as SP
 from equilake.operators.quality import freshness_check as freshness
 from equilake.plans import base
+from equilake.plans.history import CANONICAL_CTE, CLEAN_BARS_CTE, ENRICHED_CTE, MASTER_CTE, RENAMES_CTE, _with
 from equilake.session import cut_lineage
 from equilake.sources import payloads as PL
 from equilake.sources.html import html_dividends as extract_html
@@ -228,6 +229,36 @@ def split_panel(spark: SparkSession, root: str) -> DataFrame:
     return S.unique_canonical_bars(S.canonical_tickers(bars, S.ticker_renames(bars)))
 
 
+# Reference SQL (DuckDB dialect): canonical bars made unique, equities, then the
+# previous bar of the ticker and the price-fit filter.
+SPLIT_CANDIDATES_SQL = _with(CLEAN_BARS_CTE, MASTER_CTE, ENRICHED_CTE, RENAMES_CTE, CANONICAL_CTE) + """
+, uniq AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+                                 ORDER BY shares DESC NULLS LAST, close DESC NULLS LAST, currency DESC NULLS LAST,
+                                          num_trades DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+                                          low DESC NULLS LAST) AS rn
+    FROM canonical) u
+  WHERE rn = 1
+),
+eq AS (
+  SELECT ticker, trade_date, CAST(shares AS DOUBLE) AS shares, currency, open, high, low, close,
+         CAST(lag(shares) OVER w AS DOUBLE) AS p_shares, lag(currency) OVER w AS p_currency,
+         lag(open) OVER w AS p_open, lag(high) OVER w AS p_high, lag(low) OVER w AS p_low, lag(close) OVER w AS p_close
+  FROM uniq
+  WHERE asset_class = 'Акции'
+  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+)
+SELECT ticker, trade_date, shares / p_shares AS ratio,
+       (abs((p_open / open) / (shares / p_shares) - 1) + abs((p_high / high) / (shares / p_shares) - 1)
+        + abs((p_low / low) / (shares / p_shares) - 1) + abs((p_close / close) / (shares / p_shares) - 1)) / 4.0 AS err
+FROM eq
+WHERE open > 0 AND high > 0 AND low > 0 AND close > 0
+  AND p_open > 0 AND p_high > 0 AND p_low > 0 AND p_close > 0
+  AND shares IS NOT NULL AND shares <> 0 AND p_shares IS NOT NULL AND p_shares <> 0
+  AND currency = p_currency"""
+
+
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Share-count ratio and price fit of each equity bar against the previous one."""
     return SP.split_candidates(split_panel(spark, root))
