@@ -12,6 +12,7 @@ from equilake.operators import bars as B
 from equilake.operators import factors as FA
 from equilake.plans import base
 from equilake.plans.history import CLEAN_BARS_CTE, REPAIRED_CTE, _with
+from equilake.plans.strategy import _PANEL, STRATEGY_PANEL_CTE, VOL_CTE
 from equilake.session import cut_lineage, run_dir
 from equilake.sources import payloads as PL
 from equilake.sources import stores as ST
@@ -160,6 +161,23 @@ def delisting_guard(spark: SparkSession, root: str) -> DataFrame:
     return _single(spark, root).guarded.select("trade_date", "ticker", "rank", "vol")
 
 
+# Reference SQL (DuckDB dialect): dates of the two-year ranking whose period
+# number (ISO week, month, quarter or year) differs from the next ranked date's;
+# the final ranked date closes every frequency but the weekly one.
+REBALANCE_CALENDAR_SQL = _with(*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE) + """
+, rdates AS (SELECT DISTINCT trade_date FROM ranked WHERE rank IS NOT NULL),
+freqs AS (SELECT * FROM (VALUES ('W'), ('M'), ('Q'), ('Y')) f(frequency)),
+numbered AS (
+  SELECT frequency, trade_date,
+         CASE frequency WHEN 'W' THEN weekofyear(trade_date) WHEN 'M' THEN month(trade_date)
+                        WHEN 'Q' THEN quarter(trade_date) ELSE year(trade_date) END AS num
+  FROM rdates CROSS JOIN freqs
+),
+nexted AS (SELECT *, lead(num) OVER (PARTITION BY frequency ORDER BY trade_date) AS next_num FROM numbered)
+SELECT frequency, trade_date FROM nexted
+WHERE (next_num IS NULL AND frequency <> 'W') OR num <> next_num"""
+
+
 def rebalance_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled rebalance dates of the two-year ranking for each frequency."""
     bt = Backtest(spark, root, years=(2.0,), sizes=(15,))

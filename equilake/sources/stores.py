@@ -71,6 +71,20 @@ def dimension_upsert(stored: DataFrame, fetched: DataFrame, key: Sequence[str])
     return stored.unionByName(fetched.join(stored.select(*key).distinct(), list(key), "left_anti"))
 
 
+def upsert_in_place(spark: SparkSession, path: str, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge ``fetched`` into the dimension table stored at ``path`` (new keys only) and write it back there.
+
+    The merge is materialised before the overwrite, because the table being
+    replaced is one of its inputs. Returns the stored result.
+    """
+    from equilake.session import cut_lineage
+
+    stored = spark.read.schema(fetched.schema).parquet(path)
+    merged = cut_lineage(dimension_upsert(stored, fetched, key))
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(fetched.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, partition_cols: Sequence[str] = (), encoding: str = "UTF-8") -> None:
     """CSV with a header line, optionally one folder per partition value."""
     if partition_cols:

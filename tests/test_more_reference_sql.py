@@ -1,4 +1,4 @@
-"""Split candidates and forward gains against their reference SQL, on the regular and the odd tables."""
+"""Split candidates, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 CASES = [
     (FD.split_candidates, FD.SPLIT_CANDIDATES_SQL),
     (BK.forward_open_gain, BK.FORWARD_OPEN_GAIN_SQL),
+    (BK.rebalance_calendar, BK.REBALANCE_CALENDAR_SQL),
 ]
 
 
