@@ -156,6 +156,15 @@ def forward_open_gain(spark: SparkSession, root: str) -> DataFrame:
     return BT.forward_open_gain(B.repair_bars(base.clean(spark, root))).select("ticker", "trade_date", "gain")
 
 
+# Reference SQL (DuckDB dialect): screen rows less than eight days before the
+# ticker's last bar are dropped, unless that bar is the screen's last date.
+DELISTING_GUARD_SQL = _with(*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE) + """
+, last_bars AS (SELECT ticker, max(trade_date) AS last_bar FROM clean_bars GROUP BY ticker)
+SELECT s.trade_date, s.ticker, s.rank, s.vol
+FROM screen s LEFT JOIN last_bars l ON s.ticker = l.ticker
+WHERE l.last_bar IS NULL OR l.last_bar - s.trade_date >= 8 OR l.last_bar = (SELECT max(trade_date) FROM screen)"""
+
+
 def delisting_guard(spark: SparkSession, root: str) -> DataFrame:
     """Two-year screen candidates that keep trading for at least eight more days."""
     return _single(spark, root).guarded.select("trade_date", "ticker", "rank", "vol")

@@ -230,9 +230,10 @@ def split_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): canonical bars made unique, equities, then the
-# previous bar of the ticker and the price-fit filter.
-SPLIT_CANDIDATES_SQL = _with(CLEAN_BARS_CTE, MASTER_CTE, ENRICHED_CTE, RENAMES_CTE, CANONICAL_CTE) + """
-, uniq AS (
+# previous bar of the ticker and the price-fit filter; detected splits; and the
+# back-adjustment, whose factor is recomputed per bar by a correlated subquery.
+SPLIT_CTE = """
+uniq AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
                                  ORDER BY shares DESC NULLS LAST, close DESC NULLS LAST, currency DESC NULLS LAST,
@@ -248,15 +249,41 @@ eq AS (
   FROM uniq
   WHERE asset_class = 'Акции'
   WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+),
+cands AS (
+  SELECT ticker, trade_date, shares / p_shares AS ratio,
+         (abs((p_open / open) / (shares / p_shares) - 1) + abs((p_high / high) / (shares / p_shares) - 1)
+          + abs((p_low / low) / (shares / p_shares) - 1) + abs((p_close / close) / (shares / p_shares) - 1)) / 4.0 AS err
+  FROM eq
+  WHERE open > 0 AND high > 0 AND low > 0 AND close > 0
+    AND p_open > 0 AND p_high > 0 AND p_low > 0 AND p_close > 0
+    AND shares IS NOT NULL AND shares <> 0 AND p_shares IS NOT NULL AND p_shares <> 0
+    AND currency = p_currency
+),
+splits AS (
+  SELECT ticker, trade_date, ratio, 1 / ratio AS split
+  FROM cands
+  WHERE (ratio > 1.1 OR 1 / ratio > 1.1) AND err < 0.3
+    AND (abs(100 * ratio - round(100 * ratio)) < 1e-9
+         OR coalesce(abs(ratio / nullif(floor(ratio), 0) - 1) < 1e-9, false)
+         OR abs(100 / ratio - round(100 / ratio)) < 1e-9
+         OR coalesce(abs((1 / ratio) / nullif(floor(1 / ratio), 0) - 1) < 1e-9, false))
+)"""
+_SPLIT_BASE = (CLEAN_BARS_CTE, MASTER_CTE, ENRICHED_CTE, RENAMES_CTE, CANONICAL_CTE, SPLIT_CTE)
+SPLIT_CANDIDATES_SQL = _with(*_SPLIT_BASE) + "SELECT ticker, trade_date, ratio, err FROM cands"
+DETECT_SPLITS_SQL = _with(*_SPLIT_BASE) + "SELECT ticker, trade_date, ratio, split FROM splits"
+SPLIT_ADJUST_SQL = _with(*_SPLIT_BASE) + """
+, fac AS (
+  SELECT u.ticker, u.trade_date, u.open, u.high, u.low, u.close,
+         coalesce((SELECT product(s2.split) FROM splits s2
+                   WHERE s2.ticker = u.ticker AND s2.trade_date > u.trade_date), 1.0) AS adj_factor,
+         coalesce((SELECT s1.split FROM splits s1 WHERE s1.ticker = u.ticker AND s1.trade_date = u.trade_date), 1.0)
+           AS split
+  FROM uniq u
 )
-SELECT ticker, trade_date, shares / p_shares AS ratio,
-       (abs((p_open / open) / (shares / p_shares) - 1) + abs((p_high / high) / (shares / p_shares) - 1)
-        + abs((p_low / low) / (shares / p_shares) - 1) + abs((p_close / close) / (shares / p_shares) - 1)) / 4.0 AS err
-FROM eq
-WHERE open > 0 AND high > 0 AND low > 0 AND close > 0
-  AND p_open > 0 AND p_high > 0 AND p_low > 0 AND p_close > 0
-  AND shares IS NOT NULL AND shares <> 0 AND p_shares IS NOT NULL AND p_shares <> 0
-  AND currency = p_currency"""
+SELECT ticker, trade_date, close, open * adj_factor AS adj_open, high * adj_factor AS adj_high,
+       low * adj_factor AS adj_low, close * adj_factor AS adj_close, adj_factor, split
+FROM fac"""
 
 
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Split candidates, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
+"""Splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -8,6 +8,9 @@ from tests.oracle import assert_same
 
 CASES = [
     (FD.split_candidates, FD.SPLIT_CANDIDATES_SQL),
+    (FD.detect_splits, FD.DETECT_SPLITS_SQL),
+    (FD.split_adjust, FD.SPLIT_ADJUST_SQL),
+    (BK.delisting_guard, BK.DELISTING_GUARD_SQL),
     (BK.forward_open_gain, BK.FORWARD_OPEN_GAIN_SQL),
     (BK.rebalance_calendar, BK.REBALANCE_CALENDAR_SQL),
 ]
