@@ -66,6 +66,54 @@ def coverage_gaps(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024,
 
 # ---- feeds -------------------------------------------------------------------------------
 
+# Reference SQL (DuckDB dialect) for feed A: the latest fetch of each page,
+# documents without displayOptions, the head payout at pos 0 and the earlier
+# payouts at pos 1, 2, ...; then the cleaned and de-duplicated feed.
+FEED_A_CTE = """
+feed_a_pages AS (
+  SELECT body FROM (
+    SELECT body, row_number() OVER (PARTITION BY kind, request_key, page ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM payloads WHERE kind = 'feed_a') p
+  WHERE rn = 1
+),
+feed_a_docs AS (
+  SELECT CAST(body AS JSON) AS j FROM feed_a_pages
+  WHERE NOT list_contains(json_keys(CAST(body AS JSON)), 'displayOptions')
+),
+feed_a_entries AS (
+  SELECT j, j AS e, 0 AS pos FROM feed_a_docs WHERE j->>'$.exDividendDate' IS NOT NULL
+  UNION ALL
+  SELECT j, json_extract(j, '$.previousDividends[' || i || ']') AS e, i + 1 AS pos
+  FROM (SELECT j, unnest(range(0, CAST(coalesce(json_array_length(j, '$.previousDividends'), 0) AS BIGINT))) AS i
+        FROM feed_a_docs) x
+),
+nested AS (
+  SELECT j->>'$.isinCode' AS isin, j->>'$.securCode' AS ticker, CAST(pos AS INTEGER) AS pos,
+         e->>'$.securityName' AS name,
+         TRY_CAST(split_part(e->>'$.exDividendDate', 'T', 1) AS DATE) AS last_buy_date,
+         TRY_CAST(split_part(e->>'$.recordDate', 'T', 1) AS DATE) AS record_date,
+         TRY_CAST(e->>'$.size' AS DOUBLE) AS amount, TRY_CAST(e->>'$.closingPrice' AS DOUBLE) AS close,
+         TRY_CAST(e->>'$.rate' AS DOUBLE) AS yield, e->>'$.currency' AS currency
+  FROM feed_a_entries
+)"""
+NESTED_DIVIDENDS_SQL = _with(FEED_A_CTE) + "SELECT * FROM nested"
+DEDUPE_DIVIDENDS_SQL = _with(FEED_A_CTE) + """
+, ok AS (
+  SELECT * FROM nested
+  WHERE amount IS NOT NULL AND amount <> 0 AND close IS NOT NULL AND close <> 0 AND last_buy_date IS NOT NULL
+),
+first_seen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY isin, record_date, amount
+                                 ORDER BY pos NULLS FIRST, ticker NULLS FIRST, last_buy_date NULLS FIRST,
+                                          close NULLS FIRST, currency NULLS FIRST) AS rn
+    FROM ok) f
+  WHERE rn = 1
+)
+SELECT isin, ticker, last_buy_date, record_date, close, currency, sum(amount) AS amount
+FROM first_seen GROUP BY isin, ticker, last_buy_date, record_date, close, currency"""
+
+
 def nested_dividends(spark: SparkSession, root: str) -> DataFrame:
     """Feed A rows."""
     return PL.nested_dividends(_payloads(spark, root))

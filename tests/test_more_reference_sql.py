@@ -1,4 +1,4 @@
-"""Splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
+"""Feed A, splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -8,6 +8,8 @@ from tests.oracle import assert_same
 
 CASES = [
     (FD.split_candidates, FD.SPLIT_CANDIDATES_SQL),
+    (FD.nested_dividends, FD.NESTED_DIVIDENDS_SQL),
+    (FD.dedupe_dividends, FD.DEDUPE_DIVIDENDS_SQL),
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
     (FD.split_adjust, FD.SPLIT_ADJUST_SQL),
     (BK.delisting_guard, BK.DELISTING_GUARD_SQL),
