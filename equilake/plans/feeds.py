@@ -114,6 +114,52 @@ SELECT isin, ticker, last_buy_date, record_date, close, currency, sum(amount) AS
 FROM first_seen GROUP BY isin, ticker, last_buy_date, record_date, close, currency"""
 
 
+# Reference SQL (DuckDB dialect) for feed B: the latest fetch of each page, one
+# row per dividends element, dates as UTC timestamps, the lookback from the
+# as-of date; then decoded money and the entries of main-board instruments.
+FEED_B_CTE = """
+feed_b_pages AS (
+  SELECT request_key, body FROM (
+    SELECT request_key, body,
+           row_number() OVER (PARTITION BY kind, request_key, page ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM payloads WHERE kind = 'feed_b') p
+  WHERE rn = 1
+),
+feed_b_entries AS (
+  SELECT request_key AS instrument_id, i AS pos, json_extract(CAST(body AS JSON), '$.dividends[' || i || ']') AS e
+  FROM (SELECT request_key, body,
+               unnest(range(0, CAST(coalesce(json_array_length(CAST(body AS JSON), '$.dividends'), 0) AS BIGINT))) AS i
+        FROM feed_b_pages) x
+),
+broker0 AS (
+  SELECT instrument_id, CAST(pos AS INTEGER) AS pos, e->>'$.dividend_net.currency' AS currency,
+         TRY_CAST(e->>'$.dividend_net.units' AS BIGINT) AS amount_units,
+         TRY_CAST(e->>'$.dividend_net.nano' AS INTEGER) AS amount_nano,
+         TRY_CAST(e->>'$.close_price.units' AS BIGINT) AS close_units,
+         TRY_CAST(e->>'$.close_price.nano' AS INTEGER) AS close_nano,
+         try_strptime(regexp_replace(e->>'$.payment_date', 'Z$', ''), '%Y-%m-%dT%H:%M:%S') AS payment_date,
+         try_strptime(regexp_replace(e->>'$.declared_date', 'Z$', ''), '%Y-%m-%dT%H:%M:%S') AS declared_date,
+         try_strptime(regexp_replace(e->>'$.last_buy_date', 'Z$', ''), '%Y-%m-%dT%H:%M:%S') AS last_buy_date,
+         try_strptime(regexp_replace(e->>'$.record_date', 'Z$', ''), '%Y-%m-%dT%H:%M:%S') AS record_date
+  FROM feed_b_entries
+),
+broker AS (
+  SELECT * FROM broker0
+  WHERE declared_date IS NULL OR declared_date >= TIMESTAMP '2024-12-31' - INTERVAL 10950 DAY
+),
+decoded AS (
+  SELECT *, amount_units + amount_nano / 1e9 AS amount, close_units + close_nano / 1e9 AS close FROM broker
+)"""
+BROKER_DIVIDENDS_SQL = _with(FEED_B_CTE) + "SELECT * FROM broker"
+DECODE_UNITS_NANO_SQL = _with(FEED_B_CTE) + "SELECT instrument_id, pos, amount, close FROM decoded"
+LISTED_DIVIDENDS_SQL = _with(FEED_B_CTE) + """
+, listed AS (SELECT DISTINCT instrument_id, ticker, isin FROM instruments WHERE board = 'TQBR')
+SELECT d.instrument_id, d.pos, l.ticker, l.isin, CAST(d.last_buy_date AS DATE) AS last_buy_date,
+       d.amount, d.close, d.currency
+FROM decoded d JOIN listed l ON d.instrument_id = l.instrument_id
+WHERE d.currency IS DISTINCT FROM 'usd' AND d.amount IS DISTINCT FROM 0 AND d.close IS DISTINCT FROM 0"""
+
+
 def nested_dividends(spark: SparkSession, root: str) -> DataFrame:
     """Feed A rows."""
     return PL.nested_dividends(_payloads(spark, root))

@@ -1,4 +1,4 @@
-"""Feed A, splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
+"""Feeds A and B, splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -10,6 +10,9 @@ CASES = [
     (FD.split_candidates, FD.SPLIT_CANDIDATES_SQL),
     (FD.nested_dividends, FD.NESTED_DIVIDENDS_SQL),
     (FD.dedupe_dividends, FD.DEDUPE_DIVIDENDS_SQL),
+    (FD.broker_dividends, FD.BROKER_DIVIDENDS_SQL),
+    (FD.decode_units_nano, FD.DECODE_UNITS_NANO_SQL),
+    (FD.listed_dividends, FD.LISTED_DIVIDENDS_SQL),
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
     (FD.split_adjust, FD.SPLIT_ADJUST_SQL),
     (BK.delisting_guard, BK.DELISTING_GUARD_SQL),
