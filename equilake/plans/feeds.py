@@ -29,6 +29,69 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- payload sources ---------------------------------------------------------------------
 
+# Reference SQL (DuckDB dialect) for block-shaped responses of one kind: the
+# latest fetch of each page; per request, the block with most records on the
+# lowest page (names with a dot ignored, a tie to the later key); one row per
+# record of that block on every page; requests with nested values dropped.
+PAYLOAD_ROWS_CTE = """
+pl_pages AS (
+  SELECT request_key, page, CAST(body AS JSON) AS j FROM (
+    SELECT request_key, page, body,
+           row_number() OVER (PARTITION BY kind, request_key, page ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM payloads WHERE kind = '{kind}' AND json_valid(body)) p
+  WHERE rn = 1 AND json_type(CAST(body AS JSON)) = 'OBJECT'
+    AND list_bool_and(list_transform(json_keys(CAST(body AS JSON)),
+          lambda k: json_type(CAST(body AS JSON), '$."' || k || '"') = 'ARRAY'))
+),
+pl_first AS (
+  SELECT request_key, j FROM (
+    SELECT request_key, j, row_number() OVER (PARTITION BY request_key ORDER BY page) AS rn FROM pl_pages) f
+  WHERE rn = 1
+),
+pl_keys AS (
+  SELECT request_key, i AS kpos, json_keys(j)[i] AS block,
+         json_array_length(j, '$."' || json_keys(j)[i] || '"') AS n
+  FROM (SELECT request_key, j, unnest(range(1, len(json_keys(j)) + 1)) AS i FROM pl_first) k
+),
+pl_block AS (
+  SELECT request_key, block FROM (
+    SELECT request_key, block, row_number() OVER (PARTITION BY request_key ORDER BY n DESC, kpos DESC) AS rn
+    FROM pl_keys WHERE NOT contains(block, '.')) b
+  WHERE rn = 1
+),
+pl_records AS (
+  SELECT request_key, page, block, CAST(i AS INTEGER) AS pos, j -> ('$."' || block || '"[' || i || ']') AS e
+  FROM (SELECT p.request_key, p.page, b.block, p.j,
+               unnest(range(0, CAST(coalesce(json_array_length(p.j, '$."' || b.block || '"'), 0) AS BIGINT))) AS i
+        FROM pl_pages p JOIN pl_block b USING (request_key)) r
+),
+pl_flat AS (
+  SELECT * FROM pl_records WHERE request_key NOT IN (
+    SELECT request_key FROM pl_records
+    WHERE list_bool_or(list_transform(json_keys(e), lambda k: json_type(e, '$."' || k || '"') IN ('OBJECT', 'ARRAY'))))
+)"""
+
+INDEX_HISTORY_SQL = "WITH " + PAYLOAD_ROWS_CTE.format(kind="index") + """,
+typed AS (
+  SELECT CAST(try_strptime(e->>'$.TRADEDATE', '%Y-%m-%d') AS DATE) AS trade_date,
+         TRY_CAST(e->>'$.CLOSE' AS DOUBLE) AS close, page
+  FROM pl_flat WHERE e->>'$.SECID' = 'ZXMAIN'
+)
+SELECT trade_date, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY page DESC) AS rn FROM typed WHERE trade_date IS NOT NULL) t
+WHERE rn = 1"""
+
+CANDLE_SESSIONS_SQL = "WITH " + PAYLOAD_ROWS_CTE.format(kind="candles") + """
+SELECT DISTINCT trade_date FROM (
+  SELECT CAST(try_strptime(substr(e->>'$.begin', 1, 10), '%Y-%m-%d') AS DATE) AS trade_date FROM pl_flat) d
+WHERE trade_date IS NOT NULL AND isodow(trade_date) <= 5"""
+
+QUOTES_INGEST_SQL = """
+SELECT ticker, board, try_strptime(update_time, '%Y-%m-%d %H:%M:%S') AS update_time, received_at,
+       last, bid, offer, market_price
+FROM quote_updates WHERE board IN ('TQBR', 'TQTF')"""
+
+
 def payload_rows(spark: SparkSession, root: str, kind: str = "candles") -> DataFrame:
     """Records of one kind of block-shaped exchange response."""
     return PL.payload_rows(_payloads(spark, root), kind)

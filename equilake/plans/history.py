@@ -183,6 +183,20 @@ def repair_bars(spark: SparkSession, root: str) -> DataFrame:
     return B.repair_bars(base.clean(spark, root)).select("ticker", "trade_date", "open", "close", "shares", "market_cap")
 
 
+# Reference SQL (DuckDB dialect): per (ticker, title) the value of the greatest
+# pos (ties to the greater value), folded into one map per ticker.
+SECURITY_ATTRIBUTES_SQL = """
+WITH latest AS (
+  SELECT ticker, title, value FROM (
+    SELECT ticker, title, value,
+           row_number() OVER (PARTITION BY ticker, title ORDER BY pos DESC, value DESC NULLS LAST) AS rn
+    FROM security_attrs) a
+  WHERE rn = 1
+)
+SELECT ticker, map_from_entries(list({'k': title, 'v': value} ORDER BY title)) AS attrs
+FROM latest GROUP BY ticker"""
+
+
 def security_attributes(spark: SparkSession, root: str) -> DataFrame:
     """One title-to-value map per ticker."""
     return S.security_attributes(read_table(spark, root, "security_attrs"))

@@ -10,6 +10,7 @@ CASES = [
     (H.daily_bars_ingest, H.DAILY_BARS_INGEST_SQL),
     (H.fill_shares, H.FILL_SHARES_SQL),
     (H.repair_bars, H.REPAIR_BARS_SQL),
+    (H.security_attributes, H.SECURITY_ATTRIBUTES_SQL),
     (H.security_master, H.SECURITY_MASTER_SQL),
     (H.enrich_bars, H.ENRICH_BARS_SQL),
     (H.investable_universe, H.INVESTABLE_UNIVERSE_SQL),

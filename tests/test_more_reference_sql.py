@@ -1,4 +1,4 @@
-"""Feeds A and B, splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
+"""Payload records, quotes, feeds A and B, splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -7,6 +7,9 @@ from equilake.plans import feeds as FD
 from tests.oracle import assert_same
 
 CASES = [
+    (FD.index_history, FD.INDEX_HISTORY_SQL),
+    (FD.candle_sessions, FD.CANDLE_SESSIONS_SQL),
+    (FD.quotes_ingest, FD.QUOTES_INGEST_SQL),
     (FD.split_candidates, FD.SPLIT_CANDIDATES_SQL),
     (FD.nested_dividends, FD.NESTED_DIVIDENDS_SQL),
     (FD.dedupe_dividends, FD.DEDUPE_DIVIDENDS_SQL),
