@@ -160,8 +160,8 @@ nested AS (
   FROM feed_a_entries
 )"""
 NESTED_DIVIDENDS_SQL = _with(FEED_A_CTE) + "SELECT * FROM nested"
-DEDUPE_DIVIDENDS_SQL = _with(FEED_A_CTE) + """
-, ok AS (
+DEDUPED_CTE = """
+ok AS (
   SELECT * FROM nested
   WHERE amount IS NOT NULL AND amount <> 0 AND close IS NOT NULL AND close <> 0 AND last_buy_date IS NOT NULL
 ),
@@ -172,9 +172,12 @@ first_seen AS (
                                           close NULLS FIRST, currency NULLS FIRST) AS rn
     FROM ok) f
   WHERE rn = 1
-)
-SELECT isin, ticker, last_buy_date, record_date, close, currency, sum(amount) AS amount
-FROM first_seen GROUP BY isin, ticker, last_buy_date, record_date, close, currency"""
+),
+deduped AS (
+  SELECT isin, ticker, last_buy_date, record_date, close, currency, sum(amount) AS amount
+  FROM first_seen GROUP BY isin, ticker, last_buy_date, record_date, close, currency
+)"""
+DEDUPE_DIVIDENDS_SQL = _with(FEED_A_CTE, DEDUPED_CTE) + "SELECT * FROM deduped"
 
 
 # Reference SQL (DuckDB dialect) for feed B: the latest fetch of each page, one
@@ -215,12 +218,15 @@ decoded AS (
 )"""
 BROKER_DIVIDENDS_SQL = _with(FEED_B_CTE) + "SELECT * FROM broker"
 DECODE_UNITS_NANO_SQL = _with(FEED_B_CTE) + "SELECT instrument_id, pos, amount, close FROM decoded"
-LISTED_DIVIDENDS_SQL = _with(FEED_B_CTE) + """
-, listed AS (SELECT DISTINCT instrument_id, ticker, isin FROM instruments WHERE board = 'TQBR')
-SELECT d.instrument_id, d.pos, l.ticker, l.isin, CAST(d.last_buy_date AS DATE) AS last_buy_date,
-       d.amount, d.close, d.currency
-FROM decoded d JOIN listed l ON d.instrument_id = l.instrument_id
-WHERE d.currency IS DISTINCT FROM 'usd' AND d.amount IS DISTINCT FROM 0 AND d.close IS DISTINCT FROM 0"""
+LISTED_CTE = """
+listed_inst AS (SELECT DISTINCT instrument_id, ticker, isin FROM instruments WHERE board = 'TQBR'),
+listed AS (
+  SELECT d.instrument_id, d.pos, l.ticker, l.isin, CAST(d.last_buy_date AS DATE) AS last_buy_date,
+         d.amount, d.close, d.currency
+  FROM decoded d JOIN listed_inst l ON d.instrument_id = l.instrument_id
+  WHERE d.currency IS DISTINCT FROM 'usd' AND d.amount IS DISTINCT FROM 0 AND d.close IS DISTINCT FROM 0
+)"""
+LISTED_DIVIDENDS_SQL = _with(FEED_B_CTE, LISTED_CTE) + "SELECT * FROM listed"
 
 
 def nested_dividends(spark: SparkSession, root: str) -> DataFrame:
@@ -429,18 +435,45 @@ splits AS (
 _SPLIT_BASE = (CLEAN_BARS_CTE, MASTER_CTE, ENRICHED_CTE, RENAMES_CTE, CANONICAL_CTE, SPLIT_CTE)
 SPLIT_CANDIDATES_SQL = _with(*_SPLIT_BASE) + "SELECT ticker, trade_date, ratio, err FROM cands"
 DETECT_SPLITS_SQL = _with(*_SPLIT_BASE) + "SELECT ticker, trade_date, ratio, split FROM splits"
-SPLIT_ADJUST_SQL = _with(*_SPLIT_BASE) + """
-, fac AS (
+SPLIT_ADJUSTED_CTE = """
+fac AS (
   SELECT u.ticker, u.trade_date, u.open, u.high, u.low, u.close,
          coalesce((SELECT product(s2.split) FROM splits s2
                    WHERE s2.ticker = u.ticker AND s2.trade_date > u.trade_date), 1.0) AS adj_factor,
          coalesce((SELECT s1.split FROM splits s1 WHERE s1.ticker = u.ticker AND s1.trade_date = u.trade_date), 1.0)
            AS split
   FROM uniq u
+),
+split_adjusted AS (
+  SELECT ticker, trade_date, close, open * adj_factor AS adj_open, high * adj_factor AS adj_high,
+         low * adj_factor AS adj_low, close * adj_factor AS adj_close, adj_factor, split
+  FROM fac
+)"""
+SPLIT_ADJUST_SQL = _with(*_SPLIT_BASE, SPLIT_ADJUSTED_CTE) + "SELECT * FROM split_adjusted"
+
+# Feeds A and B rounded to 4 places (halves away from zero) and summed by
+# (ticker, last day to buy, close), then confirmed by the raw or split-adjusted
+# close of that day within half a percent.
+_RH4 = "sign({x}) * floor(abs({x}) * 10000.0 + 0.5) / 10000.0"
+VERIFIED_DIVIDENDS_SQL = _with(*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE) + f"""
+, harm AS (
+  SELECT feed, ticker, date, close, sum(amount) AS amount FROM (
+    SELECT 'A' AS feed, ticker, last_buy_date AS date, {_RH4.format(x="close")} AS close,
+           {_RH4.format(x="amount")} AS amount FROM deduped
+    UNION ALL
+    SELECT 'B' AS feed, ticker, last_buy_date AS date, {_RH4.format(x="close")} AS close,
+           {_RH4.format(x="amount")} AS amount FROM listed) u
+  GROUP BY feed, ticker, date, close
+),
+checked AS (
+  SELECT h.feed, h.ticker, h.date, h.close, h.amount, a.adj_factor,
+         CASE WHEN a.close <> 0 THEN abs(h.close - a.close) / a.close END AS d_raw,
+         CASE WHEN a.adj_close <> 0 THEN abs(h.close - a.adj_close) / a.adj_close END AS d_adj
+  FROM harm h JOIN split_adjusted a ON h.ticker = a.ticker AND h.date = a.trade_date
 )
-SELECT ticker, trade_date, close, open * adj_factor AS adj_open, high * adj_factor AS adj_high,
-       low * adj_factor AS adj_low, close * adj_factor AS adj_close, adj_factor, split
-FROM fac"""
+SELECT feed, ticker, date AS last_buy_date,
+       CASE WHEN d_adj > 0.005 THEN amount * adj_factor ELSE amount END AS amount, close
+FROM checked WHERE coalesce(d_raw < 0.005, false) OR coalesce(d_adj < 0.005, false)"""
 
 
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:

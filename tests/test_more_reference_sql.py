@@ -18,6 +18,7 @@ CASES = [
     (FD.listed_dividends, FD.LISTED_DIVIDENDS_SQL),
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
     (FD.split_adjust, FD.SPLIT_ADJUST_SQL),
+    (FD.verified_dividends, FD.VERIFIED_DIVIDENDS_SQL),
     (BK.delisting_guard, BK.DELISTING_GUARD_SQL),
     (BK.forward_open_gain, BK.FORWARD_OPEN_GAIN_SQL),
     (BK.rebalance_calendar, BK.REBALANCE_CALENDAR_SQL),
