@@ -86,6 +86,16 @@ SELECT DISTINCT trade_date FROM (
   SELECT CAST(try_strptime(substr(e->>'$.begin', 1, 10), '%Y-%m-%d') AS DATE) AS trade_date FROM pl_flat) d
 WHERE trade_date IS NOT NULL AND isodow(trade_date) <= 5"""
 
+COVERAGE_GAPS_SQL = _with(PAYLOAD_ROWS_CTE.format(kind="candles"), CLEAN_BARS_CTE) + """
+, sessions AS (
+  SELECT DISTINCT trade_date FROM (
+    SELECT CAST(try_strptime(substr(e->>'$.begin', 1, 10), '%Y-%m-%d') AS DATE) AS trade_date FROM pl_flat) d
+  WHERE trade_date IS NOT NULL AND isodow(trade_date) <= 5
+)
+SELECT s.trade_date FROM sessions s
+WHERE s.trade_date <> DATE '2024-12-31'
+  AND NOT EXISTS (SELECT 1 FROM clean_bars b WHERE b.trade_date = s.trade_date)"""
+
 QUOTES_INGEST_SQL = """
 SELECT ticker, board, try_strptime(update_time, '%Y-%m-%d %H:%M:%S') AS update_time, received_at,
        last, bid, offer, market_price
