@@ -281,6 +281,51 @@ RESOLVE_INSTRUMENTS_SQL = _with(VERSIONS_CTE) + """
 )
 SELECT c.portfolio_id, c.ticker, p.instrument_id, p.lot FROM cur c LEFT JOIN pick p ON c.ticker = p.ticker"""
 
+# Whole lots per account with no minimum holding: targets weight x capital
+# (scaled down if they exceed the capital), whole lots of each, then one more
+# lot per asset in order of the largest fractional lot while the running cost
+# fits the cash left.
+LOT_ALLOCATION_SQL = _with(VERSIONS_CTE, LATEST_QUOTE_CTE) + """
+, pick AS (
+  SELECT ticker, lot FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY pos, instrument_id, lot) AS rn
+    FROM (SELECT DISTINCT * FROM instruments) i WHERE board IN ('TQBR', 'TQPI', 'SPBRU')) x
+  WHERE rn = 1
+),
+assets AS (
+  SELECT c.portfolio_id, c.ticker, c.weight, q.last AS price, coalesce(p.lot, 1) AS lot
+  FROM cur c JOIN latest_quote q ON c.ticker = q.ticker LEFT JOIN pick p ON c.ticker = p.ticker
+),
+j AS (
+  SELECT a.account_id, s.ticker, s.weight, s.price, s.lot, a.capital, CAST(s.lot AS DOUBLE) * s.price AS unit,
+         coalesce(a.capital IS NOT NULL AND a.capital > 0, false) AS feasible,
+         CASE WHEN s.weight * a.capital > 0 THEN s.weight * a.capital ELSE 0.0 END AS t0
+  FROM accounts a JOIN assets s ON a.portfolio_id = s.portfolio_id WHERE s.price IS NOT NULL
+),
+s2 AS (
+  SELECT *, CASE WHEN sum(t0) OVER (PARTITION BY account_id) > capital
+                 THEN t0 * (CASE WHEN sum(t0) OVER (PARTITION BY account_id) <> 0
+                                 THEN capital / sum(t0) OVER (PARTITION BY account_id) END)
+                 ELSE t0 END AS target
+  FROM j
+),
+s3 AS (SELECT *, coalesce(CASE WHEN unit <> 0 THEN target / unit END, 0.0) AS q FROM s2),
+s4 AS (
+  SELECT *, floor(q) AS base_lots, q - floor(q) AS frac,
+         capital - sum(floor(q) * unit) OVER (PARTITION BY account_id) AS cash
+  FROM s3
+),
+s5 AS (
+  SELECT *, CAST(CASE WHEN feasible THEN base_lots + CASE WHEN sum(unit) OVER (
+                   PARTITION BY account_id ORDER BY frac DESC, ticker ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   <= cash THEN 1 ELSE 0 END ELSE 0 END AS BIGINT) AS lots
+  FROM s4
+)
+SELECT account_id, ticker, lots, lots * lot AS shares,
+       CASE WHEN capital <> 0 THEN lots * lot * price / capital END AS weight_done,
+       capital - sum(lots * lot * price) OVER (PARTITION BY account_id) AS cash_left, feasible
+FROM s5"""
+
 TRAILING_CTE = """
 lagged AS (
   SELECT ticker, trade_date, close, lead(trade_date) OVER w AS nxt,
