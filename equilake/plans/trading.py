@@ -285,23 +285,9 @@ SELECT c.portfolio_id, c.ticker, p.instrument_id, p.lot FROM cur c LEFT JOIN pic
 # (scaled down if they exceed the capital), whole lots of each, then one more
 # lot per asset in order of the largest fractional lot while the running cost
 # fits the cash left.
-LOT_ALLOCATION_SQL = _with(VERSIONS_CTE, LATEST_QUOTE_CTE) + """
-, pick AS (
-  SELECT ticker, lot FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY pos, instrument_id, lot) AS rn
-    FROM (SELECT DISTINCT * FROM instruments) i WHERE board IN ('TQBR', 'TQPI', 'SPBRU')) x
-  WHERE rn = 1
-),
-assets AS (
-  SELECT c.portfolio_id, c.ticker, c.weight, q.last AS price, coalesce(p.lot, 1) AS lot
-  FROM cur c JOIN latest_quote q ON c.ticker = q.ticker LEFT JOIN pick p ON c.ticker = p.ticker
-),
-j AS (
-  SELECT a.account_id, s.ticker, s.weight, s.price, s.lot, a.capital, CAST(s.lot AS DOUBLE) * s.price AS unit,
-         coalesce(a.capital IS NOT NULL AND a.capital > 0, false) AS feasible,
-         CASE WHEN s.weight * a.capital > 0 THEN s.weight * a.capital ELSE 0.0 END AS t0
-  FROM accounts a JOIN assets s ON a.portfolio_id = s.portfolio_id WHERE s.price IS NOT NULL
-),
+# Allocation steps over j (account_id, ticker, weight, price, lot, capital, unit,
+# feasible, t0): scale, whole lots, then the extra lots by fractional part.
+LOT_STEPS_CTE = """
 s2 AS (
   SELECT *, CASE WHEN sum(t0) OVER (PARTITION BY account_id) > capital
                  THEN t0 * (CASE WHEN sum(t0) OVER (PARTITION BY account_id) <> 0
@@ -320,12 +306,64 @@ s5 AS (
                    PARTITION BY account_id ORDER BY frac DESC, ticker ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                    <= cash THEN 1 ELSE 0 END ELSE 0 END AS BIGINT) AS lots
   FROM s4
-)
+)"""
+
+LOT_ALLOCATION_SQL = _with(VERSIONS_CTE, LATEST_QUOTE_CTE) + """
+, pick AS (
+  SELECT ticker, lot FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY pos, instrument_id, lot) AS rn
+    FROM (SELECT DISTINCT * FROM instruments) i WHERE board IN ('TQBR', 'TQPI', 'SPBRU')) x
+  WHERE rn = 1
+),
+assets AS (
+  SELECT c.portfolio_id, c.ticker, c.weight, q.last AS price, coalesce(p.lot, 1) AS lot
+  FROM cur c JOIN latest_quote q ON c.ticker = q.ticker LEFT JOIN pick p ON c.ticker = p.ticker
+),
+j AS (
+  SELECT a.account_id, s.ticker, s.weight, s.price, s.lot, a.capital, CAST(s.lot AS DOUBLE) * s.price AS unit,
+         coalesce(a.capital IS NOT NULL AND a.capital > 0, false) AS feasible,
+         CASE WHEN s.weight * a.capital > 0 THEN s.weight * a.capital ELSE 0.0 END AS t0
+  FROM accounts a JOIN assets s ON a.portfolio_id = s.portfolio_id WHERE s.price IS NOT NULL
+),""" + LOT_STEPS_CTE + """
 SELECT account_id, ticker, lots, lots * lot AS shares,
        CASE WHEN capital <> 0 THEN lots * lot * price / capital END AS weight_done,
        capital - sum(lots * lot * price) OVER (PARTITION BY account_id) AS cash_left, feasible
 FROM s5"""
 
+# Every account's weight set (plain, or half stocks with the fixed bond and gold
+# sleeves when hedged), priced on one column per set, allocated in single shares.
+ACCOUNT_ALLOCATIONS_SQL = _with(VERSIONS_CTE, LATEST_QUOTE_CTE) + """
+, sleeves AS (SELECT * FROM (VALUES ('GKQQ', 0.3), ('GWJF', 0.2)) s(ticker, weight)),
+sets AS (
+  SELECT portfolio_id, false AS hedged, ticker, weight FROM cur
+  UNION ALL
+  SELECT portfolio_id, true, ticker, weight * 0.5 FROM cur WHERE ticker NOT IN (SELECT ticker FROM sleeves)
+  UNION ALL
+  SELECT p.portfolio_id, true, s.ticker, s.weight FROM (SELECT DISTINCT portfolio_id FROM cur) p, sleeves s
+),
+pp AS (SELECT s.*, q.last, q.offer, q.market_price FROM sets s JOIN latest_quote q ON s.ticker = q.ticker),
+b AS (
+  SELECT *, CASE WHEN count(offer) OVER w = count(*) OVER w THEN 'offer'
+                 WHEN count(last) OVER w = count(*) OVER w THEN 'last'
+                 WHEN count(market_price) OVER w = count(*) OVER w THEN 'market_price' END AS basis
+  FROM pp WINDOW w AS (PARTITION BY portfolio_id, hedged)
+),
+priced AS (
+  SELECT portfolio_id, hedged, ticker, weight,
+         CASE basis WHEN 'offer' THEN offer WHEN 'last' THEN last WHEN 'market_price' THEN market_price END AS price
+  FROM b WHERE basis IS NOT NULL
+),
+j AS (
+  SELECT a.account_id, s.ticker, s.weight, s.price, 1 AS lot, a.capital, s.price AS unit,
+         coalesce(a.capital IS NOT NULL AND a.capital > 0, false) AS feasible,
+         CASE WHEN s.weight * a.capital > 0 THEN s.weight * a.capital ELSE 0.0 END AS t0
+  FROM accounts a JOIN priced s ON a.portfolio_id = s.portfolio_id AND a.hedged = s.hedged
+  WHERE s.price IS NOT NULL
+),""" + LOT_STEPS_CTE + """
+SELECT account_id, ticker, price, lots AS shares,
+       CASE WHEN capital <> 0 THEN lots * price / capital END AS weight_done, lots = 0 AS dropped
+FROM s5"""
+
 TRAILING_CTE = """
 lagged AS (
   SELECT ticker, trade_date, close, lead(trade_date) OVER w AS nxt,
