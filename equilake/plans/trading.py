@@ -221,6 +221,11 @@ SELECT portfolio_id, ticker, status, weight,
        max(CASE WHEN status <> 'kept' THEN 1 ELSE 0 END) OVER (PARTITION BY portfolio_id) = 1 AS rebalance
 FROM d"""
 
+WEIGHTS_SNAPSHOT_SQL = _with(VERSIONS_CTE) + """
+SELECT portfolio_id, CASE version_no WHEN 1 THEN 'current' ELSE 'previous' END AS version, as_of,
+       ticker AS Ticker, weight AS Weight
+FROM pw JOIN versions USING (portfolio_id, as_of) WHERE version_no <= 2"""
+
 HEDGE_BLEND_SQL = _with(VERSIONS_CTE) + """
 , sleeves AS (SELECT * FROM (VALUES ('GKQQ', 0.3), ('GWJF', 0.2)) s(ticker, weight))
 SELECT portfolio_id, ticker, weight * 0.5 AS weight FROM cur WHERE ticker NOT IN (SELECT ticker FROM sleeves)

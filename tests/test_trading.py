@@ -16,6 +16,7 @@ CASES = [
     (T.book_mid_price, T.BOOK_MID_PRICE_SQL),
     (T.resolve_instruments, T.RESOLVE_INSTRUMENTS_SQL),
     (T.lot_allocation, T.LOT_ALLOCATION_SQL),
+    (T.weights_snapshot, T.WEIGHTS_SNAPSHOT_SQL),
     (T.account_allocations, T.ACCOUNT_ALLOCATIONS_SQL),
     (T.trailing_returns, T.TRAILING_RETURNS_SQL),
     (T.top_gainers, T.TOP_GAINERS_SQL),
