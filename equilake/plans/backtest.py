@@ -187,6 +187,41 @@ SELECT frequency, trade_date FROM nexted
 WHERE (next_num IS NULL AND frequency <> 'W') OR num <> next_num"""
 
 
+# Halt-driven dates of the two-year, 15-name monthly configuration: for each
+# monthly date with a successor r2, each of its 15 best guarded holdings whose
+# last repaired bar before r2 is more than four days earlier adds that bar's date.
+HALTS_CTE = """
+rdates AS (SELECT DISTINCT trade_date FROM ranked WHERE rank IS NOT NULL),
+cal AS (
+  SELECT trade_date FROM (
+    SELECT trade_date, month(trade_date) AS num, lead(month(trade_date)) OVER (ORDER BY trade_date) AS next_num
+    FROM rdates) x
+  WHERE next_num IS NULL OR num <> next_num
+),
+cal2 AS (SELECT trade_date, lead(trade_date) OVER (ORDER BY trade_date) AS r2 FROM cal),
+last_bars AS (SELECT ticker, max(trade_date) AS last_bar FROM clean_bars GROUP BY ticker),
+guarded AS (
+  SELECT s.trade_date, s.ticker, s.rank, s.vol
+  FROM screen s LEFT JOIN last_bars l ON s.ticker = l.ticker
+  WHERE l.last_bar IS NULL OR l.last_bar - s.trade_date >= 8 OR l.last_bar = (SELECT max(trade_date) FROM screen)
+),
+hold AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY rank, ticker) AS rn FROM guarded) h
+  WHERE rn <= 15
+),
+probes AS (SELECT h.ticker, c.r2 FROM hold h JOIN cal2 c ON h.trade_date = c.trade_date WHERE c.r2 IS NOT NULL),
+found AS (
+  SELECT p.ticker, p.r2,
+         (SELECT max(b.trade_date) FROM repaired b WHERE b.ticker = p.ticker AND b.trade_date < p.r2) AS last_bar
+  FROM probes p
+),
+halts AS (SELECT DISTINCT last_bar AS trade_date FROM found WHERE date_diff('day', last_bar, r2) > 4)"""
+HALT_REBALANCE_DATES_SQL = _with(*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE, REPAIRED_CTE, HALTS_CTE) + "SELECT * FROM halts"
+REBALANCE_SCHEDULE_SQL = _with(*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE, REPAIRED_CTE, HALTS_CTE) + """
+SELECT DISTINCT trade_date FROM (SELECT trade_date FROM cal UNION SELECT trade_date FROM halts) u
+WHERE trade_date IN (SELECT trade_date FROM rdates)"""
+
+
 def rebalance_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled rebalance dates of the two-year ranking for each frequency."""
     bt = Backtest(spark, root, years=(2.0,), sizes=(15,))

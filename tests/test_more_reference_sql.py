@@ -23,6 +23,8 @@ CASES = [
     (BK.delisting_guard, BK.DELISTING_GUARD_SQL),
     (BK.forward_open_gain, BK.FORWARD_OPEN_GAIN_SQL),
     (BK.rebalance_calendar, BK.REBALANCE_CALENDAR_SQL),
+    (BK.halt_rebalance_dates, BK.HALT_REBALANCE_DATES_SQL),
+    (BK.rebalance_schedule, BK.REBALANCE_SCHEDULE_SQL),
 ]
 
 
