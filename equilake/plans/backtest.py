@@ -221,6 +221,33 @@ REBALANCE_SCHEDULE_SQL = _with(*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE, REPAIRED_CT
 SELECT DISTINCT trade_date FROM (SELECT trade_date FROM cal UNION SELECT trade_date FROM halts) u
 WHERE trade_date IN (SELECT trade_date FROM rdates)"""
 
+# The skip rule walks the schedule in order with a recursive CTE: a date is
+# accepted when its holdings hold a ticker that the last accepted set lacks.
+EFFECTIVE_REBALANCES_SQL = "WITH RECURSIVE " + ",".join(
+    (*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE, REPAIRED_CTE, HALTS_CTE)) + """,
+sched AS (
+  SELECT DISTINCT trade_date FROM (SELECT trade_date FROM cal UNION SELECT trade_date FROM halts) u
+  WHERE trade_date IN (SELECT trade_date FROM rdates)
+),
+hold_w AS (
+  SELECT h.trade_date, h.ticker, (1.0 / h.vol) / sum(1.0 / h.vol) OVER (PARTITION BY h.trade_date) AS weight
+  FROM hold h JOIN sched USING (trade_date)
+),
+sets AS (
+  SELECT trade_date, list(ticker ORDER BY ticker) AS tickers, row_number() OVER (ORDER BY trade_date) AS k
+  FROM hold_w GROUP BY trade_date
+),
+walk AS (
+  SELECT k, trade_date, tickers AS last, true AS accepted FROM sets WHERE k = 1
+  UNION ALL
+  SELECT s.k, s.trade_date,
+         CASE WHEN len(list_filter(s.tickers, lambda t: NOT list_contains(w.last, t))) > 0 THEN s.tickers ELSE w.last END,
+         len(list_filter(s.tickers, lambda t: NOT list_contains(w.last, t))) > 0
+  FROM walk w JOIN sets s ON s.k = w.k + 1
+)
+SELECT h.trade_date AS rebalance_date, h.ticker, h.weight
+FROM hold_w h JOIN walk w ON h.trade_date = w.trade_date WHERE w.accepted"""
+
 
 def rebalance_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled rebalance dates of the two-year ranking for each frequency."""

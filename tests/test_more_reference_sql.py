@@ -25,6 +25,7 @@ CASES = [
     (BK.rebalance_calendar, BK.REBALANCE_CALENDAR_SQL),
     (BK.halt_rebalance_dates, BK.HALT_REBALANCE_DATES_SQL),
     (BK.rebalance_schedule, BK.REBALANCE_SCHEDULE_SQL),
+    (BK.effective_rebalances, BK.EFFECTIVE_REBALANCES_SQL),
 ]
 
 
