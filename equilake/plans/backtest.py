@@ -223,8 +223,7 @@ WHERE trade_date IN (SELECT trade_date FROM rdates)"""
 
 # The skip rule walks the schedule in order with a recursive CTE: a date is
 # accepted when its holdings hold a ticker that the last accepted set lacks.
-EFFECTIVE_REBALANCES_SQL = "WITH RECURSIVE " + ",".join(
-    (*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE, REPAIRED_CTE, HALTS_CTE)) + """,
+EFFECTIVE_CTE = """
 sched AS (
   SELECT DISTINCT trade_date FROM (SELECT trade_date FROM cal UNION SELECT trade_date FROM halts) u
   WHERE trade_date IN (SELECT trade_date FROM rdates)
@@ -244,9 +243,79 @@ walk AS (
          CASE WHEN len(list_filter(s.tickers, lambda t: NOT list_contains(w.last, t))) > 0 THEN s.tickers ELSE w.last END,
          len(list_filter(s.tickers, lambda t: NOT list_contains(w.last, t))) > 0
   FROM walk w JOIN sets s ON s.k = w.k + 1
-)
-SELECT h.trade_date AS rebalance_date, h.ticker, h.weight
-FROM hold_w h JOIN walk w ON h.trade_date = w.trade_date WHERE w.accepted"""
+),
+eff AS (
+  SELECT h.trade_date AS rebalance_date, h.ticker, h.weight
+  FROM hold_w h JOIN walk w ON h.trade_date = w.trade_date WHERE w.accepted
+)"""
+
+# Segments (r, next accepted date], the last closed by the latest forward gain;
+# panel dates are those on which a holding of the segment has a bar; then the
+# buy-and-hold value from 1e6, each segment starting where the previous ended.
+PANEL_NAV_CTE = """
+fog AS (
+  SELECT ticker, trade_date, lead(open) OVER (PARTITION BY ticker ORDER BY trade_date) / nullif(open, 0) AS gain
+  FROM repaired
+),
+seg AS (
+  SELECT r, coalesce(lead(r) OVER (ORDER BY r), (SELECT max(trade_date) FROM fog)) AS r2
+  FROM (SELECT DISTINCT rebalance_date AS r FROM eff) a
+),
+pdates AS (
+  SELECT DISTINCT s.r, f.trade_date
+  FROM seg s JOIN eff e ON e.rebalance_date = s.r
+  JOIN fog f ON f.ticker = e.ticker AND f.trade_date > s.r AND f.trade_date <= s.r2
+),
+hpanel AS (
+  SELECT p.r AS rebalance_date, p.trade_date, e.ticker, e.weight, coalesce(f.gain, 1.0) AS gain
+  FROM pdates p JOIN eff e ON e.rebalance_date = p.r
+  LEFT JOIN fog f ON f.ticker = e.ticker AND f.trade_date = p.trade_date
+),
+grown AS (
+  SELECT *, product(gain) OVER (PARTITION BY rebalance_date, ticker ORDER BY trade_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM hpanel
+),
+rr AS (SELECT rebalance_date, trade_date, sum(weight * cum) AS r_t FROM grown GROUP BY rebalance_date, trade_date),
+ends AS (
+  SELECT *, CASE WHEN trade_date = max(trade_date) OVER (PARTITION BY rebalance_date) THEN r_t ELSE 1.0 END AS e
+  FROM rr
+),
+navs AS (
+  SELECT trade_date, 1e6 * coalesce(product(e) OVER (ORDER BY trade_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1.0) * r_t AS nav
+  FROM ends
+)"""
+
+_BACKTEST_CTES = (*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE, REPAIRED_CTE, HALTS_CTE, EFFECTIVE_CTE, PANEL_NAV_CTE)
+_RECURSIVE = "WITH RECURSIVE " + ",".join(_BACKTEST_CTES) + "\n"
+EFFECTIVE_REBALANCES_SQL = _RECURSIVE + "SELECT * FROM eff"
+HOLDING_PANEL_SQL = _RECURSIVE + "SELECT * FROM hpanel"
+PORTFOLIO_NAV_SQL = _RECURSIVE + "SELECT * FROM navs"
+GAIN_MATRIX_SQL = _RECURSIVE + """
+SELECT trade_date, map_from_entries(list({'k': ticker, 'v': gain} ORDER BY ticker)) AS gains
+FROM hpanel GROUP BY trade_date"""
+DRAWDOWN_SERIES_SQL = _RECURSIVE + """
+SELECT trade_date, 1.0 - nav / max(nav) OVER (ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS drawdown
+FROM navs"""
+NORMALIZED_EQUITY_SQL = _RECURSIVE + """
+SELECT trade_date, nav / first_value(nav) OVER (ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+       AS equity
+FROM navs"""
+PERFORMANCE_METRICS_SQL = _RECURSIVE + """
+, x AS (
+  SELECT trade_date, nav, nav / lag(nav) OVER (ORDER BY trade_date) - 1.0 AS ret,
+         nav / max(nav) OVER (ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1.0 AS dd_t
+  FROM navs
+),
+a AS (
+  SELECT date_diff('day', min(trade_date), max(trade_date)) / 365.0 AS years,
+         arg_max(nav, trade_date) AS last_nav, stddev_samp(ret) * sqrt(252.0) AS stdev, min(dd_t) AS dd
+  FROM x
+),
+m AS (SELECT *, CASE WHEN years > 0 THEN pow(last_nav / 1e6, 1.0 / years) - 1.0 END AS cagr FROM a)
+SELECT years, cagr, stdev, dd, CASE WHEN stdev <> 0 THEN cagr / stdev END AS sharpe FROM m"""
 
 
 def rebalance_calendar(spark: SparkSession, root: str) -> DataFrame:

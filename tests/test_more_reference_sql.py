@@ -1,4 +1,4 @@
-"""Payload records, quotes, feeds A and B, splits, the delisting guard, forward gains and the rebalance calendar against their reference SQL, on the regular and the odd tables."""
+"""Payload records, quotes, feeds A and B, splits and the backtest chain (guard, gains, calendar, schedule, skip rule, panel, value, drawdown, metrics) against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -26,6 +26,12 @@ CASES = [
     (BK.halt_rebalance_dates, BK.HALT_REBALANCE_DATES_SQL),
     (BK.rebalance_schedule, BK.REBALANCE_SCHEDULE_SQL),
     (BK.effective_rebalances, BK.EFFECTIVE_REBALANCES_SQL),
+    (BK.holding_panel, BK.HOLDING_PANEL_SQL),
+    (BK.portfolio_nav, BK.PORTFOLIO_NAV_SQL),
+    (BK.gain_matrix, BK.GAIN_MATRIX_SQL),
+    (BK.drawdown_series, BK.DRAWDOWN_SERIES_SQL),
+    (BK.normalized_equity, BK.NORMALIZED_EQUITY_SQL),
+    (BK.performance_metrics, BK.PERFORMANCE_METRICS_SQL),
 ]
 
 
