@@ -11,6 +11,7 @@ from equilake.operators import backtest as BT
 from equilake.operators import bars as B
 from equilake.operators import factors as FA
 from equilake.plans import base
+from equilake.plans.feeds import PAYLOAD_ROWS_CTE
 from equilake.plans.history import CLEAN_BARS_CTE, REPAIRED_CTE, _with
 from equilake.plans.strategy import _PANEL, STRATEGY_PANEL_CTE, VOL_CTE
 from equilake.session import cut_lineage, run_dir
@@ -317,6 +318,30 @@ a AS (
 m AS (SELECT *, CASE WHEN years > 0 THEN pow(last_nav / 1e6, 1.0 / years) - 1.0 END AS cagr FROM a)
 SELECT years, cagr, stdev, dd, CASE WHEN stdev <> 0 THEN cagr / stdev END AS sharpe FROM m"""
 
+# The index level on each equity-curve date is the latest level on or before
+# it; the benchmark compounds next-row returns from 1e6 and is null from the
+# first missing return on (so always on the last row).
+BENCHMARK_CURVE_SQL = "WITH RECURSIVE " + ",".join((*_BACKTEST_CTES, PAYLOAD_ROWS_CTE.format(kind="index"))) + """,
+ix AS (
+  SELECT trade_date, close AS level FROM (
+    SELECT CAST(try_strptime(e->>'$.TRADEDATE', '%Y-%m-%d') AS DATE) AS trade_date,
+           TRY_CAST(e->>'$.CLOSE' AS DOUBLE) AS close,
+           row_number() OVER (PARTITION BY CAST(try_strptime(e->>'$.TRADEDATE', '%Y-%m-%d') AS DATE)
+                              ORDER BY page DESC) AS rn
+    FROM pl_flat WHERE e->>'$.SECID' = 'ZXMAIN') t
+  WHERE rn = 1 AND trade_date IS NOT NULL
+),
+bl AS (
+  SELECT n.trade_date, (SELECT i.level FROM ix i WHERE i.trade_date <= n.trade_date AND i.level IS NOT NULL
+                        ORDER BY i.trade_date DESC LIMIT 1) AS level
+  FROM navs n
+),
+br AS (SELECT trade_date, CASE WHEN level <> 0 THEN lead(level) OVER (ORDER BY trade_date) / level END - 1.0 AS ret FROM bl)
+SELECT trade_date,
+       CASE WHEN sum(CASE WHEN ret IS NULL THEN 1 ELSE 0 END) OVER run = 0 THEN 1e6 * product(1.0 + ret) OVER run END
+         AS bench
+FROM br WINDOW run AS (ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 
 def rebalance_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled rebalance dates of the two-year ranking for each frequency."""

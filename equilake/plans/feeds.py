@@ -547,6 +547,40 @@ def dividend_adjust(spark: SparkSession, root: str) -> DataFrame:
     return out.select("ticker", "trade_date", "dividend", "open_adj", "high_adj", "low_adj", "close_adj")
 
 
+# Split-adjusted bars back-adjusted for the feed A stand-in dividends: the
+# factor (close - dividend) / close multiplied over this and all later bars.
+DIVIDEND_ADJUSTED_CTE = """
+stand_in AS (
+  SELECT ticker, last_buy_date AS trade_date, sum(amount) AS dividend FROM deduped GROUP BY ticker, last_buy_date
+),
+dj AS (
+  SELECT a.*, coalesce(s.dividend, 0.0) AS dividend
+  FROM split_adjusted a LEFT JOIN stand_in s ON a.ticker = s.ticker AND a.trade_date = s.trade_date
+),
+dfac AS (SELECT *, CASE WHEN adj_close <> 0 THEN (adj_close - dividend) / adj_close END AS f FROM dj),
+dcum AS (
+  SELECT *, product(coalesce(f, 1.0)) OVER (PARTITION BY ticker ORDER BY trade_date DESC
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM dfac
+),
+div_adjusted AS (
+  SELECT ticker, trade_date, dividend,
+         CASE WHEN f IS NOT NULL THEN adj_open * cum END AS open_adj,
+         CASE WHEN f IS NOT NULL THEN adj_high * cum END AS high_adj,
+         CASE WHEN f IS NOT NULL THEN adj_low * cum END AS low_adj,
+         CASE WHEN f IS NOT NULL THEN adj_close * cum END AS close_adj
+  FROM dcum
+)"""
+_DIV_BASE = (*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, DIVIDEND_ADJUSTED_CTE)
+DIVIDEND_ADJUST_SQL = _with(*_DIV_BASE) + "SELECT * FROM div_adjusted"
+FRESHNESS_CHECK_SQL = _with(*_DIV_BASE) + """
+, both_last AS (
+  SELECT (SELECT max(trade_date) FROM clean_bars) AS raw_last,
+         (SELECT max(trade_date) FROM div_adjusted WHERE close_adj IS NOT NULL) AS adjusted_last
+)
+SELECT * FROM both_last WHERE raw_last IS DISTINCT FROM adjusted_last"""
+
+
 HISTORY_COLUMNS = [
     "ticker", "trade_date", "isin", "original_ticker", "currency", "num_trades", "shares", "open", "high", "low",
     "close", "volume", "value", "market_cap", "split", "adj_factor", "adj_open", "adj_high", "adj_low", "adj_close",

@@ -20,6 +20,8 @@ CASES = [
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
     (FD.split_adjust, FD.SPLIT_ADJUST_SQL),
     (FD.verified_dividends, FD.VERIFIED_DIVIDENDS_SQL),
+    (FD.dividend_adjust, FD.DIVIDEND_ADJUST_SQL),
+    (FD.freshness_check, FD.FRESHNESS_CHECK_SQL),
     (BK.delisting_guard, BK.DELISTING_GUARD_SQL),
     (BK.forward_open_gain, BK.FORWARD_OPEN_GAIN_SQL),
     (BK.rebalance_calendar, BK.REBALANCE_CALENDAR_SQL),
@@ -32,6 +34,7 @@ CASES = [
     (BK.drawdown_series, BK.DRAWDOWN_SERIES_SQL),
     (BK.normalized_equity, BK.NORMALIZED_EQUITY_SQL),
     (BK.performance_metrics, BK.PERFORMANCE_METRICS_SQL),
+    (BK.benchmark_curve, BK.BENCHMARK_CURVE_SQL),
 ]
 
 
