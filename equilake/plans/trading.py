@@ -12,7 +12,7 @@ from equilake.operators import portfolio as P
 from equilake.operators import quality as Q
 from equilake.plans import base
 from equilake.plans.history import CLEAN_BARS_CTE, REPAIRED_CTE, _with
-from equilake.plans.strategy import screen
+from equilake.plans.strategy import _PANEL, STRATEGY_PANEL_CTE, VOL_CTE, screen
 from equilake.session import run_dir
 from equilake.sources import stores as STO
 from equilake.sources.html import html_dividends as extract_html
@@ -369,6 +369,67 @@ SELECT account_id, ticker, price, lots AS shares,
        CASE WHEN capital <> 0 THEN lots * price / capital END AS weight_done, lots = 0 AS dropped
 FROM s5"""
 
+# One account's order sheet: the latest screen date's candidates with an
+# instrument and a non-null mid of the instrument's latest book snapshot, the
+# 20 best ranks, capped inverse-volatility weights, and whole lots of 300000
+# with one lot of each asset reserved first.
+ORDER_SHEET_SQL = _with(*_PANEL, STRATEGY_PANEL_CTE, VOL_CTE) + f"""
+, day AS (SELECT trade_date, ticker, rank, vol FROM screen WHERE trade_date = (SELECT max(trade_date) FROM screen)),
+pick AS (
+  SELECT ticker, instrument_id, lot FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY pos, instrument_id, lot) AS rn
+    FROM (SELECT DISTINCT * FROM instruments) i WHERE board IN ('TQBR', 'TQPI', 'SPBRU')) x
+  WHERE rn = 1
+),
+mids AS (
+  SELECT instrument_id, taken_at,
+         {_RHU4.format(x="((CAST(bids[1].units AS DOUBLE) + CAST(bids[1].nano AS DOUBLE) / 1e9 + CAST(asks[1].units AS DOUBLE) + CAST(asks[1].nano AS DOUBLE) / 1e9) / 2.0)")} AS mid
+  FROM order_books
+),
+book AS (
+  SELECT instrument_id, mid AS price FROM (
+    SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY taken_at DESC) AS rn FROM mids) b
+  WHERE rn = 1
+),
+priced AS (
+  SELECT d.ticker, d.rank, d.vol, p.instrument_id, p.lot, b.price
+  FROM day d JOIN pick p ON d.ticker = p.ticker JOIN book b ON b.instrument_id = p.instrument_id
+  WHERE p.instrument_id IS NOT NULL AND b.price IS NOT NULL
+),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY rank, ticker) AS rn FROM priced) t WHERE rn <= 20),
+w0 AS (SELECT *, (1.0 / vol) / sum(1.0 / vol) OVER () AS w FROM top),
+w1 AS (SELECT *, CASE WHEN w > 0.1 THEN 0.097 ELSE w END AS wc FROM w0),
+wt AS (SELECT *, wc / sum(wc) OVER () AS weight FROM w1),
+m1 AS (
+  SELECT ticker, instrument_id, weight, price, lot, 300000.0 AS capital, CAST(lot AS DOUBLE) * price AS unit,
+         CAST(lot AS DOUBLE) * price AS reserved, sum(CAST(lot AS DOUBLE) * price) OVER () AS sum_reserved
+  FROM wt
+),
+m2 AS (
+  SELECT *, coalesce(capital > 0 AND capital >= sum_reserved, false) AS feasible,
+         CASE WHEN weight * capital - reserved > 0 THEN weight * capital - reserved ELSE 0.0 END AS t0
+  FROM m1
+),
+m3 AS (
+  SELECT *, CASE WHEN sum(t0) OVER () > capital - sum_reserved
+                 THEN t0 * (CASE WHEN sum(t0) OVER () <> 0 THEN (capital - sum_reserved) / sum(t0) OVER () END)
+                 ELSE t0 END AS target
+  FROM m2
+),
+m4 AS (SELECT *, coalesce(CASE WHEN unit <> 0 THEN target / unit END, 0.0) AS q FROM m3),
+m5 AS (SELECT *, 1 + floor(q) AS base_lots, q - floor(q) AS frac, capital - sum((1 + floor(q)) * unit) OVER () AS cash
+       FROM m4),
+m6 AS (
+  SELECT *, CAST(CASE WHEN feasible THEN base_lots + CASE WHEN sum(unit) OVER (
+                   ORDER BY frac DESC, ticker ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) <= cash
+                 THEN 1 ELSE 0 END ELSE 0 END AS BIGINT) AS lots
+  FROM m5
+),
+done AS (SELECT *, lots * lot AS shares, lots * lot * price / capital AS weight_done FROM m6)
+SELECT ticker, instrument_id, price, weight, lots, shares, weight_done,
+       {_RHU4.format(x="(weight_done - weight)")} AS diff, {_RHU2.format(x="(weight_done * 100.0)")} AS pct_done
+FROM done"""
+
 TRAILING_CTE = """
 lagged AS (
   SELECT ticker, trade_date, close, lead(trade_date) OVER w AS nxt,
