@@ -254,6 +254,78 @@ def decode_units_nano(spark: SparkSession, root: str) -> DataFrame:
     return D.decoded_broker(PL.broker_dividends(_payloads(spark, root))).select("instrument_id", "pos", "amount", "close")
 
 
+# Reference SQL (DuckDB dialect, RE2 patterns) for feed C: the latest page per
+# ticker, the first table with exactly the dividend class, its rows after the
+# header with three or more cells, cell texts without tags and with white space
+# (Unicode included) collapsed; pages without a three-date row dropped. Dates
+# are 'D month [YYYY]' with Russian genitive month names, 2024 when no year.
+_WS = r"[\s\x{0B}\x{85}\p{Z}]+"
+
+
+def _cell_sql(x: str) -> str:
+    return (f"trim(regexp_replace(replace(replace(regexp_replace({x}, '<[^>]+>', ' ', 'g'), '&nbsp;', ' '), "
+            f"'&amp;', '&'), '{_WS}', ' ', 'g'))")
+
+
+_RU_DATE = r"(?i)(\d{1,2})\s+(января|февраля|марта|апреля|мая|июня|июля|августа|сентября|октября|ноября|декабря)(?:\s+(\d{4}))?"
+_RU_MONTHS = "['января', 'февраля', 'марта', 'апреля', 'мая', 'июня', 'июля', 'августа', 'сентября', 'октября', 'ноября', 'декабря']"
+FEED_C_CTE = f"""
+c_latest AS (
+  SELECT ticker, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, html DESC) AS rn FROM feed_c_pages) p
+  WHERE rn = 1
+),
+c_rows AS (
+  SELECT ticker, regexp_extract_all(regexp_extract(html,
+           '(?s)<table[^>]*\\bclass\\s*=\\s*"table pd-4-rem table-hover text-secondary text-center"[^>]*>(.*?)</table>', 1),
+           '(?s)<tr[^>]*>(.*?)</tr>', 1) AS trs
+  FROM c_latest
+),
+c_cells AS (
+  SELECT ticker, CAST(i - 2 AS INTEGER) AS pos, regexp_extract_all(trs[i], '(?s)<t[dh][^>]*>(.*?)</t[dh]>', 1) AS cells
+  FROM (SELECT ticker, trs, unnest(range(2, len(trs) + 1)) AS i FROM c_rows) r
+),
+c_out AS (
+  SELECT ticker, pos, regexp_replace({_cell_sql("cells[1]")}, '^\\S+\\s*', '') AS name,
+         {_cell_sql("cells[2]")} AS dates_text, {_cell_sql("cells[3]")} AS amount_text
+  FROM c_cells WHERE len(cells) >= 3
+),
+c_html AS (
+  SELECT ticker, pos, name, dates_text, amount_text FROM c_out
+  WHERE ticker IN (SELECT ticker FROM c_out WHERE len(regexp_extract_all(dates_text, '{_RU_DATE}', 0)) = 3)
+),
+c_parts AS (
+  SELECT *, len(regexp_extract_all(dates_text, '{_RU_DATE}', 0)) AS n_dates,
+         regexp_extract_all(dates_text, '{_RU_DATE}', 1) AS days,
+         regexp_extract_all(dates_text, '{_RU_DATE}', 2) AS months,
+         regexp_extract_all(dates_text, '{_RU_DATE}', 3) AS years
+  FROM c_html
+),
+c_dates0 AS (
+  SELECT ticker, pos, n_dates,
+         CAST(try_strptime(coalesce(nullif(years[1], ''), '2024') || '-' || list_position({_RU_MONTHS}, lower(months[1])) || '-' || days[1], '%Y-%m-%d') AS DATE) AS d1,
+         CAST(try_strptime(coalesce(nullif(years[2], ''), '2024') || '-' || list_position({_RU_MONTHS}, lower(months[2])) || '-' || days[2], '%Y-%m-%d') AS DATE) AS d2,
+         CAST(try_strptime(coalesce(nullif(years[3], ''), '2024') || '-' || list_position({_RU_MONTHS}, lower(months[3])) || '-' || days[3], '%Y-%m-%d') AS DATE) AS d3
+  FROM c_parts
+),
+c_dates AS (
+  SELECT ticker, pos, ok, CASE WHEN ok THEN d1 END AS record_date, CASE WHEN ok THEN d2 END AS ex_date,
+         CASE WHEN ok THEN d3 END AS registry_date
+  FROM (SELECT *, coalesce(n_dates = 3 AND d1 IS NOT NULL AND d2 IS NOT NULL AND d3 IS NOT NULL, false) AS ok
+        FROM c_dates0) x
+),
+c_money AS (
+  SELECT ticker, pos,
+         CASE WHEN contains(t, '$') THEN 'USD' WHEN contains(t, '€') THEN 'EUR' ELSE 'RUB' END AS currency,
+         CASE WHEN regexp_extract(t, '(\\d+(?:[.,]\\d+)?)', 1) <> ''
+              THEN TRY_CAST(replace(regexp_extract(t, '(\\d+(?:[.,]\\d+)?)', 1), ',', '.') AS DOUBLE) END AS amount
+  FROM (SELECT ticker, pos, regexp_replace(amount_text, '{_WS}', '', 'g') AS t FROM c_html) m
+)"""
+HTML_DIVIDENDS_SQL = _with(FEED_C_CTE) + "SELECT * FROM c_html"
+PARSE_LOCAL_DATES_SQL = _with(FEED_C_CTE) + "SELECT ticker, pos, record_date, ex_date, registry_date, ok FROM c_dates"
+PARSE_MONEY_SQL = _with(FEED_C_CTE) + "SELECT * FROM c_money"
+
+
 def html_dividends(spark: SparkSession, root: str) -> DataFrame:
     """Feed C rows extracted from the landed pages."""
     return extract_html(read_table(spark, root, "feed_c_pages"))

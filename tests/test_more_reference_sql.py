@@ -1,4 +1,4 @@
-"""Payload records, quotes, feeds A and B, splits and the backtest chain (guard, gains, calendar, schedule, skip rule, panel, value, drawdown, metrics) against their reference SQL, on the regular and the odd tables."""
+"""Payload records, quotes, feeds A, B and C, splits and the backtest chain (guard, gains, calendar, schedule, skip rule, panel, value, drawdown, metrics) against their reference SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -15,6 +15,9 @@ CASES = [
     (FD.nested_dividends, FD.NESTED_DIVIDENDS_SQL),
     (FD.dedupe_dividends, FD.DEDUPE_DIVIDENDS_SQL),
     (FD.broker_dividends, FD.BROKER_DIVIDENDS_SQL),
+    (FD.html_dividends, FD.HTML_DIVIDENDS_SQL),
+    (FD.parse_local_dates, FD.PARSE_LOCAL_DATES_SQL),
+    (FD.parse_money, FD.PARSE_MONEY_SQL),
     (FD.decode_units_nano, FD.DECODE_UNITS_NANO_SQL),
     (FD.listed_dividends, FD.LISTED_DIVIDENDS_SQL),
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
