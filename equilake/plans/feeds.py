@@ -321,7 +321,18 @@ c_money AS (
               THEN TRY_CAST(replace(regexp_extract(t, '(\\d+(?:[.,]\\d+)?)', 1), ',', '.') AS DOUBLE) END AS amount
   FROM (SELECT ticker, pos, regexp_replace(amount_text, '{_WS}', '', 'g') AS t FROM c_html) m
 )"""
+FEED_C_CTE += """,
+c_ok AS (
+  SELECT d.ticker, d.pos, d.record_date, d.ex_date, d.registry_date, m.currency, m.amount
+  FROM c_dates d JOIN c_money m ON d.ticker = m.ticker AND d.pos = m.pos WHERE d.ok
+),
+c_fx AS (
+  SELECT c.*, CASE WHEN c.currency = 'RUB' THEN c.amount ELSE c.amount * r.rate END AS amount_rub
+  FROM c_ok c LEFT JOIN (SELECT DISTINCT currency, rate_date, rate FROM fx_rates) r
+    ON r.currency = c.currency AND r.rate_date = c.ex_date
+)"""
 HTML_DIVIDENDS_SQL = _with(FEED_C_CTE) + "SELECT * FROM c_html"
+FX_CONVERT_SQL = _with(FEED_C_CTE) + "SELECT ticker, pos, ex_date, currency, amount_rub FROM c_fx"
 PARSE_LOCAL_DATES_SQL = _with(FEED_C_CTE) + "SELECT ticker, pos, record_date, ex_date, registry_date, ok FROM c_dates"
 PARSE_MONEY_SQL = _with(FEED_C_CTE) + "SELECT * FROM c_money"
 
@@ -644,6 +655,43 @@ div_adjusted AS (
   FROM dcum
 )"""
 _DIV_BASE = (*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, DIVIDEND_ADJUSTED_CTE)
+
+SUM_TRANCHES_SQL = _with(FEED_B_CTE, FEED_C_CTE) + """
+SELECT feed, id, currency, close, date, date2, date3, date4, sum(amount) AS amount, count(*) AS n_rows FROM (
+  SELECT 'B' AS feed, instrument_id AS id, currency, close, CAST(last_buy_date AS DATE) AS date,
+         CAST(record_date AS DATE) AS date2, CAST(payment_date AS DATE) AS date3, CAST(declared_date AS DATE) AS date4,
+         amount
+  FROM decoded
+  UNION ALL
+  SELECT 'C', ticker, currency, CAST(NULL AS DOUBLE), ex_date, record_date, registry_date, CAST(NULL AS DATE), amount
+  FROM c_ok) u
+GROUP BY feed, id, currency, close, date, date2, date3, date4"""
+
+
+def _harmonized_sql(c_source: str, c_amount: str) -> str:
+    """The three feeds in one long shape, rounded to 4 places and summed."""
+    return f"""
+harm AS (
+  SELECT feed, ticker, date, close, sum(amount) AS amount FROM (
+    SELECT 'A' AS feed, ticker, last_buy_date AS date, {_RH4.format(x="close")} AS close,
+           {_RH4.format(x="amount")} AS amount FROM deduped
+    UNION ALL
+    SELECT 'B' AS feed, ticker, last_buy_date AS date, {_RH4.format(x="close")} AS close,
+           {_RH4.format(x="amount")} AS amount FROM listed
+    UNION ALL
+    SELECT 'C' AS feed, ticker, ex_date AS date, CAST(NULL AS DOUBLE) AS close,
+           {_RH4.format(x=c_amount)} AS amount FROM {c_source}) u
+  GROUP BY feed, ticker, date, close
+)"""
+
+
+HARMONIZE_DIVIDENDS_SQL = _with(FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE, FEED_C_CTE,
+                                _harmonized_sql("c_ok", "amount")) + "SELECT * FROM harm"
+TRADED_DAY_DIVIDENDS_SQL = _with(*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE,
+                                 FEED_C_CTE, _harmonized_sql("c_fx", "amount_rub")) + """
+SELECT ticker, date AS ex_date, amount FROM harm h
+WHERE feed = 'C' AND EXISTS (SELECT 1 FROM split_adjusted a
+                             WHERE a.ticker = h.ticker AND a.trade_date = h.date AND a.adj_close IS NOT NULL)"""
 DIVIDEND_ADJUST_SQL = _with(*_DIV_BASE) + "SELECT * FROM div_adjusted"
 FRESHNESS_CHECK_SQL = _with(*_DIV_BASE) + """
 , both_last AS (

@@ -18,6 +18,10 @@ CASES = [
     (FD.html_dividends, FD.HTML_DIVIDENDS_SQL),
     (FD.parse_local_dates, FD.PARSE_LOCAL_DATES_SQL),
     (FD.parse_money, FD.PARSE_MONEY_SQL),
+    (FD.fx_convert, FD.FX_CONVERT_SQL),
+    (FD.sum_tranches, FD.SUM_TRANCHES_SQL),
+    (FD.harmonize_dividends, FD.HARMONIZE_DIVIDENDS_SQL),
+    (FD.traded_day_dividends, FD.TRADED_DAY_DIVIDENDS_SQL),
     (FD.decode_units_nano, FD.DECODE_UNITS_NANO_SQL),
     (FD.listed_dividends, FD.LISTED_DIVIDENDS_SQL),
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
