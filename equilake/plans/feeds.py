@@ -544,29 +544,7 @@ split_adjusted AS (
 )"""
 SPLIT_ADJUST_SQL = _with(*_SPLIT_BASE, SPLIT_ADJUSTED_CTE) + "SELECT * FROM split_adjusted"
 
-# Feeds A and B rounded to 4 places (halves away from zero) and summed by
-# (ticker, last day to buy, close), then confirmed by the raw or split-adjusted
-# close of that day within half a percent.
 _RH4 = "sign({x}) * floor(abs({x}) * 10000.0 + 0.5) / 10000.0"
-VERIFIED_DIVIDENDS_SQL = _with(*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE) + f"""
-, harm AS (
-  SELECT feed, ticker, date, close, sum(amount) AS amount FROM (
-    SELECT 'A' AS feed, ticker, last_buy_date AS date, {_RH4.format(x="close")} AS close,
-           {_RH4.format(x="amount")} AS amount FROM deduped
-    UNION ALL
-    SELECT 'B' AS feed, ticker, last_buy_date AS date, {_RH4.format(x="close")} AS close,
-           {_RH4.format(x="amount")} AS amount FROM listed) u
-  GROUP BY feed, ticker, date, close
-),
-checked AS (
-  SELECT h.feed, h.ticker, h.date, h.close, h.amount, a.adj_factor,
-         CASE WHEN a.close <> 0 THEN abs(h.close - a.close) / a.close END AS d_raw,
-         CASE WHEN a.adj_close <> 0 THEN abs(h.close - a.adj_close) / a.adj_close END AS d_adj
-  FROM harm h JOIN split_adjusted a ON h.ticker = a.ticker AND h.date = a.trade_date
-)
-SELECT feed, ticker, date AS last_buy_date,
-       CASE WHEN d_adj > 0.005 THEN amount * adj_factor ELSE amount END AS amount, close
-FROM checked WHERE coalesce(d_raw < 0.005, false) OR coalesce(d_adj < 0.005, false)"""
 
 
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -687,11 +665,66 @@ harm AS (
 
 HARMONIZE_DIVIDENDS_SQL = _with(FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE, FEED_C_CTE,
                                 _harmonized_sql("c_ok", "amount")) + "SELECT * FROM harm"
-TRADED_DAY_DIVIDENDS_SQL = _with(*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE,
-                                 FEED_C_CTE, _harmonized_sql("c_fx", "amount_rub")) + """
-SELECT ticker, date AS ex_date, amount FROM harm h
-WHERE feed = 'C' AND EXISTS (SELECT 1 FROM split_adjusted a
-                             WHERE a.ticker = h.ticker AND a.trade_date = h.date AND a.adj_close IS NOT NULL)"""
+# Feed A and B rows confirmed by the raw or split-adjusted close of the last
+# day to buy within half a percent (amount scaled by the split factor when only
+# the raw close matches); feed C rows whose ex-date bar has an adjusted close;
+# the three placed side by side on the last-buy bar (C through the next bar),
+# then the first agreeing pair of feeds within ten percent.
+RECONCILE_CTE = """
+checked AS (
+  SELECT h.feed, h.ticker, h.date, h.close, h.amount, a.adj_factor,
+         CASE WHEN a.close <> 0 THEN abs(h.close - a.close) / a.close END AS d_raw,
+         CASE WHEN a.adj_close <> 0 THEN abs(h.close - a.adj_close) / a.adj_close END AS d_adj
+  FROM harm h JOIN split_adjusted a ON h.ticker = a.ticker AND h.date = a.trade_date
+  WHERE h.feed IN ('A', 'B')
+),
+verified AS (
+  SELECT feed, ticker, date AS last_buy_date,
+         CASE WHEN d_adj > 0.005 THEN amount * adj_factor ELSE amount END AS amount, close
+  FROM checked WHERE coalesce(d_raw < 0.005, false) OR coalesce(d_adj < 0.005, false)
+),
+traded AS (
+  SELECT ticker, date AS ex_date, amount FROM harm h
+  WHERE feed = 'C' AND EXISTS (SELECT 1 FROM split_adjusted a
+                               WHERE a.ticker = h.ticker AND a.trade_date = h.date AND a.adj_close IS NOT NULL)
+),
+nexted AS (
+  SELECT ticker, trade_date AS last_buy_date, lead(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS ex_date
+  FROM split_adjusted
+),
+ab AS (
+  SELECT ticker, last_buy_date, sum(CASE WHEN feed = 'A' THEN amount END) AS a,
+         sum(CASE WHEN feed = 'B' THEN amount END) AS b
+  FROM verified GROUP BY ticker, last_buy_date
+),
+cc AS (SELECT ticker, ex_date, sum(amount) AS c FROM traded GROUP BY ticker, ex_date),
+aligned AS (
+  SELECT * FROM (
+    SELECT n.ticker, n.last_buy_date, n.ex_date, coalesce(ab.a, 0.0) AS a, coalesce(ab.b, 0.0) AS b,
+           coalesce(cc.c, 0.0) AS c
+    FROM nexted n LEFT JOIN ab ON ab.ticker = n.ticker AND ab.last_buy_date = n.last_buy_date
+    LEFT JOIN cc ON cc.ticker = n.ticker AND cc.ex_date = n.ex_date) x
+  WHERE a <> 0 OR b <> 0 OR c <> 0
+),
+agreement AS (
+  SELECT *,
+         a <> 0 AND b <> 0 AND coalesce(CASE WHEN a + b <> 0 THEN abs(a - b) / (a + b) END < 0.1, false) AS ag_ab,
+         a <> 0 AND c <> 0 AND coalesce(CASE WHEN a + c <> 0 THEN abs(a - c) / (a + c) END < 0.1, false) AS ag_ac,
+         b <> 0 AND c <> 0 AND coalesce(CASE WHEN b + c <> 0 THEN abs(b - c) / (b + c) END < 0.1, false) AS ag_bc
+  FROM aligned
+),
+consensus AS (
+  SELECT ticker, last_buy_date,
+         CASE WHEN ag_ab THEN (a + b) / 2.0 WHEN ag_ac THEN (a + c) / 2.0 WHEN ag_bc THEN (b + c) / 2.0 END AS dividend,
+         CASE WHEN ag_ab THEN 'AB' WHEN ag_ac THEN 'AC' WHEN ag_bc THEN 'BC' END AS pair
+  FROM agreement
+)"""
+_RECONCILE_BASE = (*_SPLIT_BASE, SPLIT_ADJUSTED_CTE, FEED_A_CTE, DEDUPED_CTE, FEED_B_CTE, LISTED_CTE, FEED_C_CTE,
+                   _harmonized_sql("c_fx", "amount_rub"), RECONCILE_CTE)
+VERIFIED_DIVIDENDS_SQL = _with(*_RECONCILE_BASE) + "SELECT * FROM verified"
+TRADED_DAY_DIVIDENDS_SQL = _with(*_RECONCILE_BASE) + "SELECT DISTINCT * FROM traded"
+ALIGN_DIVIDEND_FEEDS_SQL = _with(*_RECONCILE_BASE) + "SELECT * FROM aligned"
+DIVIDEND_CONSENSUS_SQL = _with(*_RECONCILE_BASE) + "SELECT * FROM consensus"
 DIVIDEND_ADJUST_SQL = _with(*_DIV_BASE) + "SELECT * FROM div_adjusted"
 FRESHNESS_CHECK_SQL = _with(*_DIV_BASE) + """
 , both_last AS (

@@ -22,6 +22,8 @@ CASES = [
     (FD.sum_tranches, FD.SUM_TRANCHES_SQL),
     (FD.harmonize_dividends, FD.HARMONIZE_DIVIDENDS_SQL),
     (FD.traded_day_dividends, FD.TRADED_DAY_DIVIDENDS_SQL),
+    (FD.align_dividend_feeds, FD.ALIGN_DIVIDEND_FEEDS_SQL),
+    (FD.dividend_consensus, FD.DIVIDEND_CONSENSUS_SQL),
     (FD.decode_units_nano, FD.DECODE_UNITS_NANO_SQL),
     (FD.listed_dividends, FD.LISTED_DIVIDENDS_SQL),
     (FD.detect_splits, FD.DETECT_SPLITS_SQL),
