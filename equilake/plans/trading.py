@@ -11,6 +11,7 @@ from equilake.operators import bars as B
 from equilake.operators import portfolio as P
 from equilake.operators import quality as Q
 from equilake.plans import base
+from equilake.plans.feeds import FEED_C_CTE
 from equilake.plans.history import CLEAN_BARS_CTE, REPAIRED_CTE, _with
 from equilake.plans.strategy import _PANEL, STRATEGY_PANEL_CTE, VOL_CTE, screen
 from equilake.session import run_dir
@@ -430,6 +431,40 @@ SELECT ticker, instrument_id, price, weight, lots, shares, weight_done,
        {_RHU4.format(x="(weight_done - weight)")} AS diff, {_RHU2.format(x="(weight_done * 100.0)")} AS pct_done
 FROM done"""
 
+# One row per distinct offence of five rules: feed C rows without three valid
+# dates or without digits in the amount, portfolio tickers without an
+# instrument, order-book snapshots without a mid, portfolios without a price basis.
+REJECTED_ROWS_SQL = _with(FEED_C_CTE, VERSIONS_CTE, LATEST_QUOTE_CTE) + """
+, pick AS (
+  SELECT ticker, instrument_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY pos, instrument_id, lot) AS rn
+    FROM (SELECT DISTINCT * FROM instruments) i WHERE board IN ('TQBR', 'TQPI', 'SPBRU')) x
+  WHERE rn = 1
+),
+pp AS (SELECT c.portfolio_id, q.last, q.offer, q.market_price FROM cur c JOIN latest_quote q ON c.ticker = q.ticker),
+basis AS (
+  SELECT portfolio_id,
+         CASE WHEN count(offer) = count(*) THEN 'offer' WHEN count(last) = count(*) THEN 'last'
+              WHEN count(market_price) = count(*) THEN 'market_price' END AS basis
+  FROM pp GROUP BY portfolio_id
+),
+bm AS (
+  SELECT instrument_id, taken_at,
+         (CAST(bids[1].units AS DOUBLE) + CAST(bids[1].nano AS DOUBLE) / 1e9
+          + CAST(asks[1].units AS DOUBLE) + CAST(asks[1].nano AS DOUBLE) / 1e9) / 2.0 AS raw_mid
+  FROM order_books
+)
+SELECT DISTINCT 'date' AS rule, ticker || '|' || pos AS key FROM c_dates WHERE NOT ok
+UNION ALL
+SELECT DISTINCT 'currency', ticker || '|' || pos FROM c_html WHERE NOT regexp_matches(amount_text, '[0-9]')
+UNION ALL
+SELECT DISTINCT 'instrument', c.portfolio_id || '|' || c.ticker
+FROM cur c LEFT JOIN pick p ON c.ticker = p.ticker WHERE p.instrument_id IS NULL
+UNION ALL
+SELECT DISTINCT 'book', instrument_id || '|' || strftime(taken_at, '%Y-%m-%dT%H:%M:%S') FROM bm WHERE raw_mid IS NULL
+UNION ALL
+SELECT DISTINCT 'price', portfolio_id FROM basis WHERE basis IS NULL"""
+
 TRAILING_CTE = """
 lagged AS (
   SELECT ticker, trade_date, close, lead(trade_date) OVER w AS nxt,

@@ -16,6 +16,7 @@ CASES = [
     (T.book_mid_price, T.BOOK_MID_PRICE_SQL),
     (T.resolve_instruments, T.RESOLVE_INSTRUMENTS_SQL),
     (T.lot_allocation, T.LOT_ALLOCATION_SQL),
+    (T.rejected_rows, T.REJECTED_ROWS_SQL),
     (T.order_sheet, T.ORDER_SHEET_SQL),
     (T.weights_snapshot, T.WEIGHTS_SNAPSHOT_SQL),
     (T.account_allocations, T.ACCOUNT_ALLOCATIONS_SQL),
