@@ -96,6 +96,30 @@ SELECT s.trade_date FROM sessions s
 WHERE s.trade_date <> DATE '2024-12-31'
   AND NOT EXISTS (SELECT 1 FROM clean_bars b WHERE b.trade_date = s.trade_date)"""
 
+
+def _xml_attr_sql(name: str) -> str:
+    """An attribute of the row element ``r`` as unescaped text (null when absent)."""
+    raw = f"""nullif(regexp_extract(r, '\\s{name}="([^"]*)"', 1), '')"""
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        raw = f"replace({raw}, '{entity}', '{char}')"
+    return raw
+
+
+# The XML catalogue read with RE2 patterns: every row element of the latest
+# fetch of each page, its attributes unescaped; dates as ISO texts.
+INDEX_CATALOG_SQL = f"""
+WITH cat_pages AS (
+  SELECT body FROM (
+    SELECT body, row_number() OVER (PARTITION BY kind, request_key, page ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM payloads WHERE kind = 'index_catalog') p
+  WHERE rn = 1
+),
+cat_rows AS (SELECT unnest(regexp_extract_all(body, '<row\\b[^>]*>', 0)) AS r FROM cat_pages)
+SELECT {_xml_attr_sql("indexid")} AS index_id, {_xml_attr_sql("shortname")} AS short_name,
+       CAST(try_strptime({_xml_attr_sql("from")}, '%Y-%m-%d') AS DATE) AS valid_from,
+       CAST(try_strptime({_xml_attr_sql("till")}, '%Y-%m-%d') AS DATE) AS valid_to
+FROM cat_rows"""
+
 QUOTES_INGEST_SQL = """
 SELECT ticker, board, try_strptime(update_time, '%Y-%m-%d %H:%M:%S') AS update_time, received_at,
        last, bid, offer, market_price

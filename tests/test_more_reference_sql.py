@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (FD.index_history, FD.INDEX_HISTORY_SQL),
+    (FD.index_catalog, FD.INDEX_CATALOG_SQL),
     (FD.candle_sessions, FD.CANDLE_SESSIONS_SQL),
     (FD.coverage_gaps, FD.COVERAGE_GAPS_SQL),
     (FD.quotes_ingest, FD.QUOTES_INGEST_SQL),
