@@ -19,6 +19,7 @@ from equilake.operators import securities as S
 from equilake.plans import base
 from equilake.plans import strategy
 from equilake.plans.feeds import AdjustmentChain, freshness_check
+from equilake.plans.history import CLEAN_BARS_CTE, _with
 from equilake.session import cut_lineage, run_dir
 from equilake.sources import payloads as PL
 from equilake.sources import stores as STO
@@ -29,6 +30,20 @@ PORTFOLIO_ID = "lowvol-15"
 WEIGHTS_SCHEMA = "as_of date, ticker string, rank int, vol double, weight double"
 
 
+# Reference SQL (DuckDB dialect): bars cleaned separately from the loads before
+# and after the cutoff; the later ones are kept only for days the earlier lack.
+INCREMENTAL_APPEND_SQL = _with(
+    "raw_stored AS (SELECT * FROM raw_bars WHERE loaded_at < TIMESTAMPTZ '2022-01-01 00:00:00+00')",
+    "raw_daily AS (SELECT * FROM raw_bars WHERE loaded_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00')",
+    CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM raw_stored").replace("clean_bars AS (", "stored_bars AS (", 1),
+    CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM raw_daily").replace("clean_bars AS (", "daily_bars AS (", 1),
+) + """
+SELECT ticker, trade_date, close, volume, shares, loaded_at FROM stored_bars
+UNION ALL
+SELECT ticker, trade_date, close, volume, shares, loaded_at FROM daily_bars
+WHERE trade_date NOT IN (SELECT trade_date FROM stored_bars)"""
+
+
 def incremental_append(spark: SparkSession, root: str,
                        cutoff: dt.datetime = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc),
                        out: str | None = None) -> DataFrame:

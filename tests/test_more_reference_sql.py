@@ -4,9 +4,11 @@ import pytest
 
 from equilake.plans import backtest as BK
 from equilake.plans import feeds as FD
+from equilake.plans import jobs as JB
 from tests.oracle import assert_same
 
 CASES = [
+    (JB.incremental_append, JB.INCREMENTAL_APPEND_SQL),
     (FD.index_history, FD.INDEX_HISTORY_SQL),
     (FD.index_catalog, FD.INDEX_CATALOG_SQL),
     (FD.candle_sessions, FD.CANDLE_SESSIONS_SQL),
