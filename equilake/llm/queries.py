@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.llm.mixing import mixed_order
+from equilake.llm.sharding import balanced_shards
 from equilake.llm.token_counts import token_counts as _token_counts
 
 CONTEXT_TOKENS = 4096
@@ -18,3 +20,14 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and how much of it fits a model context of 4,096 tokens."""
     counted = _documents(spark, root).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), _token_counts(F.col("text"), CONTEXT_TOKENS).alias("t"))
     return counted.select("doc_id", "n_bytes", "t.n_tokens", (F.col("t.n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "t.fitting_chars")
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of near-equal bytes."""
+    placed = balanced_shards(_documents(spark, root), n_shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in a mix whose sources weigh their bytes to the power 0.7, so that large ones don't drown the rest."""
+    return mixed_order(_documents(spark, root))
