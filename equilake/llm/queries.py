@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.llm.decontamination import contaminated
 from equilake.llm.mixing import mixed_order
 from equilake.llm.sharding import balanced_shards
 from equilake.llm.token_counts import token_counts as _token_counts
@@ -31,3 +32,8 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """All documents in a mix whose sources weigh their bytes to the power 0.7, so that large ones don't drown the rest."""
     return mixed_order(_documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items and places found."""
+    return contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
