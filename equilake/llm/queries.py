@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.decontamination import contaminated
+from equilake.llm.languages import language, train
+from equilake.llm.licenses import license_notices
 from equilake.llm.mixing import mixed_order
+from equilake.llm.pivot_search import nearest
 from equilake.llm.sharding import balanced_shards
 from equilake.llm.token_counts import token_counts as _token_counts
 
@@ -37,3 +40,34 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items and places found."""
     return contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence labels of every document, with the places of the fixed phrases."""
+    found = license_notices(_documents(spark, root))
+    joined = lambda *labels: F.array_join(F.array_sort(F.array_distinct(F.concat(*labels))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"),
+        F.array_max("phrases.start").cast("long").alias("last_word"),
+        joined("phrases.label").alias("base_labels"),
+        joined("phrases.label", "notices.label").alias("labels"),
+        F.coalesce(F.greatest(F.array_max("notices.sure"), F.when(F.size("phrases") > 0, 0.5)), F.lit(0.0)).alias("score"),
+        "notices",
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Ten nearest neighbours of every hundredth embedding among all others."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from four fifths of the labelled ones."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train(docs.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
