@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.decontamination import contaminated
+from equilake.llm.jaccard_join import near_duplicates
 from equilake.llm.languages import language, train
 from equilake.llm.licenses import license_notices
 from equilake.llm.mixing import mixed_order
@@ -71,3 +72,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = train(docs.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return near_duplicates(_documents(spark, root))
