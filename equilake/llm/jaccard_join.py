@@ -121,7 +121,7 @@ def _listed(_: int, set_id: int, items: np.ndarray) -> tuple:
 def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From all signatures of a partition, the groups of sets that share one: each member with the group's first.
 
-    Equal groups are told once. Of groups of two, ``party`` is 0: their only pair is given.
+    Equal groups are told once.
     """
     parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
     if not parts:
@@ -139,7 +139,7 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     told = np.zeros(len(starts), bool)
     told[once] = sizes[once] > 1
     member = np.repeat(told, sizes)
-    party, first = np.repeat(np.where(sizes > 2, party, 0), sizes)[member], np.repeat(sets[starts], sizes)[member]
+    party, first = np.repeat(party, sizes)[member], np.repeat(sets[starts], sizes)[member]
     yield pa.RecordBatch.from_arrays([pa.array(party), pa.array(first), pa.array(sets[member])], names=["party", "a", "b"])
 
 
@@ -187,10 +187,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = _sets(docs, "key long, set_id long", _signing, once=True)
     groups = cut_lineage(signed.repartition(parts, "key").mapInArrow(_meeting, "party long, a long, b long"))
 
-    # Most groups are copies of one text: links to the group's first member join them. Only what is still apart is paired.
-    links = cut_lineage(_links(docs, groups.select("a", "b")))
+    # Most groups are copies of one text: one link of each member to the first set it meets joins them. Only what is still apart is paired.
+    links = cut_lineage(_links(docs, groups.groupBy("b").agg(F.min("a").alias("a"))))
     joined = components(links)
-    named = groups.filter("party != 0").select("party", "b").distinct().join(joined.withColumnRenamed("node", "b"), "b", "left")
+    named = groups.select("party", "b").distinct().join(joined.withColumnRenamed("node", "b"), "b", "left")
     named = cut_lineage(named.withColumn("component", F.coalesce("component", "b")))
     split = named.groupBy("party").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("party")
     apart = named.join(split, "party").join(sets.select(F.col("set_id").alias("b"), "n_shingles", "counts"), "b")
