@@ -1,9 +1,72 @@
-"""The corpus pipeline: documents go through the stages in order, each stage written and read again."""
+"""The corpus pipeline: raw documents become a clean, mixed and sharded training set.
+
+Each stage takes all documents that the one before it kept. ``run`` writes every stage's
+result as Parquet in the shared folder and reads it back, so a lost executor costs no more
+than the stage at hand.
+"""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from equilake.llm.decontamination import contaminated
+from equilake.llm.jaccard_join import near_duplicates
+from equilake.llm.languages import UNDETERMINED, language, train
+from equilake.llm.mixing import mixed_order
+from equilake.llm.sharding import balanced_shards
+from equilake.session import cut_lineage
+
+N_SHARDS = 8
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose language can't be told: null texts and texts without a letter."""
+    model = train(docs)
+    found = docs.withColumn("found", language(F.col("text"), model))
+    return found.filter(F.col("found.lang_pred") != UNDETERMINED).select(docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near duplicates."""
+    return _without(docs, near_duplicates(docs).filter("doc_id != component_id"))
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage."""
+    return _without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+
+
+def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put the documents in an order that keeps the sources' weights throughout; all stay."""
+    order = mixed_order(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("turn"))
+    placed = docs.alias("docs").join(order.alias("mix"), "doc_id")
+    return placed.repartitionByRange(F.col("mix.turn")).sortWithinPartitions("mix.turn").select(*(F.col(f"docs.`{c}`") for c in docs.columns))
+
+
+def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add each document's shard, and its slot within the shard."""
+    places = balanced_shards(docs, N_SHARDS).groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("place"))
+    placed = docs.alias("docs").join(places.alias("at"), "doc_id")
+    return placed.select(*(F.col(f"docs.`{c}`") for c in docs.columns if c not in ("shard", "slot")), "at.place.shard", "at.place.slot")
+
 
-STAGES = []
+STAGES = [
+    ("language", known_language),
+    ("near duplicates", one_of_each_group),
+    ("benchmark passages", without_benchmarks),
+    ("source mix", mixed),
+    ("shards", sharded),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents of a table folder."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, sf_dir))
+    return docs
