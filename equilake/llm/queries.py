@@ -10,6 +10,7 @@ from equilake.llm.jaccard_join import near_duplicates
 from equilake.llm.languages import language, train
 from equilake.llm.licenses import license_notices
 from equilake.llm.mixing import mixed_order
+from equilake.llm.ngram_model import text_scores
 from equilake.llm.pivot_search import nearest
 from equilake.llm.sharding import balanced_shards
 from equilake.llm.token_counts import token_counts as _token_counts
@@ -77,3 +78,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their five-word shingles."""
     return near_duplicates(_documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under an n-gram model of nine tenths of them."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = text_scores(docs, docs.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
