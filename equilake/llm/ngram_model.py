@@ -23,6 +23,7 @@ from equilake.session import cut_lineage
 END = np.uint64(0xE2D0F7E4C0FFEE11)
 WORD_SHARE, GRAM_SHARE = 1e-6, 1e-5
 DISCOUNT = 0.75
+BLOCK_TOKENS = 1_000_000
 
 
 class RisingSequence:
@@ -132,14 +133,16 @@ class NgramTrie:
         return at, scores
 
 
-def _tokens(batch: pa.RecordBatch, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts of a batch, an end token after each, and where texts begin."""
-    parts, sizes = [], []
-    for _, offsets, words in hasher(batch.column(1)):
+def _tokens(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First text, word hashes with an end token after each text, and where texts begin, for blocks of a batch."""
+    start, texts, size, parts, sizes = 0, 0, 0, [], []
+    for first, offsets, words in hasher(batch.column(1)):
         parts.append(np.insert(words, offsets[1:], END))
         sizes.append(np.diff(offsets) + 1)
-    words = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    return words, np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64) if sizes else np.zeros(1, np.int64)
+        size, texts = size + len(parts[-1]), first + len(offsets) - 1
+        if size >= BLOCK_TOKENS or texts == len(batch):
+            yield start, np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
+            start, size, parts, sizes = texts, 0, [], []
 
 
 def _grams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,16 +156,15 @@ def _grams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def _counted(docs: DataFrame, kept=None) -> DataFrame:
-    """Counts of each batch: all words and the n-grams frequent in it; or, given a filter, only n-grams it lets through.
+    """Counts of each block: all words and the n-grams frequent in it; or, given a filter, only n-grams it lets through.
 
-    An n-gram with a given share of all tokens has at least that share in some batch.
+    An n-gram with a given share of all tokens has at least that share in some block.
     """
     shared = docs.sparkSession.sparkContext.broadcast(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, passes = WordHasher(), shared.value
-        for batch in batches:
-            words, offsets = _tokens(batch, hasher)
+        for _, words, offsets in (block for batch in batches for block in _tokens(batch, hasher)):
             for n in (1, 2, 3) if passes is None else (2, 3):
                 at, keys = _grams(words, offsets, n) if n > 1 else (np.arange(len(words)), words)
                 if passes is not None:
@@ -217,11 +219,8 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, model = WordHasher(), shared.value
-        for batch in batches:
-            words, offsets = _tokens(batch, hasher)
+        for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
             starts, sizes = offsets[:-1], np.diff(offsets)
-            if not len(starts):
-                continue
             first = np.zeros(len(words), bool)
             first[starts] = True
             at, scores = model.score(words, first)
@@ -230,7 +229,7 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             base[known] = np.log10((model.counts[at[known]] + 0.1) / whole)
             rare = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(base, starts)),
+                [batch.column(0).slice(start, len(sizes)), pa.array(sizes), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(base, starts)),
                  pa.array(np.add.reduceat(scores, starts)), pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64)))],
                 names=["doc_id", "n_tokens", "n_known", "base", "score", "rare"],
             )
