@@ -301,8 +301,8 @@ def benchmark_curve(nav: DataFrame, index_levels: DataFrame, capital: float = CA
     A date without an index level takes the latest earlier level (as-of, via
     a running ``last`` over the union of both date lists); ``ret`` is the next
     row's level over this one's; the value is capital times the product of
-    ``1 + ret`` up to this row, null once any return is missing (so the last
-    row is null).
+    ``1 + ret`` from the first known level up to this row, null before that
+    level and once a later return is missing (so the last row is null).
     """
     d = nav.select("config_id", "trade_date", F.lit(1).alias("_k"), F.lit(None).cast("double").alias("_lvl"))
     configs = nav.select("config_id").distinct()
@@ -313,8 +313,8 @@ def benchmark_curve(nav: DataFrame, index_levels: DataFrame, capital: float = CA
     w = Window.partitionBy("config_id").orderBy("trade_date")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     u = u.withColumn("ret", safe_ratio(F.lead("level").over(w), F.col("level")) - F.lit(1.0))
-    missing = F.sum(F.col("ret").isNull().cast("int")).over(run)
-    bench = F.when(missing == 0, F.lit(capital) * F.product(F.lit(1.0) + F.col("ret")).over(run))
+    missing = F.sum((F.col("level").isNotNull() & F.col("ret").isNull()).cast("int")).over(run)
+    bench = F.when(F.col("level").isNotNull() & (missing == 0), F.lit(capital) * F.product(F.lit(1.0) + F.col("ret")).over(run))
     return u.select("config_id", "trade_date", bench.alias("bench"))
 
 

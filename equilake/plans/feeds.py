@@ -437,11 +437,13 @@ class AdjustmentChain:
     the final adjustment), and so do the small harmonised feed table and the
     consensus table (pair agreement and the lagged match), so these four are
     materialised in the shared checkpoint folder. Everything else stays one
-    lazy plan.
+    lazy plan. ``bars`` and ``master`` replace the landed bars and securities,
+    for a history that is kept in a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bars: DataFrame | None = None, master: DataFrame | None = None):
         self.spark, self.root = spark, root
+        self._bars, self._master = bars, master
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build):
@@ -451,7 +453,12 @@ class AdjustmentChain:
 
     @property
     def enriched(self) -> DataFrame:
-        return self._get("enriched", lambda: cut_lineage(base.enriched(self.spark, self.root)))
+        return self._get("enriched", self._enrich)
+
+    def _enrich(self) -> DataFrame:
+        bars = self._bars if self._bars is not None else base.clean(self.spark, self.root)
+        master = self._master if self._master is not None else base.master(self.spark, self.root)
+        return cut_lineage(S.enrich_bars(bars, master))
 
     @property
     def panel(self) -> DataFrame:

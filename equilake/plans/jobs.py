@@ -71,7 +71,8 @@ def make_clean_run(spark: SparkSession, root: str, out: str | None = None,
                    as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """The weekly history build; returns the adjusted history read back from ``<out>/adjusted``.
 
-    Writes: ``missing_sessions`` and ``coverage_gaps`` reports, the bar store
+    The history is built from the whole bar store, so a run that only lands new
+    days keeps all earlier ones. Writes: ``missing_sessions`` and ``coverage_gaps`` reports, the bar store
     (appending only absent days), the security master (adding only new
     tickers), the duplicate-key report, and the adjusted history partitioned
     by year.
@@ -79,24 +80,25 @@ def make_clean_run(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_dir(spark, "make-clean")
     bars = base.clean(spark, root)
     payloads = read_table(spark, root, "payloads")
-    B.missing_sessions(bars, read_table(spark, root, "closure_days"), as_of=as_of).write.mode("overwrite").parquet(
-        f"{out}/reports/missing_sessions")
-    B.coverage_gaps(PL.candle_sessions(payloads), bars, as_of).write.mode("overwrite").parquet(
-        f"{out}/reports/coverage_gaps")
-
     store = f"{out}/bars"
     if STO.table_exists(spark, store):
         history = spark.read.schema(HISTORY_SCHEMA).parquet(store)
         bars = bars.join(history.select("trade_date").distinct(), "trade_date", "left_anti")
     STO.bar_store(bars, store)
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(store)
+    B.missing_sessions(stored, read_table(spark, root, "closure_days"), as_of=as_of).write.mode("overwrite").parquet(
+        f"{out}/reports/missing_sessions")
+    B.coverage_gaps(PL.candle_sessions(payloads), stored, as_of).write.mode("overwrite").parquet(
+        f"{out}/reports/coverage_gaps")
 
     master_path = f"{out}/master"
     fetched = base.master(spark, root)
     master = STO.dimension_upsert(spark.read.parquet(master_path), fetched, ["ticker"]) if STO.table_exists(
         spark, master_path) else fetched
-    cut_lineage(master).write.mode("overwrite").parquet(master_path)
+    master = cut_lineage(master)
+    master.write.mode("overwrite").parquet(master_path)
 
-    chain = AdjustmentChain(spark, root)
+    chain = AdjustmentChain(spark, root, stored, master)
     Q.duplicate_keys(S.canonical_tickers(chain.enriched, S.ticker_renames(chain.enriched)),
                      ["ticker", "trade_date"]).write.mode("overwrite").parquet(f"{out}/reports/duplicate_keys")
     history = chain.history.withColumn("year", F.year("trade_date"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilake.functions.numeric import utc_timestamp
@@ -52,6 +52,12 @@ def _iso_date(text: F.Column) -> F.Column:
     return F.try_to_date(F.substring_index(text, "T", 1), "yyyy-MM-dd")
 
 
+def _has_nested_records(body: F.Column) -> F.Column:
+    """Whether an object inside the body's blocks opens another object or list, whatever its texts say."""
+    structure = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    return F.regexp_like(structure, F.lit(r"^\s*\{.*\{[^{}\[\]]*[\[{]"))
+
+
 def payload_rows(payloads: DataFrame, kind: str, block: str | None = None) -> DataFrame:
     """Records of block-shaped bodies (block name -> list of flat records), one row each.
 
@@ -61,7 +67,7 @@ def payload_rows(payloads: DataFrame, kind: str, block: str | None = None) -> Da
     objects or lists is not block-shaped and yields nothing.
     """
     pages = latest_pages(payloads, [kind]).withColumn("blocks", F.from_json("body", BLOCKS_SCHEMA))
-    pages = pages.filter(F.col("blocks").isNotNull())
+    pages = pages.filter(F.col("blocks").isNotNull() & ~_has_nested_records(F.col("body")))
     if block is None:
         first = pages.groupBy("request_key").agg(F.min_by(F.struct("blocks", "body"), "page").alias("f"))
         keys = first.select(
@@ -80,9 +86,7 @@ def payload_rows(payloads: DataFrame, kind: str, block: str | None = None) -> Da
         F.posexplode(F.coalesce(F.try_element_at(F.col("blocks"), F.col("block")),
                                 F.array().cast("array<map<string,string>>"))).alias("pos", "fields"),
     )
-    nested = F.exists(F.map_values("fields"), lambda v: v.startswith("{") | v.startswith("["))
-    flat = recs.withColumn("_nested", F.max(nested.cast("int")).over(Window.partitionBy("request_key")))
-    return flat.filter(F.col("_nested") == 0).select("request_key", "page", "pos", "block", "fields")
+    return recs.select("request_key", "page", "pos", "block", "fields")
 
 
 def field(name: str) -> F.Column:
