@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def _signed(items: np.ndarray, band: int) -> np.ndarray:
 def _sets(docs: DataFrame, schema: str, rows, once: bool = False, kept: KeyFilter | None = None) -> DataFrame:
     """Run ``rows(doc_id, set_id, items)`` for the shingles of every text.
 
-    With ``once``, copies of a set within a task and empty sets are left out, as are sets that ``kept`` doesn't hold.
+    With ``once``, copies of a set within a task and empty sets are left out. Documents whose id ``kept`` doesn't hold aren't read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(kept)
     names = [part.split()[0] for part in schema.split(", ")]
@@ -81,6 +82,11 @@ def _sets(docs: DataFrame, schema: str, rows, once: bool = False, kept: KeyFilte
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, passes, seen = WordHasher(), shared.value, set()
         for batch in batches:
+            if passes:
+                wanted = passes(pc.fill_null(batch.column(0), 0).to_numpy().view(np.uint64))
+                batch = batch.filter(pa.array(wanted))
+            if not len(batch):
+                continue
             ids = batch.column(0).to_pylist()
             for first, offsets, words in hasher(batch.column(1)):
                 found = []
@@ -88,7 +94,7 @@ def _sets(docs: DataFrame, schema: str, rows, once: bool = False, kept: KeyFilte
                     items = shingles(words[begin:end])
                     set_id = _set_id(items) if len(items) else 0
                     if once:
-                        if not len(items) or set_id in seen or passes and not passes(np.array([set_id], np.uint64))[0]:
+                        if not len(items) or set_id in seen:
                             continue
                         seen.add(set_id)
                     found.append(rows(ids[first + i], set_id, items))
@@ -143,30 +149,59 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(party), pa.array(first), pa.array(sets[member])], names=["party", "a", "b"])
 
 
-def _across(party: pa.Table) -> pa.Table:
-    """Pairs of one group that lie in different components and whose bucket counts don't rule a link out."""
+def _candidates(party: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each set of a group, the later ones of other components whose bucket counts don't rule a link out, and their distances."""
     counts = np.frombuffer(b"".join(party["counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
-    sets, component, size = (party[c].to_numpy() for c in ("b", "component", "n_shingles"))
-    pairs = []
-    for i in range(len(sets) - 1):
+    component, size = party["component"].to_numpy(), party["n_shingles"].to_numpy()
+    for i in range(len(size) - 1):
         other = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-        apart = np.abs(counts[other] - counts[i]).sum(1)
-        near = other[apart * 9 <= size[other] + size[i]]
-        pairs.append((np.full(len(near), sets[i]), sets[near]))
+        distance = np.abs(counts[other] - counts[i]).sum(1) / (size[other] + size[i])
+        near = distance * 9 <= 1 + 1e-9
+        yield i, other[near], distance[near]
+
+
+def _closest(party: pa.Table) -> pa.Table:
+    """For each component in a group, its closest candidate pair with another one."""
+    _, component = np.unique(party["component"].to_numpy(), return_inverse=True)
+    least, pairs = np.full(component.max() + 1, np.inf), np.zeros((component.max() + 1, 2), np.int64)
+    for i, near, distance in _candidates(party):
+        order = np.argsort(-distance, kind="stable")
+        near, distance = near[order], distance[order]
+        for own in (component[near], np.full(len(near), component[i])):
+            closer = distance < least[own]  # the closest comes last and stays
+            least[own[closer]] = distance[closer]
+            pairs[own[closer]] = np.column_stack([np.full(closer.sum(), i), near[closer]])
+    a, b = party["b"].to_numpy()[pairs[least < np.inf]].T
+    return pa.table({"a": a, "b": b})
+
+
+def _across(party: pa.Table) -> pa.Table:
+    """All candidate pairs of a group that lie in different components."""
+    sets = party["b"].to_numpy()
+    pairs = [(np.full(len(near), sets[i]), sets[near]) for i, near, _ in _candidates(party)]
     a, b = (np.concatenate(c) for c in zip(*pairs)) if pairs else (sets[:0], sets[:0])
     return pa.table({"a": a, "b": b})
 
 
-def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of sets with 100 times the shared shingles at least 80 times all of them."""
     pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct())
-    wanted = key_filter(pairs.select("a").union(pairs.select("b")), F.col("a"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = key_filter(sets.join(paired, "set_id"), F.coalesce("doc_id", F.lit(0)))
     lists = cut_lineage(_sets(docs, "set_id long, items array<long>", _listed, once=True, kept=wanted).dropDuplicates(["set_id"]))
     first = lists.select(F.col("set_id").alias("a"), F.col("items").alias("a_items"))
     second = lists.select(F.col("set_id").alias("b"), F.col("items").alias("b_items"))
     both = pairs.join(first, "a").join(second, "b")
     shared = F.size(F.array_intersect("a_items", "b_items"))
-    return both.filter(100 * shared >= 80 * (F.size("a_items") + F.size("b_items") - shared)).select("a", "b")
+    return cut_lineage(both.filter(100 * shared >= 80 * (F.size("a_items") + F.size("b_items") - shared)).select("a", "b"))
+
+
+def _split_groups(groups: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups whose members the links leave in more than one component."""
+    named = groups.select("party", "b").distinct().join(components(links).withColumnRenamed("node", "b"), "b", "left")
+    named = cut_lineage(named.withColumn("component", F.coalesce("component", "b")))
+    split = named.groupBy("party").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("party")
+    return named.join(split, "party").join(sets.select(F.col("set_id").alias("b"), "n_shingles", "counts"), "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,21 +216,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     described = cut_lineage(_sets(docs, "doc_id long, set_id long, n_shingles long, counts binary", _described))
     sets = described.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"))
+    sets = cut_lineage(sets)
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // 2 // ROWS_PER_PART)
 
     signed = _sets(docs, "key long, set_id long", _signing, once=True)
     groups = cut_lineage(signed.repartition(parts, "key").mapInArrow(_meeting, "party long, a long, b long"))
 
-    # Most groups are copies of one text: one link of each member to the first set it meets joins them. Only what is still apart is paired.
-    links = cut_lineage(_links(docs, groups.groupBy("b").agg(F.min("a").alias("a"))))
-    joined = components(links)
-    named = groups.select("party", "b").distinct().join(joined.withColumnRenamed("node", "b"), "b", "left")
-    named = cut_lineage(named.withColumn("component", F.coalesce("component", "b")))
-    split = named.groupBy("party").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("party")
-    apart = named.join(split, "party").join(sets.select(F.col("set_id").alias("b"), "n_shingles", "counts"), "b")
-    more = _links(docs, apart.groupBy("party").applyInArrow(_across, "a long, b long"))
-    joined = components(links.union(more))
+    # Most groups are copies of one text: one link of each member to the first set it meets joins them.
+    # Then components look for their closest neighbours, as long as that joins any. Only what is still apart is paired in full.
+    links = _links(docs, sets, groups.groupBy("b").agg(F.min("a").alias("a")))
+    while True:
+        apart = _split_groups(groups, sets, links).groupBy("party")
+        more = _links(docs, sets, apart.applyInArrow(_closest, "a long, b long"))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+    joined = components(links.union(_links(docs, sets, apart.applyInArrow(_across, "a long, b long"))))
 
     classes = sets.select("set_id", "doc_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
