@@ -142,6 +142,24 @@ def top_gainers(trailing: DataFrame, k: int = 3, lags: Sequence[int] = (21, 63))
     return best.select("lag", "ticker", "ratio", round_half_up((F.col("ratio") - 1.0) * 100.0, 1).alias("pct"))
 
 
+def holding_gainers(weights: DataFrame, trailing: DataFrame, names: DataFrame, k: int = 3,
+                    lags: Sequence[int] = (21, 63), funds: Iterable[str] = tuple(HEDGE_SLEEVES)) -> DataFrame:
+    """Per portfolio and horizon, the ``k`` best gainers among its previous holdings and the hedge funds.
+
+    Only ratios above 1 count; ties go to the smaller ticker. ``names`` is (ticker, name);
+    a ticker without one keeps a null name.
+    """
+    versions = versioned(weights)
+    held = versions.filter(F.col("version_no") == 2).select("portfolio_id", "ticker")
+    sleeves = versions.select("portfolio_id", F.explode(F.array(*[F.lit(t) for t in funds])).alias("ticker"))
+    up = trailing.filter(F.col("lag").isin(list(lags)) & (F.col("ratio") > 1)).join(held.union(sleeves).distinct(), "ticker")
+    place = F.row_number().over(Window.partitionBy("portfolio_id", "lag").orderBy(F.col("ratio").desc(), "ticker"))
+    best = up.withColumn("place", place).filter(F.col("place") <= k)
+    return best.join(names.select("ticker", "name"), "ticker", "left").select(
+        "portfolio_id", "lag", "place", "ticker", "name", ((F.col("ratio") - 1.0) * 100.0).alias("pct")
+    )
+
+
 def hedge_blend(current: DataFrame, scale: float = 0.5, sleeves: dict[str, float] | None = None) -> DataFrame:
     """Scale the stock weights and add fixed sleeves; a sleeve replaces a holding of the same ticker."""
     sleeves = HEDGE_SLEEVES if sleeves is None else sleeves
@@ -317,10 +335,9 @@ def _joined_sorted(values: F.Column, sort_key: F.Column | None = None) -> F.Colu
 
 
 def rebalance_report(diff: DataFrame, gainers: DataFrame, names: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per portfolio: as_of, whether to rebalance, sold and bought names, and the top gainers.
+    """One row per portfolio: as_of, whether to rebalance, sold and bought names, and its own top gainers.
 
-    ``diff`` comes from ``portfolio_diff``, ``gainers`` from ``top_gainers``
-    (at most k rows per horizon, so its one-row summary is broadcast), and
+    ``diff`` comes from ``portfolio_diff``, ``gainers`` from ``holding_gainers``, and
     ``names`` is (ticker, name) from the security master.
     """
     label = F.format_string("%s (%s)", F.col("ticker"), F.coalesce(F.col("name"), F.col("ticker")))
@@ -330,12 +347,13 @@ def rebalance_report(diff: DataFrame, gainers: DataFrame, names: DataFrame, curr
         _joined_sorted(F.when(F.col("status") == "sold", label)).alias("sold"),
         _joined_sorted(F.when(F.col("status") == "bought", label)).alias("bought"),
     )
-    text = F.format_string("%s +%.1f%%", F.col("ticker"), F.col("pct"))
-    summary = gainers.agg(
-        _joined_sorted(F.when(F.col("lag") == 21, text), -F.col("ratio")).alias("gainers_21"),
-        _joined_sorted(F.when(F.col("lag") == 63, text), -F.col("ratio")).alias("gainers_63"),
+    text = F.concat(label, F.format_string(" +%.1f%%", F.col("pct")))
+    summary = gainers.groupBy("portfolio_id").agg(
+        _joined_sorted(F.when(F.col("lag") == 21, text), F.col("place")).alias("gainers_21"),
+        _joined_sorted(F.when(F.col("lag") == 63, text), F.col("place")).alias("gainers_63"),
     )
     as_of = current.groupBy("portfolio_id").agg(F.max("as_of").alias("as_of"))
-    return per.join(as_of, "portfolio_id", "left").crossJoin(F.broadcast(summary)).select(
-        "portfolio_id", "as_of", "rebalance", "sold", "bought", "gainers_21", "gainers_63"
+    return per.join(as_of, "portfolio_id", "left").join(summary, "portfolio_id", "left").select(
+        "portfolio_id", "as_of", "rebalance", "sold", "bought",
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("gainers_21", "gainers_63")],
     )

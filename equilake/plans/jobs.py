@@ -91,12 +91,7 @@ def make_clean_run(spark: SparkSession, root: str, out: str | None = None,
     B.coverage_gaps(PL.candle_sessions(payloads), stored, as_of).write.mode("overwrite").parquet(
         f"{out}/reports/coverage_gaps")
 
-    master_path = f"{out}/master"
-    fetched = base.master(spark, root)
-    master = STO.dimension_upsert(spark.read.parquet(master_path), fetched, ["ticker"]) if STO.table_exists(
-        spark, master_path) else fetched
-    master = cut_lineage(master)
-    master.write.mode("overwrite").parquet(master_path)
+    master = STO.upsert_in_place(spark, f"{out}/master", base.master(spark, root), ["ticker"])
 
     chain = AdjustmentChain(spark, root, stored, master)
     Q.duplicate_keys(S.canonical_tickers(chain.enriched, S.ticker_renames(chain.enriched)),

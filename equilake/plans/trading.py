@@ -11,7 +11,7 @@ from equilake.operators import bars as B
 from equilake.operators import portfolio as P
 from equilake.operators import quality as Q
 from equilake.plans import base
-from equilake.plans.feeds import FEED_C_CTE
+from equilake.plans.feeds import FEED_C_CTE, dividend_adjust
 from equilake.plans.history import CLEAN_BARS_CTE, REPAIRED_CTE, _with
 from equilake.plans.strategy import _PANEL, STRATEGY_PANEL_CTE, VOL_CTE, screen
 from equilake.session import run_dir
@@ -61,13 +61,19 @@ def top_gainers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebalance_report(spark: SparkSession, root: str) -> DataFrame:
-    """One row per portfolio: rebalance flag, sold and bought names, and the top gainers."""
+    """One row per portfolio: rebalance flag, sold and bought names, and the gainers among its previous holdings."""
     diff = P.portfolio_diff(_weights(spark, root))
     names = base.master(spark, root).select("ticker", "name")
-    gainers = P.top_gainers(P.trailing_returns(B.repair_bars(base.clean(spark, root))))
+    gainers = P.holding_gainers(_weights(spark, root), trailing_returns(spark, root), names)
     return P.rebalance_report(diff, gainers, names, P.current_weights(_weights(spark, root)))
 
 
+def holding_gainers(spark: SparkSession, root: str) -> DataFrame:
+    """Top gainers of each portfolio's previous holdings and the hedge funds, from fully adjusted prices."""
+    trailing = P.trailing_returns(dividend_adjust(spark, root), price="close_adj")
+    return P.holding_gainers(_weights(spark, root), trailing, base.master(spark, root))
+
+
 def hedge_blend(spark: SparkSession, root: str) -> DataFrame:
     """Current weights blended with the bond and gold sleeves."""
     return P.hedge_blend(P.current_weights(_weights(spark, root)))

@@ -19,10 +19,11 @@ def _dynamic(df: DataFrame):
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` to Parquet under ``path``, replacing only the partitions present in ``df``.
 
-    Rows are first shuffled by the partition columns, so each partition value
-    is written by one task as one file instead of one small file per task.
+    Rows are first shuffled by the partition columns, so a partition value becomes
+    one file instead of one small file per task. Adaptive execution splits a value
+    that is too large for one task.
     """
-    _dynamic(df.repartition(*[F.col(c) for c in partition_cols])).partitionBy(*partition_cols).parquet(path)
+    _dynamic(df.hint("rebalance", *partition_cols)).partitionBy(*partition_cols).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -66,22 +67,18 @@ def incremental_append(history: DataFrame, daily: DataFrame) -> DataFrame:
     return history.unionByName(daily.join(days, "trade_date", "left_anti"))
 
 
-def dimension_upsert(stored: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Stored rows plus fetched rows whose key is not stored yet; stored rows are never refreshed."""
-    return stored.unionByName(fetched.join(stored.select(*key).distinct(), list(key), "left_anti"))
-
-
 def upsert_in_place(spark: SparkSession, path: str, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge ``fetched`` into the dimension table stored at ``path`` (new keys only) and write it back there.
+    """Add the rows of ``fetched`` whose key the dimension table at ``path`` lacks, and return the table.
 
-    The merge is materialised before the overwrite, because the table being
-    replaced is one of its inputs. Returns the stored result.
+    Stored rows are never rewritten, so an interrupted run loses none of them
+    and the next one adds what is still missing.
     """
-    from equilake.session import cut_lineage
-
-    stored = spark.read.schema(fetched.schema).parquet(path)
-    merged = cut_lineage(dimension_upsert(stored, fetched, key))
-    merged.write.mode("overwrite").parquet(path)
+    columns = fetched.columns
+    new = fetched
+    if table_exists(spark, path):
+        stored = spark.read.schema(fetched.schema).parquet(path)
+        new = fetched.join(stored.select(*key).distinct(), list(key), "left_anti").select(columns)
+    new.write.mode("append").parquet(path)
     return spark.read.schema(fetched.schema).parquet(path)
 
 

@@ -2,8 +2,9 @@
 
 A streaming aggregation holds one state row per key (``max_by`` on
 update_time, then received_at, then last price), so a late update with an
-older time never replaces a newer one. Each micro-batch's changed keys are
-upserted into the latest-quote table; replaying a batch writes the same rows.
+older time never replaces a newer one. Each micro-batch writes the whole table
+from this state. A run that was stopped while writing replays its last batch, so
+the table is complete again whatever the stop left of it.
 """
 
 from __future__ import annotations
@@ -12,11 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.numeric import utc_timestamp
-from equilake.session import cut_lineage
-from equilake.sources.stores import table_exists
 from equilake.sources.tables import SCHEMAS
 
-LATEST_COLUMNS = ["ticker", "board", "update_time", "received_at", "last", "bid", "offer", "market_price"]
 LATEST_SCHEMA = (
     "ticker string, board string, update_time timestamp, received_at timestamp, last double, bid double,"
     " offer double, market_price double"
@@ -32,16 +30,6 @@ def latest_per_key(updates: DataFrame) -> DataFrame:
     return best.select("ticker", "board", *[F.col(f"q.{c}").alias(c) for c in payload])
 
 
-def _upsert(batch: DataFrame, table: str) -> None:
-    spark = batch.sparkSession
-    if table_exists(spark, table):
-        stored = spark.read.schema(LATEST_SCHEMA).parquet(table)
-    else:
-        stored = spark.createDataFrame([], LATEST_SCHEMA)
-    merged = latest_per_key(stored.unionByName(batch.select(*LATEST_COLUMNS)))
-    cut_lineage(merged).write.mode("overwrite").parquet(table)
-
-
 def latest_quotes_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Consume landed quote updates once and keep the latest-quote table current; returns the table."""
@@ -51,8 +39,8 @@ def latest_quotes_stream(spark: SparkSession, landing: str, table: str, checkpoi
     updates = reader.parquet(landing).withColumn("update_time", utc_timestamp("update_time"))
     state = latest_per_key(updates)
     query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _batch_id: _upsert(df, table))
+        state.writeStream.outputMode("complete")
+        .foreachBatch(lambda df, _batch_id: df.write.mode("overwrite").parquet(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
