@@ -28,6 +28,7 @@ FULLEST = 2.9  # mean shingles in a segment for the largest sets of a size band
 BUCKETS = 256
 SEEN = 1_000_000
 ROWS_PER_PART = 2_000_000
+PAIRS_PER_SET = 4
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -145,42 +146,41 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     told = np.zeros(len(starts), bool)
     told[once] = sizes[once] > 1
     member = np.repeat(told, sizes)
-    party, first = np.repeat(party, sizes)[member], np.repeat(sets[starts], sizes)[member]
-    yield pa.RecordBatch.from_arrays([pa.array(party), pa.array(first), pa.array(sets[member])], names=["party", "a", "b"])
+    party, size, first = (np.repeat(c, sizes)[member] for c in (party, sizes, sets[starts]))
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (party, size, first, sets[member])], names=["party", "size", "a", "b"])
 
 
-def _candidates(party: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each set of a group, the later ones of other components whose bucket counts don't rule a link out, and their distances."""
-    counts = np.frombuffer(b"".join(party["counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
-    component, size = party["component"].to_numpy(), party["n_shingles"].to_numpy()
-    for i in range(len(size) - 1):
-        other = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-        distance = np.abs(counts[other] - counts[i]).sum(1) / (size[other] + size[i])
-        near = distance * 9 <= 1 + 1e-9
-        yield i, other[near], distance[near]
-
+def _candidates(party: pa.Table, every: bool) -> pa.Table:
+    """Pairs of a group that lie in different components and whose bucket counts don't rule a link out.
 
-def _closest(party: pa.Table) -> pa.Table:
-    """For each component in a group, its closest candidate pair with another one."""
+    A group with more than a few such pairs for each set gives only each component's closest
+    one, and says that it isn't ``whole``; with ``every`` it gives them all.
+    """
+    party = party.sort_by("n_shingles")
+    counts = np.frombuffer(b"".join(party["counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+    size = party["n_shingles"].to_numpy()
     _, component = np.unique(party["component"].to_numpy(), return_inverse=True)
-    least, pairs = np.full(component.max() + 1, np.inf), np.zeros((component.max() + 1, 2), np.int64)
-    for i, near, distance in _candidates(party):
+    ends = np.searchsorted(size, size * 5 // 4, "right")
+    least, closest = np.full(component.max() + 1, np.inf), np.zeros((component.max() + 1, 2), np.int64)
+    pairs, n = [closest[:0]], 0
+    for i, end in enumerate(ends):
+        other = np.flatnonzero(component[i + 1 : end] != component[i]) + i + 1
+        distance = np.abs(counts[other] - counts[i]).sum(1) / (size[other] + size[i])
         order = np.argsort(-distance, kind="stable")
-        near, distance = near[order], distance[order]
-        for own in (component[near], np.full(len(near), component[i])):
+        order = order[distance[order] * 9 <= 1 + 1e-9]
+        near, distance = other[order], distance[order]
+        found = np.column_stack([np.full(len(near), i), near])
+        n += len(near)
+        if every or n <= PAIRS_PER_SET * len(size):
+            pairs.append(found)
+            if every:
+                continue
+        for own in (component[near], component[found[:, 0]]):
             closer = distance < least[own]  # the closest comes last and stays
-            least[own[closer]] = distance[closer]
-            pairs[own[closer]] = np.column_stack([np.full(closer.sum(), i), near[closer]])
-    a, b = party["b"].to_numpy()[pairs[least < np.inf]].T
-    return pa.table({"a": a, "b": b})
-
-
-def _across(party: pa.Table) -> pa.Table:
-    """All candidate pairs of a group that lie in different components."""
-    sets = party["b"].to_numpy()
-    pairs = [(np.full(len(near), sets[i]), sets[near]) for i, near, _ in _candidates(party)]
-    a, b = (np.concatenate(c) for c in zip(*pairs)) if pairs else (sets[:0], sets[:0])
-    return pa.table({"a": a, "b": b})
+            least[own[closer]], closest[own[closer]] = distance[closer], found[closer]
+    whole = every or n <= PAIRS_PER_SET * len(size)
+    a, b = party["b"].to_numpy()[np.concatenate(pairs) if whole else closest[least < np.inf]].T
+    return pa.table({"party": np.full(len(a), party["party"][0].as_py()), "whole": np.full(len(a), whole), "a": a, "b": b})
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -196,9 +196,9 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return cut_lineage(both.filter(100 * shared >= 80 * (F.size("a_items") + F.size("b_items") - shared)).select("a", "b"))
 
 
-def _split_groups(groups: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups whose members the links leave in more than one component."""
-    named = groups.select("party", "b").distinct().join(components(links).withColumnRenamed("node", "b"), "b", "left")
+def _split_groups(groups: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """The groups whose members are still in more than one component."""
+    named = groups.select("party", "b").distinct().join(joined.withColumnRenamed("node", "b"), "b", "left")
     named = cut_lineage(named.withColumn("component", F.coalesce("component", "b")))
     split = named.groupBy("party").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("party")
     return named.join(split, "party").join(sets.select(F.col("set_id").alias("b"), "n_shingles", "counts"), "b")
@@ -221,18 +221,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // 2 // ROWS_PER_PART)
 
     signed = _sets(docs, "key long, set_id long", _signing, once=True)
-    groups = cut_lineage(signed.repartition(parts, "key").mapInArrow(_meeting, "party long, a long, b long"))
-
-    # Most groups are copies of one text: one link of each member to the first set it meets joins them.
-    # Then components look for their closest neighbours, as long as that joins any. Only what is still apart is paired in full.
-    links = _links(docs, sets, groups.groupBy("b").agg(F.min("a").alias("a")))
-    while True:
-        apart = _split_groups(groups, sets, links).groupBy("party")
-        more = _links(docs, sets, apart.applyInArrow(_closest, "a long, b long"))
-        if more.isEmpty():
-            break
-        links = links.union(more)
-    joined = components(links.union(_links(docs, sets, apart.applyInArrow(_across, "a long, b long"))))
+    groups = cut_lineage(signed.repartition(parts, "key").mapInArrow(_meeting, "party long, size long, a long, b long"))
+
+    # Most groups are copies of one text: a link of each set to the first of its smallest group joins them.
+    # Small remainders are then paired in full. In large ones components look for their closest neighbours,
+    # as long as that joins any; only what is still apart then is paired in full too.
+    pair = "party long, whole boolean, a long, b long"
+    links = _links(docs, sets, groups.groupBy("b").agg(F.min(F.struct("size", "a")).alias("first")).select("first.a", "b"))
+    joined, every = components(links), False
+    while not groups.isEmpty():
+        apart = _split_groups(groups, sets, joined).groupBy("party")
+        pairs = cut_lineage(apart.applyInArrow(lambda party: _candidates(party, every), pair))
+        more = _links(docs, sets, pairs)
+        every = more.isEmpty()
+        if not every:
+            joined = components(more.union(joined))
+        groups = groups.join(pairs.filter("not whole").select("party").distinct(), "party")
 
     classes = sets.select("set_id", "doc_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
