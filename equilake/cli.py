@@ -6,7 +6,7 @@ import argparse
 
 from equilake.session import build_session
 
-JOBS = ("make-clean", "low-volatility", "weekly-refresh", "backtest-grid")
+JOBS = ("make-clean", "low-volatility", "weekly-refresh", "trading", "backtest-grid")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.low_volatility_run(spark, args.tables, args.out)
     elif args.job == "weekly-refresh":
         jobs.weekly_refresh(spark, args.tables, args.out)
+    elif args.job == "trading":
+        jobs.trading_run(spark, args.tables, args.out)
     else:
         backtest.run_grid(spark, args.tables, args.out)
 

@@ -18,6 +18,7 @@ from equilake.operators import quality as Q
 from equilake.operators import securities as S
 from equilake.plans import base
 from equilake.plans import strategy
+from equilake.plans import trading
 from equilake.plans.feeds import AdjustmentChain, freshness_check
 from equilake.plans.history import CLEAN_BARS_CTE, _with
 from equilake.session import cut_lineage, run_dir
@@ -161,3 +162,22 @@ def weekly_refresh(spark: SparkSession, root: str, out: str | None = None) -> Da
     if stale.limit(1).count():
         return spark.createDataFrame([], WEIGHTS_SCHEMA)
     return low_volatility_run(spark, root, f"{out}/portfolio")
+
+
+def trading_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the accounts' allocations, the order sheet and all rejected rows; fail on rows that can't be traded.
+
+    ``out`` must not hold an earlier run. It gets ``allocations``, ``unpriced`` (weight sets
+    without a usable price), ``orders`` (CSV) and ``rejected``. Rejected rows of any rule but
+    ``date`` raise ``QualityError`` once everything is written. Returns the allocations.
+    """
+    out = out or run_dir(spark, "trading")
+    trading.rejected_rows(spark, root).write.parquet(f"{out}/rejected")
+    allocations, unpriced = P.account_allocations(
+        read_table(spark, root, "accounts"), read_table(spark, root, "published_weights"),
+        P.quotes_ingest(read_table(spark, root, "quote_updates")))
+    allocations.write.parquet(f"{out}/allocations")
+    unpriced.write.parquet(f"{out}/unpriced")
+    trading.order_sheet(spark, root).write.option("header", True).csv(f"{out}/orders")
+    Q.fail_if_any(spark.read.parquet(f"{out}/rejected"), "rows that can't be traded", allowed_rules=("date",))
+    return spark.read.parquet(f"{out}/allocations")
