@@ -1,10 +1,12 @@
-"""Scores of whole texts by an n-gram model kept as a compact trie.
-
-The trie holds n-grams up to three words that make up a fixed share of all training tokens,
-so its size is bounded whatever the corpus. The children of all contexts of a level form one
-rising sequence, stored in Elias-Fano form; a lookup is a successor search within the
-context's own stretch. Probabilities are quantised to a byte. Words outside the trie are
-scored by joining their exact counts, however rare they are.
+"""Scores of whole texts by an n-gram model with a compact trie at its head.
+
+The model holds every n-gram up to three words that occurs five times or more. Those that
+make up a fixed share of all tokens are in a trie, so what each task loads is bounded whatever
+the corpus. The children of all contexts of a level form one rising sequence, stored in
+Elias-Fano form; a lookup is a successor search within the context's own stretch.
+Probabilities are quantised to a byte. All other words and n-grams lie in tables split by
+key. What one adds to a text's score does not depend on the rest of the text, so a join looks
+them up.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.filters import key_filter
+from equilake.llm.filters import KeyFilter, key_filter
 from equilake.llm.words import WordHasher, mix
 from equilake.session import cut_lineage
 
 END = np.uint64(0xE2D0F7E4C0FFEE11)
 WORD_SHARE, GRAM_SHARE = 1e-6, 1e-5
+MIN_COUNT = 5
 DISCOUNT = 0.75
 BLOCK_TOKENS = 1_000_000
+PART_BYTES = 24_000_000
 
 
 class RisingSequence:
@@ -80,8 +84,12 @@ class Quantised:
 class NgramTrie:
     """Log probabilities of kept n-grams, interpolated with those of shorter ones by absolute discounting."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, grams: list[np.ndarray], totals: list[np.ndarray], n_tokens: int, discount: float) -> None:
-        """``grams`` has the two-word and three-word rows of word hashes, ``totals`` their counts."""
+    def __init__(self, words: np.ndarray, counts: np.ndarray, grams: list[np.ndarray], totals: list[np.ndarray], n_tokens: int, discount: float, lefts: list[np.ndarray] | None = None) -> None:
+        """``grams`` has the two-word and three-word rows of word hashes, ``totals`` their counts.
+
+        ``lefts`` has the weight that words and two-word rows leave to shorter contexts. Without
+        it, only the given n-grams take from that weight.
+        """
         self.words, order = np.unique(words, return_index=True)
         self.counts = counts[order]
         base = (self.counts - discount) / max(n_tokens, 1)
@@ -90,14 +98,17 @@ class NgramTrie:
         ids = [np.searchsorted(self.words, g).astype(np.uint64) for g in grams]
         self.levels, self.scores, self.backoffs = [], [], []
         above, chance = self.counts, base
+        lefts = [lefts[0][order], lefts[1]] if lefts else None
         for n, (gram, total) in enumerate(zip(ids, totals), 2):
             context = gram[:, 0].astype(np.int64)
             for level, i in zip(self.levels, range(1, n - 1)):
                 context = level.find(context.astype(np.uint64) * size + gram[:, i])
             order = np.argsort(context.astype(np.uint64) * size + gram[:, -1])
             context, gram, total = context[order], gram[order], total[order]
+            if lefts and n == 2:
+                lefts[1] = lefts[1][order]
             own = (total - DISCOUNT) / above[context]
-            left = np.maximum(1 - np.bincount(context, own, minlength=len(above)), 1e-6)
+            left = lefts[n - 2] if lefts else np.maximum(1 - np.bincount(context, own, minlength=len(above)), 1e-6)
             if n == 2:
                 shorter = base[gram[:, 1].astype(np.int64)]
             else:
@@ -145,61 +156,120 @@ def _tokens(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[int, np
             start, size, parts, sizes = texts, 0, [], []
 
 
-def _grams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of all runs of ``n`` words within a text."""
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    at = np.flatnonzero(np.arange(len(words)) + n <= ends)
-    keys = np.full(len(at), n, np.uint64)
-    for i in range(n):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + words[at + i])
-    return at, keys
+def _grams(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Length, start, hash, context and shorter n-gram of all runs of two and three words within a text.
+
+    The context lacks the last word, the shorter n-gram the first; both are given by their hashes.
+    """
+    ends, shorter = np.repeat(offsets[1:], np.diff(offsets)), words
+    for n in (2, 3):
+        at = np.flatnonzero(np.arange(len(words)) + n <= ends)
+        keys = mix((shorter[at] * np.uint64(0x9E3779B97F4A7C15) + shorter[at + 1]) ^ np.uint64(n))
+        yield n, at, keys, shorter[at], shorter[at + 1]
+        longer = np.zeros(len(words), np.uint64)
+        longer[at] = keys
+        shorter = longer
 
 
-def _counted(docs: DataFrame, kept=None) -> DataFrame:
-    """Counts of each block: all words and the n-grams frequent in it; or, given a filter, only n-grams it lets through.
+def _repeated(docs: DataFrame) -> KeyFilter:
+    """Filter that lets every n-gram through that occurs ``MIN_COUNT`` times or more.
 
-    An n-gram with a given share of all tokens has at least that share in some block.
+    Hashes are dealt out by their upper half, so only the lower half is sent.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(kept)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, half = WordHasher(), np.uint64(32)
+        for _, words, offsets in (block for batch in batches for block in _tokens(batch, hasher)):
+            keys = np.concatenate([keys for _, _, keys, _, _ in _grams(words, offsets)])
+            keys, counts = np.unique(((keys >> half) % np.uint64(parts) << half) | (keys & np.uint64(0xFFFFFFFF)), return_counts=True)
+            part, low, counts = (keys >> half).astype(np.int32), keys.astype(np.uint32), np.minimum(counts, MIN_COUNT).astype(np.uint8)
+            cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+            spans = list(zip(cuts, cuts[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[cuts[:-1]]), pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                names=["part", "low", "counts"],
+            )
+
+    def summed(table: pa.Table) -> pa.Table:
+        low = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["low"]])
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["counts"]])
+        order = np.argsort(low)
+        low = low[order]
+        first = np.flatnonzero(np.diff(low.astype(np.int64), prepend=-1))
+        often = np.add.reduceat(counts[order], first, dtype=np.int64) >= MIN_COUNT
+        return pa.table({"low": pa.array(low[first[often]].astype(np.int64))})
+
+    blocks = docs.select("doc_id", "text").mapInArrow(sent, "part int, low binary, counts binary")
+    return key_filter(blocks.groupBy("part").applyInArrow(summed, "low long"), F.col("low"))
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """``n, key, context, shorter, count`` of all words and of the n-grams that occur ``MIN_COUNT`` times or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, passes = WordHasher(), shared.value
         for _, words, offsets in (block for batch in batches for block in _tokens(batch, hasher)):
-            for n in (1, 2, 3) if passes is None else (2, 3):
-                at, keys = _grams(words, offsets, n) if n > 1 else (np.arange(len(words)), words)
-                if passes is not None:
-                    at, keys = at[passes(keys)], keys[passes(keys)]
+            for n, _, keys, context, shorter in ((1, None, words, words, words), *_grams(words, offsets)):
+                if n > 1:
+                    hit = passes(keys)
+                    keys, context, shorter = keys[hit], context[hit], shorter[hit]
                 keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                if passes is None and n > 1:
-                    often = counts >= GRAM_SHARE * len(words)
-                    keys, first, counts = keys[often], first[often], counts[often]
-                parts = [words[at[first] + min(i, n - 1)].view(np.int64) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), *map(pa.array, parts), pa.array(counts)], names=["n", "key", "a", "b", "c", "count"])
+                columns = [pa.array(x.view(np.int64)) for x in (keys, context[first], shorter[first], counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), *columns], names=["n", "key", "context", "shorter", "count"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "n int, key long, a long, b long, c long, count long")
+    rows = docs.select("doc_id", "text").mapInArrow(run, "n int, key long, context long, shorter long, count long")
+    whole = rows.groupBy("n", "key").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("count").alias("count"))
+    return cut_lineage(whole.filter((F.col("n") == 1) | (F.col("count") >= MIN_COUNT)))
+
+
+def _chances(grams: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of n-grams from those one word shorter, and the weight that each context leaves (``key, left``).
+
+    ``gain`` is what an n-gram adds to the log probability that its last word has without it.
+    """
+    own = grams.join(below.select(F.col("key").alias("context"), F.col("count").alias("above")), "context").withColumn("own", (F.col("count") - DISCOUNT) / F.col("above"))
+    left = cut_lineage(own.groupBy("context").agg(F.greatest(1 - F.sum("own"), F.lit(1e-6)).alias("left")))
+    known = own.join(left, "context").join(below.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
+    known = known.withColumn("chance", F.col("own") + F.col("left") * F.col("before"))
+    gain = F.log10("chance") - F.log10("left") - F.log10("before")
+    return cut_lineage(known.select("key", "context", "shorter", "count", "chance", gain.alias("gain"))), left.withColumnRenamed("context", "key")
 
 
-def train(docs: DataFrame) -> tuple[DataFrame, NgramTrie, int, int, float]:
-    """Count words and frequent n-grams of all texts.
+def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, NgramTrie, int, int, float]:
+    """Count the words and n-grams of all texts.
 
-    Returns the table of all words with their counts (``word, count``), the trie, the number
-    of tokens, the number of distinct ones, and the discount of single words. The trie holds
-    words of at least one in a million tokens and n-grams of one in a hundred thousand, five at least.
+    Returns the table of all words (``word, count, left``), that of the n-grams outside the trie
+    with what each adds to a score (``key, gain``), the trie, the number of tokens, the number
+    of distinct ones, and the discount of single words. The trie holds words of at least one in
+    a million tokens and n-grams of one in a hundred thousand.
     """
-    first = cut_lineage(_counted(docs).select("n", "key", "count"))
-    words = cut_lineage(first.filter("n = 1").groupBy(F.col("key").alias("word")).agg(F.sum("count").alias("count")))
+    counted = _counted(docs)
+    words = counted.filter("n = 1").select("key", "count")
     n_tokens, distinct, once, twice = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    grams = _counted(docs, key_filter(first.filter("n > 1"), F.col("key"))).groupBy("n", "key").agg(F.first("a").alias("a"), F.first("b").alias("b"), F.first("c").alias("c"), F.sum("count").alias("count"))
-    frequent = words.filter(F.col("count") >= max(WORD_SHARE * n_tokens, 1)).toPandas()
-    kept = grams.filter(F.col("count") >= max(GRAM_SHARE * n_tokens, 5)).toPandas()
-    two, three = kept[kept.n == 2], kept[kept.n == 3]
-    unsigned = lambda frame: np.ascontiguousarray(frame.to_numpy(np.int64)).view(np.uint64)
+    two, word_left = _chances(counted.filter("n = 2"), words.withColumn("chance", (F.col("count") - discount) / max(n_tokens, 1)))
+    three, two_left = _chances(counted.filter("n = 3"), two)
+    with_left = lambda table, left: table.join(left, "key", "left").withColumn("left", F.coalesce("left", F.lit(1.0)))
+    words, two = cut_lineage(with_left(words, word_left)), with_left(two, two_left)
+
+    bar = max(GRAM_SHARE * n_tokens, MIN_COUNT)
+    rare = two.select("key", "count", (F.col("gain") + F.log10("left")).alias("gain")).union(three.select("key", "count", "gain"))
+    rare = cut_lineage(rare.filter(F.col("count") < bar).select("key", "gain"))
+    single = words.filter(F.col("count") >= max(WORD_SHARE * n_tokens, 1)).toPandas()
+    pairs = two.filter(F.col("count") >= bar).select("key", "context", "shorter", "count", "left").toPandas()
+    triples = three.filter(F.col("count") >= bar).select("context", "shorter", "count").toPandas()
+    of = pairs.set_index("key")  # both pairs of a frequent triple are as frequent
+    unsigned = lambda *columns: np.stack([c.to_numpy(np.int64) for c in columns], 1).view(np.uint64)
+    first, last = of.loc[triples["context"]], of.loc[triples["shorter"]]
     trie = NgramTrie(
-        unsigned(frequent["word"]), frequent["count"].to_numpy(np.int64),
-        [unsigned(two[["a", "b"]]), unsigned(three[["a", "b", "c"]])], [two["count"].to_numpy(np.int64), three["count"].to_numpy(np.int64)], n_tokens, discount,
+        unsigned(single["key"])[:, 0], single["count"].to_numpy(np.int64),
+        [unsigned(pairs["context"], pairs["shorter"]), unsigned(first["context"], first["shorter"], last["shorter"])],
+        [pairs["count"].to_numpy(np.int64), triples["count"].to_numpy(np.int64)], n_tokens, discount, [single["left"].to_numpy(float), pairs["left"].to_numpy(float)],
     )
-    return words, trie, n_tokens, distinct, discount
+    return words.withColumnRenamed("key", "word"), rare, trie, n_tokens, distinct, discount
 
 
 def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -213,12 +283,12 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     """
-    counts, trie, n_tokens, distinct, discount = train(training)
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    counts, gains, trie, n_tokens, distinct, discount = train(training)
+    shared = docs.sparkSession.sparkContext.broadcast((trie, key_filter(gains, F.col("key"))))
     whole = n_tokens + 0.1 * (distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, model = WordHasher(), shared.value
+        hasher, (model, passes) = WordHasher(), shared.value
         for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
             starts, sizes = offsets[:-1], np.diff(offsets)
             first = np.zeros(len(words), bool)
@@ -228,13 +298,18 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             base = np.zeros(len(words))
             base[known] = np.log10((model.counts[at[known]] + 0.1) / whole)
             rare = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
+            looked_up = [(at[hit], keys[hit]) for _, at, keys, _, _ in _grams(words, offsets) for hit in [passes(keys)]]
+            at, keys = (np.concatenate(x) for x in zip(*looked_up))
+            order = np.argsort(at, kind="stable")
+            grams = np.searchsorted(at[order], offsets).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(start, len(sizes)), pa.array(sizes), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(base, starts)),
-                 pa.array(np.add.reduceat(scores, starts)), pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_known", "base", "score", "rare"],
+                 pa.array(np.add.reduceat(scores, starts)), pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(grams), pa.array(keys[order].view(np.int64)))],
+                names=["doc_id", "n_tokens", "n_known", "base", "score", "rare", "grams"],
             )
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
+    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, grams array<long>"
     scored = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema))
     count = F.coalesce("count", F.lit(0))
     unseen = np.log10(discount * distinct / n_tokens) if n_tokens else 0.0
@@ -242,11 +317,12 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
         .groupBy("doc_id").agg(
             F.count("count").alias("known"), F.sum(F.log10((count + 0.1) / whole)).alias("more_base"),
-            F.sum(F.when(count > 0, F.log10((count - discount) / max(n_tokens, 1))).otherwise(float(unseen))).alias("more_score"),
+            F.sum(F.when(count > 0, F.log10((count - discount) / max(n_tokens, 1) * F.col("left"))).otherwise(float(unseen))).alias("more_score"),
         )
     )
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    more = scored.select("doc_id", F.explode("grams").alias("key")).join(gains, "key").groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+    plus = lambda a, *more: sum((F.coalesce(b, F.lit(0)) for b in more), F.col(a))
+    return scored.drop("rare", "grams").join(rare, "doc_id", "left").join(more, "doc_id", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        plus("base", "more_base").alias("base_score"), plus("score", "more_score").alias("score"),
+        plus("base", "more_base").alias("base_score"), plus("score", "more_score", "gain").alias("score"),
     )

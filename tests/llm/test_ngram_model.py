@@ -51,6 +51,29 @@ def test_scores_of_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    # Made-up texts: after a million equal words, ten occurrences are a hundred-thousandth of all tokens.
+    rng = random.Random(4)
+    texts = ["so " * 1_000_000, *(" ".join(rng.choices(["new york city", "new york", "old town", "city of", "new", f"w{i % 9}"], k=4)) for i in range(60))]
+    c = Counter(tuple(own[i : i + n]) for t in texts for own in [[*t.split(), END]] for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    total, sizes = sum(v for g, v in c.items() if len(g) == 1), Counter(v for g, v in c.items() if len(g) == 1)
+    discount = min(max(sizes[1] / max(sizes[1] + 2 * sizes[2], 1), 0.1), 0.9)
+    kept = {g: v for g, v in c.items() if len(g) > 1 and v >= 5}
+    assert {len(g) for g, v in kept.items() if v < 10} == {len(g) for g, v in kept.items() if v > 10} == {2, 3}
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (c[gram] - discount) / total
+        taken = sum((v - 0.75) / c[gram[:-1]] for g, v in kept.items() if g[:-1] == gram[:-1]) if len(gram) == 2 or gram[:-1] in kept else 0
+        return (max(kept.get(gram, 0) - 0.75, 0) / c[gram[:-1]]) + (1 - taken) * chance(gram[1:])
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in text_scores(frame.filter("doc_id > 0"), frame).collect()}
+    for i, text in list(enumerate(texts))[1:]:
+        own = [*text.split(), END]
+        assert abs(got[i] - sum(math.log10(chance(tuple(own[max(0, k - 2) : k + 1]))) for k in range(len(own)))) < 0.05 * len(own), text
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert text_scores(frame, frame.limit(0)).first().score == 0
