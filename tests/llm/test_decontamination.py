@@ -1,6 +1,7 @@
 """Benchmark passages planted in made-up documents are found, and nothing else."""
 
 import random
+from itertools import combinations
 
 from equilake.llm.decontamination import contaminated
 
@@ -31,6 +32,16 @@ def test_finds_planted_passages_only(spark):
     assert len(found) == len({(r.doc_id, r.item_id) for r in found})
 
 
+def test_any_twelve_words_of_fifteen_are_enough(spark):
+    # Made-up passages with every choice of three, and some of four, changed words.
+    item = [f"w{i}" for i in range(15)]
+    changes = [*combinations(range(15), 3), *((i, i + 3, i + 6, i + 9) for i in range(1, 5))]
+    docs = [(d, " ".join(["before", *("new" if i in changed else w for i, w in enumerate(item)), "after"])) for d, changed in enumerate(changes)]
+    docs.append((None, " ".join(item)))
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.n_agreeing for r in found} == {d: 12 for d in range(455)} | {None: 15}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g h i j k l m n")], "item_id long, text string")
