@@ -67,14 +67,42 @@ FORMS = [
 ]
 #: Phrases that always count, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Every rule and phrase needs one of these in the text.
-KEYWORDS = r"(?i)licen|creative|cc|gpl|bsd|odbl|odc|eupl|mozilla|apache|rail"
 #: Words that may open a licence's bare name. Names of one short common word only count inside a notice.
 BARE = "cc cc0 creative gnu agpl lgpl gpl apache mozilla eclipse boost artistic unlicense odbl eupl"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LONGEST = 16
 
 
+def spellings(pattern: str) -> set[str]:
+    """All texts that a pattern of plain characters, groups, alternatives, ranges and ``?`` matches."""
+
+    def read(i: int) -> tuple[set[str], int]:
+        done, now = set(), {""}
+        while i < len(pattern) and pattern[i] != ")":
+            if pattern[i] == "|":
+                done, now, i = done | now, {""}, i + 1
+                continue
+            piece = {pattern[i]}
+            if pattern[i] == "(":
+                piece, i = read(i + 1)
+            elif pattern[i] == "[":
+                end = pattern.index("]", i)
+                piece, i = {chr(c) for c in range(ord(pattern[i + 1]), ord(pattern[end - 1]) + 1)}, end
+            i += 1
+            if pattern[i : i + 1] == "?":
+                piece, i = piece | {""}, i + 1
+            now = {a + b for a in now for b in piece}
+        return done | now, i
+
+    return read(0)[0]
+
+
+def keywords() -> str:
+    """Pattern for the longest word of each spelling of a licence's name. Every rule and phrase holds such a name."""
+    words = {max(name.split(), key=len) for names in LICENSES.values() for name in spellings(names)}
+    return f"(?i)(?<![a-z0-9])(?:{'|'.join(sorted(words))})(?![a-z0-9])"
+
+
 def rules() -> list[dict]:
     """All rules in order of priority: surer forms first, then specific licences first."""
     return [
@@ -99,7 +127,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     leads = sorted({word for rule in rules() for word in rule["leads"]} | {p.split()[0] for p in PHRASES})
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.when(text.rlike(KEYWORDS), F.filter(F.split(lower, SEPARATORS), lambda w: w != "")).otherwise(F.array().cast("array<string>"))
+    words = F.when(text.rlike(keywords()), F.filter(F.split(lower, SEPARATORS), lambda w: w != "")).otherwise(F.array().cast("array<string>"))
 
     places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(leads), i)), lambda i: i.isNotNull())
     scenes = F.transform("places", lambda i: F.struct(i.alias("start"), F.get("words", i).alias("lead"), F.concat(F.array_join(F.slice("words", i + 1, LONGEST), " "), F.lit(" ")).alias("said")))

@@ -2,7 +2,7 @@
 
 import re
 
-from equilake.llm.licenses import PHRASES, license_notices, rules
+from equilake.llm.licenses import LICENSES, PHRASES, license_notices, rules, spellings
 
 TEXTS = [
     "Licensed under CC BY-NC 4.0. Then words.",
@@ -24,3 +24,12 @@ def test_labels_and_places(spark):
         assert got[i].n_words == len(words)
         assert sorted(map(tuple, got[i].phrases)) == places
         assert {n.label for n in got[i].notices} == WANTED[i], (text, got[i].notices)
+
+
+def test_every_rule_works_by_itself(spark):
+    # Made-up notices that hold nothing but one rule's words.
+    forms = ["Released under {}", "under the {} license", "SPDX-License-Identifier: {}", "this {} license"]
+    names = [pick(spellings(names), key=lambda name: (len(name), name)) for names in LICENSES.values() for pick in (min, max)]
+    texts = [form.format(name) for form in forms for name in names]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("size(notices) = 0").collect()
+    assert [texts[r.doc_id] for r in found] == []
