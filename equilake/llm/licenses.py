@@ -2,7 +2,7 @@
 
 Each licence is known by a pattern of its names; notice forms turn these into a few hundred
 rules. A text is only scanned if a keyword occurs in it, and a rule is only tried where one
-of its leading words stands. Where detections overlap, the one that contains the others is
+of its leading words stands; for a bare name these are all words that may open it. Where detections overlap, the one that contains the others is
 kept, and of two over the same words the one whose rule comes first.
 """
 
@@ -57,18 +57,18 @@ LICENSES = {
     "llama-2": "llama 2 community",
     "openrail": "(big ?science |creativeml )?open ?rail( m)?",
 }
+#: Names that often mean something else. By themselves they only count with "license" after them.
+COMMON = "mit|mit 0|expat|bsd|(?:new|original|modified|revised) bsd|freebsd|isc|zlib|postgresql|epl v?[12](?: 0)?|python software foundation(?: 2)?|llama 2 community|open ?rail"
 #: Notice forms: leading words, pattern around a licence's names, and how sure a detection is.
 FORMS = [
     ("licensed license released distributed available published provided redistributed use", r"[a-z]+ under (an? |the )?(terms of )?(the )?(conditions of )?(the )?(%s)( (public )?license)?", 1.0),
     ("under", r"under (an? |the )?(terms of )?(the )?(%s) (public )?license", 0.9),
     ("spdx license", r"(spdx )?license (identifier )?(%s)( license)?", 0.9),
     ("the this", r"th(e|is) (%s) license", 0.7),
-    ("", r"(%s)( license)?", 0.5),
+    ("", rf"(%s)( license)?(?<!^(?:{COMMON}))", 0.5),
 ]
 #: Phrases that always count, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Words that may open a licence's bare name. Names of one short common word only count inside a notice.
-BARE = "cc cc0 creative gnu agpl lgpl gpl apache mozilla eclipse boost artistic unlicense odbl eupl"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LONGEST = 16
 
@@ -106,7 +106,7 @@ def keywords() -> str:
 def rules() -> list[dict]:
     """All rules in order of priority: surer forms first, then specific licences first."""
     return [
-        {"leads": (leads or BARE).split(), "pattern": f"^(?:{form % names})(?= )", "label": label, "sure": sure}
+        {"leads": leads.split() or sorted({name.split()[0] for name in spellings(names)}), "pattern": f"^(?:{form % names})(?= )", "label": label, "sure": sure}
         for leads, form, sure in FORMS
         for label, names in LICENSES.items()
     ]

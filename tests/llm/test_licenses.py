@@ -33,3 +33,13 @@ def test_every_rule_works_by_itself(spark):
     texts = [form.format(name) for form in forms for name in names]
     found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("size(notices) = 0").collect()
     assert [texts[r.doc_id] for r in found] == []
+
+
+def test_headings_name_their_licence(spark):
+    wanted = {
+        "MIT License": {"mit"}, "BSD 3-Clause License": {"bsd-3"}, "SIL Open Font License": {"ofl-1.1"}, "ISC License (ISC)": {"isc"}, "MPL 2.0": {"mpl-2"},
+        "3-Clause BSD": {"bsd-3"}, "European Union Public License v1.2": {"eupl-1.2"}, "GPLv3": {"gpl-3"}, "Microsoft Public License": {"ms-pl"},
+        "Python Software Foundation License": {"psf-2"}, "FreeBSD and PostgreSQL, mit Python": set(), "a new BSD": set(),
+    }
+    found = license_notices(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect()
+    assert {list(wanted)[r.doc_id]: {n.label for n in r.notices} for r in found} == wanted
