@@ -2,7 +2,8 @@
 
 Each stage takes all documents that the one before it kept. ``run`` writes every stage's
 result as Parquet in the shared folder and reads it back, so a lost executor costs no more
-than the stage at hand.
+than the stage at hand. Stages take documents read from Parquet and tell them apart by where
+they are stored, so null and repeated ids do no harm.
 """
 
 from __future__ import annotations
@@ -18,10 +19,22 @@ from equilake.llm.sharding import balanced_shards
 from equilake.session import cut_lineage
 
 N_SHARDS = 8
+#: More rows than a file holds.
+FILE_ROWS = 1 << 40
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _rows(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every stored document with a number of its own, whatever its id. Numbers rise in stored order."""
+    path = F.col("_metadata.file_path")
+    files = sorted((r[0] for r in docs.select(path).distinct().collect()), key=lambda name: (len(name), name))
+    first = docs.sparkSession.createDataFrame([(name, n * FILE_ROWS) for n, name in enumerate(files)], "file string, first long")
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), path.alias("file"), F.col("_metadata.row_index").alias("at"))
+    return found.join(F.broadcast(first), "file").select((F.col("first") + F.col("at")).alias("row"), "doc")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The documents as the operators take them, with the row number for an id."""
+    return rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,26 +46,33 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("doc_id != component_id"))
+    rows = _rows(docs)
+    groups = near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    named = groups.join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+    kept = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("least")).select("least.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _rows(docs)
+    found = contaminated(_by_row(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that keeps the sources' weights throughout; all stay."""
-    order = mixed_order(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("turn"))
-    placed = docs.alias("docs").join(order.alias("mix"), "doc_id")
-    return placed.repartitionByRange(F.col("mix.turn")).sortWithinPartitions("mix.turn").select(*(F.col(f"docs.`{c}`") for c in docs.columns))
+    rows = _rows(docs)
+    order = mixed_order(_by_row(rows)).select(F.col("doc_id").alias("row"), F.struct("slot", "place").alias("turn"))
+    return rows.join(order, "row").repartitionByRange("turn").sortWithinPartitions("turn").select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's shard, and its slot within the shard."""
-    places = balanced_shards(docs, N_SHARDS).groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("place"))
-    placed = docs.alias("docs").join(places.alias("at"), "doc_id")
-    return placed.select(*(F.col(f"docs.`{c}`") for c in docs.columns if c not in ("shard", "slot")), "at.place.shard", "at.place.slot")
+    rows = _rows(docs)
+    places = balanced_shards(_by_row(rows), N_SHARDS).select(F.col("doc_id").alias("row"), "shard", "slot")
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(places, "row").select(*kept, "shard", "slot")
 
 
 STAGES = [
