@@ -8,7 +8,7 @@ they are stored, so null and repeated ids do no harm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.llm.decontamination import contaminated
@@ -68,9 +68,14 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard, and its slot within the shard."""
+    """Add each document's shard, and its slot within the shard. Slots follow the stored order, so every shard is mixed."""
     rows = _rows(docs)
-    places = balanced_shards(_by_row(rows), N_SHARDS).select(F.col("doc_id").alias("row"), "shard", "slot")
+    file = F.floor(F.col("row") / FILE_ROWS)
+    shards = cut_lineage(balanced_shards(_by_row(rows), N_SHARDS).select(F.col("doc_id").alias("row"), "shard")).withColumn("file", file)
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("file")) - F.col("count")
+    starts = shards.groupBy("shard", "file").count().select("shard", "file", earlier.alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "file").orderBy("row")) - 1
+    places = shards.withColumn("within", within).join(F.broadcast(starts), ["shard", "file"]).select("row", "shard", (F.col("start") + F.col("within")).alias("slot"))
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
     return rows.join(places, "row").select(*kept, "shard", "slot")
 

@@ -35,3 +35,14 @@ def test_null_and_repeated_ids_lose_nothing(spark, odd):
         docs = corpus_pipeline.cut_lineage(stage(spark, docs, odd))
         assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(left)
     assert docs.select("shard", "slot").distinct().count() == len(left)
+
+
+def test_shards_follow_the_mix(spark, odd):
+    rows = [(i, f"text {i} " * 2000, "en", "ab"[i % 4 == 0]) for i in range(1000)]
+    mix = corpus_pipeline.cut_lineage(corpus_pipeline.mixed(spark, _stored(spark, rows), odd))
+    turn = {r.id: r.row for r in corpus_pipeline._rows(mix).select("row", "doc.doc_id").toDF("row", "id").collect()}
+    shards = {}
+    for r in corpus_pipeline.sharded(spark, mix, odd).orderBy("shard", "slot").collect():
+        assert r.slot == len(shards.setdefault(r.shard, []))
+        shards[r.shard].append(turn[r.doc_id])
+    assert len(shards) == 8 and all(own == sorted(own) for own in shards.values())
