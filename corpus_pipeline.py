@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from equilake.llm.decontamination import contaminated
 from equilake.llm.jaccard_join import near_duplicates
-from equilake.llm.languages import UNDETERMINED, language, train
+from equilake.llm.languages import UNDETERMINED, has_letter, language, train
 from equilake.llm.mixing import mixed_order
 from equilake.llm.sharding import balanced_shards
 from equilake.session import cut_lineage
@@ -41,7 +41,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents whose language can't be told: null texts and texts without a letter."""
     model = train(docs)
     found = docs.withColumn("found", language(F.col("text"), model))
-    return found.filter(F.col("found.lang_pred") != UNDETERMINED).select(docs.columns)
+    # Without labels to learn from, the model can't name any language; that says nothing against a text.
+    return found.filter((F.col("found.lang_pred") != UNDETERMINED) | has_letter(F.col("text"))).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,3 +46,8 @@ def test_shards_follow_the_mix(spark, odd):
         assert r.slot == len(shards.setdefault(r.shard, []))
         shards[r.shard].append(turn[r.doc_id])
     assert len(shards) == 8 and all(own == sorted(own) for own in shards.values())
+
+
+def test_unlabelled_documents_stay(spark, odd):
+    docs = _stored(spark, [(1, "some words", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s")])
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, odd).collect()] == [1]
