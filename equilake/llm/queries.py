@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.decontamination import contaminated
+from equilake.llm.importance import resampled
 from equilake.llm.jaccard_join import near_duplicates
 from equilake.llm.languages import language, train
 from equilake.llm.licenses import license_notices
@@ -86,3 +87,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scores = text_scores(docs, docs.filter(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts word by word."""
+    return resampled(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), percent=10, seed=2024, longest=1)
