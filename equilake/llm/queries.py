@@ -13,6 +13,7 @@ from equilake.llm.licenses import license_notices
 from equilake.llm.mixing import mixed_order
 from equilake.llm.ngram_model import text_scores
 from equilake.llm.pivot_search import nearest
+from equilake.llm.repeats import without_repeats
 from equilake.llm.sharding import balanced_shards
 from equilake.llm.token_counts import token_counts as _token_counts
 
@@ -92,3 +93,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark texts word by word."""
     return resampled(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), percent=10, seed=2024, longest=1)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
+    left = without_repeats(_documents(spark, root), length=100)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
