@@ -55,7 +55,7 @@ def _iso_date(text: F.Column) -> F.Column:
 def _has_nested_records(body: F.Column) -> F.Column:
     """Whether an object inside the body's blocks opens another object or list, whatever its texts say."""
     structure = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
-    return F.regexp_like(structure, F.lit(r"^\s*\{.*\{[^{}\[\]]*[\[{]"))
+    return F.regexp_like(structure, F.lit(r"(?s)^\s*\{.*\{[^{}\[\]]*[\[{]"))
 
 
 def payload_rows(payloads: DataFrame, kind: str, block: str | None = None) -> DataFrame:

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("instrument_id", _S), ("isin", _S), ("ticker", _S), ("board", _S), ("lot", _I), ("pos", _I),
     ),
     "payloads": _struct(("kind", _S), ("request_key", _S), ("page", _I), ("body", _S), ("fetched_at", _TS)),
+    "reference_payloads": _struct(("kind", _S), ("request_key", _S), ("page", _I), ("body", _S), ("fetched_at", _TS)),
     "feed_c_pages": _struct(("ticker", _S), ("fetched_at", _TS), ("html", _S)),
     "fx_rates": _struct(("currency", _S), ("rate_date", _DATE), ("rate", _D)),
     "closure_days": _struct(("trade_date", _DATE), ("reason", _S)),
