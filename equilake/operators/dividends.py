@@ -193,28 +193,28 @@ def dividend_consensus(aligned: DataFrame, tol: float = 0.1) -> DataFrame:
 LAG_PRIORITY = ("AB", "AC", "BA", "BC", "CA", "CB")
 
 
-def open_amounts(consensus: DataFrame) -> DataFrame:
-    """Unresolved rows unpivoted to one (ticker, last_buy_date, feed, amount) per non-zero amount."""
+def open_amounts(consensus: DataFrame, by: str = "last_buy_date") -> DataFrame:
+    """Unresolved rows unpivoted to one (ticker, last_buy_date, day, feed, amount) per non-zero amount, ``day`` being column ``by``."""
     rows = consensus.filter(F.col("dividend").isNull())
     stacked = F.explode(F.array(*[F.struct(F.lit(f.upper()).alias("feed"), F.col(f).alias("amount"))
                                   for f in ("a", "b", "c")]))
-    return rows.select("ticker", "last_buy_date", stacked.alias("s")).select(
-        "ticker", "last_buy_date", "s.feed", "s.amount"
+    return rows.select("ticker", "last_buy_date", F.col(by).alias("day"), stacked.alias("s")).select(
+        "ticker", "last_buy_date", "day", "s.feed", "s.amount"
     ).filter(F.col("amount") != 0)
 
 
-def lagged_matches(consensus: DataFrame, max_days: int = 30) -> DataFrame:
-    """Every pair of open amounts equal to 8 places, in different feeds, 1 to ``max_days - 1`` days apart.
+def lagged_matches(consensus: DataFrame, max_days: int = 30, by: str = "last_buy_date") -> DataFrame:
+    """Every pair of open amounts equal to 8 places, in different feeds, 1 to ``max_days - 1`` days apart in column ``by``.
 
     An equi-join on (ticker, rounded amount) with a date band, so each ticker
     only meets its own few open dividends.
     """
-    o = open_amounts(consensus).withColumn("amt8", round_half_up(F.col("amount"), 8))
-    later = o.select("ticker", "amt8", F.col("last_buy_date").alias("date"), F.col("feed").alias("later_feed"),
-                     F.col("amount"))
-    earlier = o.select("ticker", "amt8", F.col("last_buy_date").alias("earlier_date"),
+    o = open_amounts(consensus, by).withColumn("amt8", round_half_up(F.col("amount"), 8))
+    later = o.select("ticker", "amt8", F.col("last_buy_date").alias("date"), F.col("day").alias("later_day"),
+                     F.col("feed").alias("later_feed"), F.col("amount"))
+    earlier = o.select("ticker", "amt8", F.col("last_buy_date").alias("earlier_date"), F.col("day").alias("earlier_day"),
                        F.col("feed").alias("earlier_feed"))
-    gap = F.datediff(F.col("date"), F.col("earlier_date"))
+    gap = F.datediff(F.col("later_day"), F.col("earlier_day"))
     j = later.join(earlier, ["ticker", "amt8"]).filter(
         (F.col("later_feed") != F.col("earlier_feed")) & (gap >= 1) & (gap <= max_days - 1)
     )
@@ -222,14 +222,14 @@ def lagged_matches(consensus: DataFrame, max_days: int = 30) -> DataFrame:
     return j.withColumn("pair", F.concat("later_feed", "earlier_feed")).withColumn("priority", prio)
 
 
-def lagged_dividend_match(consensus: DataFrame, max_days: int = 30) -> DataFrame:
+def lagged_dividend_match(consensus: DataFrame, max_days: int = 30, by: str = "last_buy_date") -> DataFrame:
     """Open dividends accepted because another feed reported the same amount 1 to 29 days earlier.
 
     The later row gets the amount; among several matches the pair priority
     AB, AC, BA, BC, CA, CB decides. ``n_matches`` counts the matches so that
     a row matched in more than one way can be reported.
     """
-    m = lagged_matches(consensus, max_days)
+    m = lagged_matches(consensus, max_days, by)
     best = m.groupBy("ticker", "date").agg(
         F.min_by(F.struct("amount", "pair", "earlier_date"), F.struct("priority", "earlier_date")).alias("m"),
         F.count(F.lit(1)).alias("n_matches"),
@@ -240,7 +240,7 @@ def lagged_dividend_match(consensus: DataFrame, max_days: int = 30) -> DataFrame
     )
 
 
-def reconcile_dividends(consensus: DataFrame, max_days: int = 30) -> DataFrame:
+def reconcile_dividends(consensus: DataFrame, max_days: int = 30, by: str = "last_buy_date") -> DataFrame:
     """One accepted dividend per (ticker, last day to buy): pair consensus first, then lagged matches.
 
     A dividend that only one feed reports, with no match, is dropped.
@@ -248,7 +248,7 @@ def reconcile_dividends(consensus: DataFrame, max_days: int = 30) -> DataFrame:
     agreed = consensus.filter(F.col("dividend").isNotNull()).select(
         "ticker", "last_buy_date", "dividend", F.col("pair").alias("source")
     )
-    lagged = lagged_dividend_match(consensus, max_days).select(
+    lagged = lagged_dividend_match(consensus, max_days, by).select(
         "ticker", "last_buy_date", "dividend", F.concat(F.lit("lag_"), F.col("pair")).alias("source")
     )
     return agreed.unionByName(lagged)

@@ -151,10 +151,10 @@ def pending_keys(bars: DataFrame, attribute_rows: DataFrame, universe: DataFrame
     return tickers.unionByName(isins)
 
 
-def members_as_of(membership: DataFrame, dates: DataFrame, keys: tuple[str, ...] = ("index_id",)) -> DataFrame:
+def members_as_of(membership: DataFrame, dates: DataFrame) -> DataFrame:
     """Members valid on each date: ``valid_from <= date <= valid_to``, a null end being open.
 
-    ``membership`` holds ``keys``, a member column set and (valid_from, valid_to);
+    ``membership`` holds its own columns and (valid_from, valid_to);
     ``dates`` holds ``trade_date``. The interval condition is checked after an
     equi-join on calendar year (each membership interval is exploded into the
     years it spans), so no side has to be broadcast and no date meets

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.functions.dates import parse_local_dates as parse_dates
@@ -20,6 +20,7 @@ from equilake.plans.history import CANONICAL_CTE, CLEAN_BARS_CTE, ENRICHED_CTE,
 from equilake.session import cut_lineage
 from equilake.sources import payloads as PL
 from equilake.sources.html import html_dividends as extract_html
+from equilake.sources.reference import KINDS, typed_reference
 from equilake.sources.tables import read_table
 
 
@@ -147,8 +148,9 @@ def index_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reference_table(spark: SparkSession, root: str) -> DataFrame:
-    """Pass-through exchange reference tables as field maps."""
-    return PL.reference_table(_payloads(spark, root))
+    """All landed reference responses as field maps: code lists, listings, ticker changes, splits, index weights."""
+    landed = _payloads(spark, root).unionByName(read_table(spark, root, "reference_payloads"))
+    return PL.reference_table(landed, (*PL.REFERENCE_KINDS, *KINDS))
 
 
 def quotes_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -438,12 +440,14 @@ class AdjustmentChain:
     consensus table (pair agreement and the lagged match), so these four are
     materialised in the shared checkpoint folder. Everything else stays one
     lazy plan. ``bars`` and ``master`` replace the landed bars and securities,
-    for a history that is kept in a store.
+    for a history that is kept in a store. Late reports of a dividend are
+    matched by the days between two dates in column ``matched_by``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bars: DataFrame | None = None, master: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, bars: DataFrame | None = None, master: DataFrame | None = None,
+                 matched_by: str = "last_buy_date"):
         self.spark, self.root = spark, root
-        self._bars, self._master = bars, master
+        self._bars, self._master, self._matched_by = bars, master, matched_by
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build):
@@ -503,11 +507,16 @@ class AdjustmentChain:
 
     @property
     def dividends(self) -> DataFrame:
-        return self._get("dividends", lambda: D.reconcile_dividends(self.consensus))
+        return self._get("dividends", lambda: D.reconcile_dividends(self.consensus, by=self._matched_by))
+
+    @property
+    def described_history(self) -> DataFrame:
+        """The adjusted history with the class and category of each bar's original ticker."""
+        return D.dividend_adjust(self.adjusted, self.dividends).select(*HISTORY_COLUMNS, "asset_class", "category")
 
     @property
     def history(self) -> DataFrame:
-        return D.dividend_adjust(self.adjusted, self.dividends).select(*HISTORY_COLUMNS)
+        return self.described_history.select(*HISTORY_COLUMNS)
 
 
 def split_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -783,8 +792,14 @@ def freshness_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def members_as_of(spark: SparkSession, root: str, index_id: str = "ZXMAIN") -> DataFrame:
-    """Indices of the catalogue that were live on each trading date of the benchmark history."""
-    pay = _payloads(spark, root)
-    catalog = PL.index_catalog(pay)
-    dates = PL.index_history(pay, index_id).select("trade_date")
-    return S.members_as_of(catalog, dates).select("trade_date", "index_id", "short_name", "valid_from", "valid_to")
+    """Constituents and weights (percent) of one index on each of its trading dates.
+
+    A composition holds until the day before the next one.
+    """
+    records = typed_reference(read_table(spark, root, "reference_payloads"), "index_weights").filter(F.col("indexid") == index_id)
+    members = records.filter(F.col("tradedate").isNotNull()).select("tradedate", F.col("secids").alias("ticker"), "weight").distinct()
+    reviews = members.select("tradedate").distinct()
+    reviews = reviews.withColumn("valid_to", F.date_sub(F.lead("tradedate").over(Window.orderBy("tradedate")), 1))
+    spans = members.join(reviews, "tradedate").withColumnRenamed("tradedate", "valid_from")
+    dates = PL.index_history(_payloads(spark, root), index_id).select("trade_date")
+    return S.members_as_of(spans, dates).select("trade_date", "ticker", "weight", "valid_from", "valid_to")

@@ -19,30 +19,51 @@ from equilake.operators import securities as S
 from equilake.plans import base
 from equilake.plans import strategy
 from equilake.plans import trading
-from equilake.plans.feeds import AdjustmentChain, freshness_check
+from equilake.plans.feeds import _RECONCILE_BASE, DIVIDEND_ADJUSTED_CTE, AdjustmentChain, freshness_check
 from equilake.plans.history import CLEAN_BARS_CTE, _with
 from equilake.session import cut_lineage, run_dir
 from equilake.sources import payloads as PL
 from equilake.sources import stores as STO
 from equilake.sources.tables import read_table
-from equilake.streaming.bars import HISTORY_SCHEMA
+from equilake.sources.versions import read_latest, write_version
+from equilake.streaming.bars import append_days, read_history
 
 PORTFOLIO_ID = "lowvol-15"
-WEIGHTS_SCHEMA = "as_of date, ticker string, rank int, vol double, weight double"
 
 
-# Reference SQL (DuckDB dialect): bars cleaned separately from the loads before
-# and after the cutoff; the later ones are kept only for days the earlier lack.
-INCREMENTAL_APPEND_SQL = _with(
-    "raw_stored AS (SELECT * FROM raw_bars WHERE loaded_at < TIMESTAMPTZ '2022-01-01 00:00:00+00')",
-    "raw_daily AS (SELECT * FROM raw_bars WHERE loaded_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00')",
-    CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM raw_stored").replace("clean_bars AS (", "stored_bars AS (", 1),
-    CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM raw_daily").replace("clean_bars AS (", "daily_bars AS (", 1),
-) + """
-SELECT ticker, trade_date, close, volume, shares, loaded_at FROM stored_bars
-UNION ALL
-SELECT ticker, trade_date, close, volume, shares, loaded_at FROM daily_bars
-WHERE trade_date NOT IN (SELECT trade_date FROM stored_bars)"""
+def _store_ctes(cutoff: str) -> tuple[str, ...]:
+    """Reference SQL (DuckDB dialect) of a store whose bars were loaded before ``cutoff``, and to which later loads added absent days."""
+    return (
+        f"raw_stored AS (SELECT * FROM raw_bars WHERE loaded_at < TIMESTAMPTZ '{cutoff}')",
+        f"raw_daily AS (SELECT * FROM raw_bars WHERE loaded_at >= TIMESTAMPTZ '{cutoff}')",
+        CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM raw_stored").replace("clean_bars AS (", "stored_bars AS (", 1),
+        CLEAN_BARS_CTE.replace("FROM raw_bars", "FROM raw_daily").replace("clean_bars AS (", "daily_bars AS (", 1),
+        """clean_bars AS (
+  SELECT * FROM stored_bars UNION ALL
+  SELECT * FROM daily_bars WHERE trade_date NOT IN (SELECT trade_date FROM stored_bars)
+)""",
+    )
+
+
+INCREMENTAL_APPEND_SQL = _with(*_store_ctes("2022-01-01 00:00:00+00")) + "SELECT ticker, trade_date, close, volume, shares, loaded_at FROM clean_bars"
+
+# Dividends that two feeds agree on, then open ones that another feed reported 1 to 29 days earlier.
+GROWN_HISTORY_SQL = _with(*_store_ctes("2024-07-01 00:00:00+00"), *_RECONCILE_BASE[1:], """
+open_rows AS (
+  SELECT ticker, last_buy_date, ex_date, feed, amount FROM (
+    SELECT ticker, last_buy_date, ex_date, a AS "A", b AS "B", c AS "C" FROM agreement WHERE NOT (ag_ab OR ag_ac OR ag_bc)) o
+  UNPIVOT (amount FOR feed IN ("A", "B", "C")) WHERE amount <> 0
+),
+paid AS (
+  SELECT ticker, last_buy_date, dividend AS amount FROM consensus WHERE dividend IS NOT NULL
+  UNION ALL
+  SELECT l.ticker, l.last_buy_date, arg_min(l.amount, strpos('AB AC BA BC CA CB', l.feed || e.feed))
+  FROM open_rows l JOIN open_rows e ON l.ticker = e.ticker AND l.feed <> e.feed AND round(l.amount, 8) = round(e.amount, 8)
+    AND date_diff('day', e.ex_date, l.ex_date) BETWEEN 1 AND 29
+  GROUP BY l.ticker, l.last_buy_date
+)""", DIVIDEND_ADJUSTED_CTE.replace("FROM deduped", "FROM paid")) + """
+SELECT ticker, trade_date, s.close, s.split, d.dividend, open_adj, high_adj, low_adj, close_adj
+FROM div_adjusted d JOIN split_adjusted s USING (ticker, trade_date)"""
 
 
 def incremental_append(spark: SparkSession, root: str,
@@ -50,56 +71,79 @@ def incremental_append(spark: SparkSession, root: str,
                        out: str | None = None) -> DataFrame:
     """Bars loaded before ``cutoff`` form the stored history; later loads add only days it lacks.
 
-    The history is a Parquet table partitioned by trade_date; the append
-    writes with dynamic partition overwrite, so only the new days' partitions
-    are created and stored days are never touched.
+    Each load is a new version of the store that holds its own days, so stored days are never touched.
+    """
+    history = store_bars(spark, root, out or run_dir(spark, "bar-history"), cutoff)
+    return history.select("ticker", "trade_date", "close", "volume", "shares", "loaded_at")
+
+
+def store_bars(spark: SparkSession, root: str, store: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Add the landed bars of days that the store lacks, and return all it holds.
+
+    With a ``cutoff``, bars loaded before it are stored first and later ones add only days still absent.
     """
-    out = out or run_dir(spark, "bar-history")
     raw = read_table(spark, root, "raw_bars")
-    cut = F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
-    stored = B.clean_bars(raw.filter(F.col("loaded_at") < cut))
-    daily = B.clean_bars(raw.filter(F.col("loaded_at") >= cut))
-    STO.bar_store(stored, out)
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(out) if STO.table_exists(spark, out) else stored.limit(0)
-    new_days = daily.join(history.select("trade_date").distinct(), "trade_date", "left_anti")
-    STO.bar_store(cut_lineage(new_days), out)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(out).select(
-        "ticker", "trade_date", "close", "volume", "shares", "loaded_at"
-    )
+    loads = [raw]
+    if cutoff:
+        is_early = F.col("loaded_at") < F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
+        loads = [raw.filter(is_early), raw.filter(~is_early)]
+    for load in loads:
+        append_days(B.clean_bars(load), store)
+    return read_history(spark, store)
+
+
+def grow_history(spark: SparkSession, root: str, out: str, cutoff: dt.datetime | None = None) -> tuple[DataFrame, AdjustmentChain]:
+    """Add what has landed to the stores under ``out`` and rebuild the adjusted history from all they hold.
+
+    Bars are kept in ``bars`` and security descriptions in ``master``, where only absent days and tickers
+    are added. The history is written as a new version of ``adjusted``, which also has each bar's asset
+    class and category; a repeated (ticker, trade_date) fails the run before that. Returns the history
+    read back, and the chain of its intermediate tables.
+    """
+    bars = store_bars(spark, root, f"{out}/bars", cutoff)
+    master = STO.upsert_in_place(spark, f"{out}/master", base.master(spark, root), ["ticker"])
+    chain = AdjustmentChain(spark, root, bars, master, matched_by="ex_date")
+    Q.fail_if_any(Q.duplicate_keys(chain.adjusted, ["ticker", "trade_date"]), "repeated bars in the adjusted history")
+    history = chain.described_history
+    write_version(history, f"{out}/adjusted")
+    return read_latest(spark, f"{out}/adjusted", history.schema), chain
+
+
+def grown_history(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), out: str | None = None) -> DataFrame:
+    """The adjusted history of a bar store to which the days landed since ``cutoff`` were added."""
+    history, _ = grow_history(spark, root, out or run_dir(spark, "grown"), cutoff)
+    return history.select("ticker", "trade_date", "close", "split", "dividend", "open_adj", "high_adj", "low_adj", "close_adj")
+
+
+def restated_history(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), out: str | None = None) -> DataFrame:
+    """Tickers whose published adjusted prices change through the days landed since ``cutoff``."""
+    out = out or run_dir(spark, "restated")
+    is_early = F.col("loaded_at") < F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
+    earlier = B.clean_bars(read_table(spark, root, "raw_bars").filter(is_early))
+    before = AdjustmentChain(spark, root, earlier, base.master(spark, root), matched_by="ex_date").history
+    after, chain = grow_history(spark, root, out, cutoff)
+    return Q.restatements(before, after, S.canonical_map(S.ticker_renames(chain.enriched)))
 
 
 def make_clean_run(spark: SparkSession, root: str, out: str | None = None,
                    as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """The weekly history build; returns the adjusted history read back from ``<out>/adjusted``.
+    """The weekly history build; returns the adjusted history with asset classes and categories.
 
-    The history is built from the whole bar store, so a run that only lands new
-    days keeps all earlier ones. Writes: ``missing_sessions`` and ``coverage_gaps`` reports, the bar store
-    (appending only absent days), the security master (adding only new
-    tickers), the duplicate-key report, and the adjusted history partitioned
-    by year.
+    Besides the stores of ``grow_history``, it writes reports: weekdays without stored bars, sessions
+    that a probe ticker traded on but the store lacks, and keys that repeat after renames. All look at
+    the whole store, so a run that only lands new days keeps all earlier ones.
     """
     out = out or run_dir(spark, "make-clean")
-    bars = base.clean(spark, root)
-    payloads = read_table(spark, root, "payloads")
-    store = f"{out}/bars"
-    if STO.table_exists(spark, store):
-        history = spark.read.schema(HISTORY_SCHEMA).parquet(store)
-        bars = bars.join(history.select("trade_date").distinct(), "trade_date", "left_anti")
-    STO.bar_store(bars, store)
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(store)
-    B.missing_sessions(stored, read_table(spark, root, "closure_days"), as_of=as_of).write.mode("overwrite").parquet(
-        f"{out}/reports/missing_sessions")
-    B.coverage_gaps(PL.candle_sessions(payloads), stored, as_of).write.mode("overwrite").parquet(
-        f"{out}/reports/coverage_gaps")
-
-    master = STO.upsert_in_place(spark, f"{out}/master", base.master(spark, root), ["ticker"])
-
-    chain = AdjustmentChain(spark, root, stored, master)
-    Q.duplicate_keys(S.canonical_tickers(chain.enriched, S.ticker_renames(chain.enriched)),
-                     ["ticker", "trade_date"]).write.mode("overwrite").parquet(f"{out}/reports/duplicate_keys")
-    history = chain.history.withColumn("year", F.year("trade_date"))
-    STO.write_partitioned(history, f"{out}/adjusted", ["year"])
-    return spark.read.parquet(f"{out}/adjusted").drop("year")
+    history, chain = grow_history(spark, root, out)
+    stored = read_history(spark, f"{out}/bars")
+    reports = {
+        "missing_sessions": B.missing_sessions(stored, read_table(spark, root, "closure_days"), as_of=as_of),
+        "coverage_gaps": B.coverage_gaps(PL.candle_sessions(read_table(spark, root, "payloads")), stored, as_of),
+        "duplicate_keys": Q.duplicate_keys(S.canonical_tickers(chain.enriched, S.ticker_renames(chain.enriched)), ["ticker", "trade_date"]),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    return history
 
 
 def publish_weights(spark: SparkSession, weights: DataFrame, path: str, portfolio_id: str = PORTFOLIO_ID) -> DataFrame:
@@ -151,17 +195,31 @@ def low_volatility_run(spark: SparkSession, root: str, out: str | None = None) -
     return weights.select("as_of", "ticker", "rank", "vol", "weight")
 
 
-def weekly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """History build, then the portfolio job only when the built history ends on the raw history's last day.
+def publish_portfolio(spark: SparkSession, history: DataFrame, bars: DataFrame, out: str) -> DataFrame:
+    """Publish the current portfolio of an adjusted history, with its changes since the previous version.
 
-    Returns the published portfolio, or no rows when the history is stale.
+    Fails before publishing if the history ends before the stored ``bars``.
     """
+    Q.fail_if_any(Q.freshness_check(history, bars), "adjusted history is not fresh")
+    weights = cut_lineage(strategy.portfolio_of_history(history))
+    published = publish_weights(spark, weights, f"{out}/weights")
+    versions = published.select("portfolio_id", "as_of", F.col("Ticker").alias("ticker"), F.col("Weight").alias("weight"))
+    P.portfolio_diff(versions).write.mode("overwrite").parquet(f"{out}/report/diff")
+    return weights.select("as_of", "ticker", "rank", "vol", "weight")
+
+
+def weekly_portfolio(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), out: str | None = None) -> DataFrame:
+    """This week's portfolio from the whole stored history, however few days have landed since the last run."""
+    out = out or run_dir(spark, "weekly-portfolio")
+    history, _ = grow_history(spark, root, f"{out}/history", cutoff)
+    return publish_portfolio(spark, history, read_history(spark, f"{out}/history/bars"), f"{out}/portfolio")
+
+
+def weekly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The scheduled week: history build with its reports, then the portfolio of the whole stored history."""
     out = out or run_dir(spark, "weekly")
     history = make_clean_run(spark, root, f"{out}/history")
-    stale = Q.freshness_check(history, base.clean(spark, root))
-    if stale.limit(1).count():
-        return spark.createDataFrame([], WEIGHTS_SCHEMA)
-    return low_volatility_run(spark, root, f"{out}/portfolio")
+    return publish_portfolio(spark, history, read_history(spark, f"{out}/history/bars"), f"{out}/portfolio")
 
 
 def trading_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

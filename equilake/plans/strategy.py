@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from equilake.operators import bars as B
 from equilake.operators import factors as FA
 from equilake.operators import portfolio as P
+from equilake.operators import securities as S
 from equilake.plans import base
 from equilake.plans.history import (
     CLEAN_BARS_CTE, ENRICHED_CTE, INVESTABLE_CTE, MASTER_CTE, REPAIRED_CTE, _with,
@@ -19,9 +20,12 @@ def returns_panel(spark: SparkSession, root: str) -> DataFrame:
     return FA.daily_returns(base.strategy_panel(spark, root))
 
 
+def ranked(returns: DataFrame, years: float = DEFAULT_YEARS) -> DataFrame:
+    return FA.with_cap_median(FA.volatility_rank(FA.downside_volatility(returns, years)))
+
+
 def ranked_panel(spark: SparkSession, root: str, years: float = DEFAULT_YEARS) -> DataFrame:
-    vols = FA.downside_volatility(returns_panel(spark, root), years)
-    return FA.with_cap_median(FA.volatility_rank(vols))
+    return ranked(returns_panel(spark, root), years)
 
 
 def screen(spark: SparkSession, root: str, years: float = DEFAULT_YEARS, n: int = 40) -> DataFrame:
@@ -72,6 +76,16 @@ def latest_portfolio(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     return P.latest_portfolio(screen(spark, root), n=n)
 
 
+def portfolio_of_history(history: DataFrame, n: int = 15) -> DataFrame:
+    """The current portfolio from an adjusted history with asset classes and categories.
+
+    Returns come from the fully adjusted close, so a split or dividend is none; capitalisation comes from
+    unadjusted prices and share counts.
+    """
+    panel = B.repair_bars(S.investable_universe(history))
+    return P.latest_portfolio(FA.low_vol_screen(ranked(FA.daily_returns(panel)), n=40), n=n)
+
+
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------------
 
 _PANEL = [CLEAN_BARS_CTE, MASTER_CTE, ENRICHED_CTE, INVESTABLE_CTE]

@@ -47,26 +47,6 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def bar_store(bars: DataFrame, path: str) -> None:
-    """Store bars partitioned by trade_date; a rewritten day replaces its partition atomically per day."""
-    write_partitioned(bars, path, ["trade_date"])
-
-
-def stored_days(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct trade dates present in a bar store (read from the partition directory names)."""
-    return spark.read.parquet(path).select("trade_date").distinct()
-
-
-def incremental_append(history: DataFrame, daily: DataFrame) -> DataFrame:
-    """All stored rows plus the daily rows of days the history does not hold at all.
-
-    Days already stored are not touched; on a first run (empty history) every
-    daily row is appended.
-    """
-    days = history.select("trade_date").distinct()
-    return history.unionByName(daily.join(days, "trade_date", "left_anti"))
-
-
 def upsert_in_place(spark: SparkSession, path: str, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the rows of ``fetched`` whose key the dimension table at ``path`` lacks, and return the table.
 

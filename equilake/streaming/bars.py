@@ -1,12 +1,10 @@
-"""Landed raw bars cleaned once and merged into a bar history partitioned by trade_date.
+"""Landed raw bars cleaned once and merged into a bar history kept by trade_date.
 
-Each micro-batch is cleaned, merged with the stored rows of the days it
-touches (the latest loaded row of a key wins) and written back with dynamic
-partition overwrite, so only those days are rewritten. Late days are kept:
-there is no watermark, because a backfill of an old day must not be dropped.
-Replaying a batch after a failure rewrites the same partitions with the same
-rows, so a restart neither loses nor repeats rows; the stream checkpoint
-records which files were consumed.
+Each micro-batch is cleaned, merged with the stored rows of the days it touches (the latest loaded
+row of a key wins) and written as a new version of those days alone. Late days are kept: there is
+no watermark, because a backfill of an old day must not be dropped. A run killed at any moment
+leaves all stored days readable, and replaying its batch writes the same rows again; the stream
+checkpoint records which files were consumed.
 """
 
 from __future__ import annotations
@@ -15,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators.bars import BAR_COLUMNS, clean_bars, latest_bars
-from equilake.session import cut_lineage
-from equilake.sources.stores import table_exists, write_partitioned
 from equilake.sources.tables import SCHEMAS
+from equilake.sources.versions import read_newest_days, write_version
 
 HISTORY_SCHEMA = (
     "ticker string, trade_date date, currency string, num_trades bigint, shares bigint, open double, high double,"
@@ -27,20 +24,21 @@ HISTORY_SCHEMA = (
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history).select(*BAR_COLUMNS)
+    return read_newest_days(spark, history, HISTORY_SCHEMA).select(*BAR_COLUMNS)
+
+
+def append_days(bars: DataFrame, history: str) -> None:
+    """Store the bars of days that the history lacks altogether; stored days are never touched."""
+    days = read_history(bars.sparkSession, history).select("trade_date").distinct()
+    write_version(bars.join(days, "trade_date", "left_anti"), history, ["trade_date"])
 
 
 def merge_batch(batch: DataFrame, history: str, board: str = "MRKT") -> None:
     """Merge one batch of raw bars into the history at ``history``."""
-    spark = batch.sparkSession
     cleaned = clean_bars(batch, board)
-    if table_exists(spark, history):
-        days = cleaned.select("trade_date").distinct()
-        stored = read_history(spark, history).join(F.broadcast(days), "trade_date", "left_semi")
-        merged = latest_bars(stored.unionByName(cleaned))
-    else:
-        merged = cleaned
-    write_partitioned(cut_lineage(merged), history, ["trade_date"])
+    days = cleaned.select("trade_date").distinct()
+    stored = read_history(batch.sparkSession, history).join(days, "trade_date", "left_semi")
+    write_version(latest_bars(stored.unionByName(cleaned)), history, ["trade_date"])
 
 
 def stream_daily_bars(spark: SparkSession, landing: str, history: str, checkpoint: str,

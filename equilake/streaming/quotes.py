@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions.numeric import utc_timestamp
 from equilake.sources.tables import SCHEMAS
+from equilake.sources.versions import read_latest, write_version
 
 LATEST_SCHEMA = (
     "ticker string, board string, update_time timestamp, received_at timestamp, last double, bid double,"
@@ -40,12 +41,12 @@ def latest_quotes_stream(spark: SparkSession, landing: str, table: str, checkpoi
     state = latest_per_key(updates)
     query = (
         state.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _batch_id: df.write.mode("overwrite").parquet(table))
+        .foreachBatch(lambda df, _batch_id: write_version(df, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(LATEST_SCHEMA).parquet(table).select(
+    return read_latest(spark, table, LATEST_SCHEMA).select(
         "ticker", "board", "update_time", "last", "bid", "offer", "market_price"
     )

@@ -3,25 +3,62 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from equilake.operators.backtest import benchmark_curve
 from equilake.plans import jobs
 from equilake.session import run_dir
 from equilake.sources.payloads import payload_rows
+from equilake.sources.versions import read_latest, read_newest_days, write_version
+from tests.oracle import assert_same
 
 
-def test_a_run_with_only_new_days_keeps_the_old_ones(spark, data_dir):
-    root, landed, out = f"{data_dir}/sf0.001", run_dir(spark, "landed"), run_dir(spark, "kept")
-    first = jobs.make_clean_run(spark, root, out).select("ticker", "trade_date").distinct().collect()
+def _last_week_alone(spark, root):
+    """The tables of ``root`` with the bars of its last five trading days only, as a later run would find them landed."""
+    landed = run_dir(spark, "landed")
     for name in ("payloads", "closure_days", "security_attrs", "feed_c_pages", "fx_rates", "instruments", "raw_bars"):
         table = spark.read.parquet(f"{root}/{name}.parquet")
         if name == "raw_bars":
-            last = table.agg(F.max("trade_date")).first()[0]
-            table = table.filter(F.col("trade_date") == last)
+            days = sorted(r[0] for r in table.select("trade_date").distinct().collect())
+            table = table.filter(F.col("trade_date") >= days[-5])
         table.write.parquet(f"{landed}/{name}.parquet")
-    again = jobs.make_clean_run(spark, landed, out).select("ticker", "trade_date").distinct().collect()
-    assert len(first) > 100 and set(again) == set(first)
+    return landed
+
+
+def test_a_week_later_the_portfolio_still_comes_from_the_whole_store(spark, sf001):
+    out = run_dir(spark, "kept")
+    first = jobs.weekly_refresh(spark, sf001, out).collect()
+    days = lambda: read_latest(spark, f"{out}/history/adjusted", "ticker string, trade_date date")
+    before = set(days().collect())
+    again = jobs.weekly_refresh(spark, _last_week_alone(spark, sf001), out).collect()
+    assert len(before) > 1000 and set(days().collect()) == before
+    assert sorted(again) == sorted(first) and len(first) > 1
+    assert {r.slot for r in spark.read.option("header", True).csv(f"{out}/portfolio/weights").collect()} == {"current"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_grown_history_matches_reference_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(jobs.grown_history(spark, root), root, jobs.GROWN_HISTORY_SQL)
+
+
+def test_a_write_that_stops_halfway_loses_no_stored_day(spark):
+    day, schema = lambda n: dt.date(2024, 1, n), "ticker string, trade_date date, close double"
+    bars = lambda rows: spark.createDataFrame([("A", day(d), c) for d, c in rows], schema)
+    path = run_dir(spark, "store")
+    stored = lambda: sorted((r.trade_date.day, r.close) for r in read_newest_days(spark, path, schema).collect())
+    assert stored() == []
+    write_version(bars([(1, 1.0), (2, 2.0)]), path, ["trade_date"])
+    failing = bars([(n, float(n)) for n in range(2, 9)]).withColumn("close", F.when(F.dayofmonth("trade_date") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.lit(-1.0)))
+    with pytest.raises(Exception, match="stopped"):
+        write_version(failing, path, ["trade_date"])
+    assert stored() == [(1, 1.0), (2, 2.0)]
+    # A run killed outright leaves files behind, but no mark that they are complete.
+    bars([(1, -1.0)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy("trade_date").parquet(f"{path}/version=7")
+    assert stored() == [(1, 1.0), (2, 2.0)]
+    write_version(bars([(2, 2.5), (3, 3.0)]), path, ["trade_date"])
+    assert stored() == [(1, 1.0), (2, 2.5), (3, 3.0)]
 
 
 def test_texts_that_look_nested_are_kept(spark):
