@@ -28,6 +28,8 @@ MIN_COUNT = 5
 DISCOUNT = 0.75
 BLOCK_TOKENS = 1_000_000
 PART_BYTES = 24_000_000
+#: Counts that a task holds before it sends them.
+HELD_GRAMS = 2_000_000
 
 
 class RisingSequence:
@@ -156,6 +158,11 @@ def _tokens(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[int, np
             start, size, parts, sizes = texts, 0, [], []
 
 
+def _key(n: int, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hash of an ``n``-gram from those of its context and its shorter n-gram."""
+    return mix((context * np.uint64(0x9E3779B97F4A7C15) + shorter) ^ np.uint64(n))
+
+
 def _grams(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Length, start, hash, context and shorter n-gram of all runs of two and three words within a text.
 
@@ -164,20 +171,33 @@ def _grams(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.nda
     ends, shorter = np.repeat(offsets[1:], np.diff(offsets)), words
     for n in (2, 3):
         at = np.flatnonzero(np.arange(len(words)) + n <= ends)
-        keys = mix((shorter[at] * np.uint64(0x9E3779B97F4A7C15) + shorter[at + 1]) ^ np.uint64(n))
+        keys = _key(n, shorter[at], shorter[at + 1])
         yield n, at, keys, shorter[at], shorter[at + 1]
         longer = np.zeros(len(words), np.uint64)
         longer[at] = keys
         shorter = longer
 
 
-def _repeated(docs: DataFrame) -> KeyFilter:
-    """Filter that lets every n-gram through that occurs ``MIN_COUNT`` times or more.
+def _gaps(rising: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as their gaps, byte by byte of all gaps, so that the mostly empty upper bytes compress well."""
+    return np.diff(rising, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_gaps(packed: pa.Scalar) -> np.ndarray:
+    columns = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(columns.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
+def _parts(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+
+
+def _repeated(docs: DataFrame, parts: int) -> KeyFilter:
+    """Filter that lets the lower half of every hash through whose n-gram occurs ``MIN_COUNT`` times or more.
 
     Hashes are dealt out by their upper half, so only the lower half is sent.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, half = WordHasher(), np.uint64(32)
@@ -188,12 +208,12 @@ def _repeated(docs: DataFrame) -> KeyFilter:
             cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
             spans = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[cuts[:-1]]), pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                [pa.array(part[cuts[:-1]]), pa.array([_gaps(low[a:b]) for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
                 names=["part", "low", "counts"],
             )
 
     def summed(table: pa.Table) -> pa.Table:
-        low = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["low"]])
+        low = np.concatenate([_from_gaps(x) for x in table["low"]])
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["counts"]])
         order = np.argsort(low)
         low = low[order]
@@ -205,24 +225,63 @@ def _repeated(docs: DataFrame) -> KeyFilter:
     return key_filter(blocks.groupBy("part").applyInArrow(summed, "low long"), F.col("low"))
 
 
+def _merged(counted: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``keys, contexts, shorter, counts`` with the counts of equal keys added."""
+    keys, contexts, shorter, counts = (np.concatenate(c) for c in zip(*counted))
+    keys, first, own = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, contexts[first], shorter[first], np.bincount(own, counts).astype(np.int64)
+
+
 def _counted(docs: DataFrame) -> DataFrame:
-    """``n, key, context, shorter, count`` of all words and of the n-grams that occur ``MIN_COUNT`` times or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
+    """``n, key, context, shorter, count`` of all words and of the n-grams that occur ``MIN_COUNT`` times or more.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, passes = WordHasher(), shared.value
+    Each task adds up its own counts before it sends any. An n-gram's key follows from its context and
+    shorter n-gram, so only these are sent, packed by part.
+    """
+    parts = _parts(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated(docs, parts))
+
+    def packed(held: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
+        for n, counted in held.items():
+            keys, contexts, shorter, counts = _merged(counted)
+            part = (keys % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+            spans = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+            columns = [[c[own].tobytes() for own in spans] for c in (contexts, shorter, counts.astype(np.uint32))]
+            if n == 1:  # a word is its own context
+                columns[1] = [b""] * len(spans)
+            yield pa.RecordBatch.from_arrays([pa.array(part[order[cuts[:-1]]]), pa.array(np.full(len(spans), n, np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "n", "context", "shorter", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, passes, held, size = WordHasher(), shared.value, {}, 0
         for _, words, offsets in (block for batch in batches for block in _tokens(batch, hasher)):
             for n, _, keys, context, shorter in ((1, None, words, words, words), *_grams(words, offsets)):
                 if n > 1:
-                    hit = passes(keys)
+                    hit = passes(keys & np.uint64(0xFFFFFFFF))
                     keys, context, shorter = keys[hit], context[hit], shorter[hit]
-                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                columns = [pa.array(x.view(np.int64)) for x in (keys, context[first], shorter[first], counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), *columns], names=["n", "key", "context", "shorter", "count"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(run, "n int, key long, context long, shorter long, count long")
-    whole = rows.groupBy("n", "key").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("count").alias("count"))
-    return cut_lineage(whole.filter((F.col("n") == 1) | (F.col("count") >= MIN_COUNT)))
+                if len(keys):
+                    held.setdefault(n, []).append(_merged([(keys, context, shorter, np.ones(len(keys), np.int64))]))
+                    size += len(held[n][-1][0])
+            if size > HELD_GRAMS:
+                yield from packed(held)
+                held, size = {}, 0
+        yield from packed(held)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received: dict[int, list[tuple]] = {}
+        for n, context, shorter, counts in (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("n", "context", "shorter", "count")))):
+            context, counts = np.frombuffer(context, np.uint64), np.frombuffer(counts, np.uint32)
+            shorter = np.frombuffer(shorter, np.uint64) if n > 1 else context
+            received.setdefault(n, []).append((_key(n, context, shorter) if n > 1 else context, context, shorter, counts))
+        for n, counted in received.items():
+            columns = _merged(counted)
+            kept = (columns[3] >= MIN_COUNT) | (n == 1)
+            columns = [c[kept].view(np.int64) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), n, np.int32)), *map(pa.array, columns)], names=["n", "key", "context", "shorter", "count"])
+
+    sent = docs.select("doc_id", "text").mapInArrow(count, "part int, n int, context binary, shorter binary, count binary")
+    return cut_lineage(sent.repartitionById(parts, F.col("part")).mapInArrow(total, "n int, key long, context long, shorter long, count long"))
 
 
 def _chances(grams: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -279,7 +338,8 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     A-Z lower-cased, and one end for each text; null and empty texts are an end alone.
     ``base_score`` adds 0.1 to the count of every word and of one unknown word. ``score`` is
     the n-gram model's, in which all unseen words together weigh as much as the discounts
-    of the seen ones. Without training texts both are 0. ``doc_id`` must be unique.
+    of the seen ones. Without training texts both are 0. Rows with null or repeated ids are
+    scored each by itself.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     """
@@ -310,19 +370,19 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, grams array<long>"
-    scored = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema))
+    scored = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
     count = F.coalesce("count", F.lit(0))
     unseen = np.log10(discount * distinct / n_tokens) if n_tokens else 0.0
     rare = (
-        scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-        .groupBy("doc_id").agg(
+        scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+        .groupBy("row").agg(
             F.count("count").alias("known"), F.sum(F.log10((count + 0.1) / whole)).alias("more_base"),
             F.sum(F.when(count > 0, F.log10((count - discount) / max(n_tokens, 1) * F.col("left"))).otherwise(float(unseen))).alias("more_score"),
         )
     )
-    more = scored.select("doc_id", F.explode("grams").alias("key")).join(gains, "key").groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+    more = scored.select("row", F.explode("grams").alias("key")).join(gains, "key").groupBy("row").agg(F.sum("gain").alias("gain"))
     plus = lambda a, *more: sum((F.coalesce(b, F.lit(0)) for b in more), F.col(a))
-    return scored.drop("rare", "grams").join(rare, "doc_id", "left").join(more, "doc_id", "left").select(
+    return scored.drop("rare", "grams").join(rare, "row", "left").join(more, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
         plus("base", "more_base").alias("base_score"), plus("score", "more_score", "gain").alias("score"),
     )

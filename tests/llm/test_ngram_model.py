@@ -78,3 +78,12 @@ def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert text_scores(frame, frame.limit(0)).first().score == 0
     assert text_scores(frame.limit(0), frame).count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_are_scored_each(spark):
+    texts = ["one two three", "one two", "four one two", "rare words here"]
+    learnt = spark.createDataFrame([(i, texts[i % 3]) for i in range(60)], "doc_id long, text string")
+    alone = {t: text_scores(spark.createDataFrame([(1, t)], "doc_id long, text string"), learnt).first().score for t in texts}
+    rows = [(None, texts[0]), (None, texts[3]), (7, texts[1]), (7, texts[2]), (7, texts[2])]
+    got = text_scores(spark.createDataFrame(rows, "doc_id long, text string"), learnt).collect()
+    assert sorted(round(r.score, 9) for r in got) == sorted(round(alone[t], 9) for _, t in rows)
