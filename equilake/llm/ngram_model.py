@@ -347,8 +347,8 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((trie, key_filter(gains, F.col("key"))))
     whole = n_tokens + 0.1 * (distinct + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (model, passes) = WordHasher(), shared.value
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, (model, _) = WordHasher(), shared.value
         for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
             starts, sizes = offsets[:-1], np.diff(offsets)
             first = np.zeros(len(words), bool)
@@ -357,32 +357,39 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             known = at >= 0
             base = np.zeros(len(words))
             base[known] = np.log10((model.counts[at[known]] + 0.1) / whole)
-            rare = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
-            looked_up = [(at[hit], keys[hit]) for _, at, keys, _, _ in _grams(words, offsets) for hit in [passes(keys)]]
-            at, keys = (np.concatenate(x) for x in zip(*looked_up))
-            order = np.argsort(at, kind="stable")
-            grams = np.searchsorted(at[order], offsets).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, len(sizes)), pa.array(sizes), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(base, starts)),
-                 pa.array(np.add.reduceat(scores, starts)), pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(grams), pa.array(keys[order].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_known", "base", "score", "rare", "grams"],
-            )
+            sums = (np.add.reduceat(x, starts) for x in (known.astype(np.int64), base, scores))
+            ids = (batch.column(c).slice(start, len(sizes)) for c in ("doc_id", "row"))
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes), *map(pa.array, sums)], names=["doc_id", "row", "n_tokens", "n_known", "base", "score"])
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, grams array<long>"
-    scored = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
-    count = F.coalesce("count", F.lit(0))
-    unseen = np.log10(discount * distinct / n_tokens) if n_tokens else 0.0
-    rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-        .groupBy("row").agg(
-            F.count("count").alias("known"), F.sum(F.log10((count + 0.1) / whole)).alias("more_base"),
-            F.sum(F.when(count > 0, F.log10((count - discount) / max(n_tokens, 1) * F.col("left"))).otherwise(float(unseen))).alias("more_score"),
-        )
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words and n-grams of each text that the trie lacks and the tables may hold."""
+        hasher, (model, passes) = WordHasher(), shared.value
+        for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
+            row = np.repeat(batch.column("row").to_numpy()[start : start + len(offsets) - 1], np.diff(offsets))
+            rare = np.flatnonzero(~np.isin(words, model.words))
+            yield pa.RecordBatch.from_arrays([pa.array(row[rare]), pa.array(words[rare].view(np.int64)), pa.array(np.ones(len(rare), bool))], names=["row", "key", "word"])
+            for _, at, keys, _, _ in _grams(words, offsets):
+                hit = passes(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(row[at[hit]]), pa.array(keys[hit].view(np.int64)), pa.array(np.zeros(hit.sum(), bool))], names=["row", "key", "word"])
+
+    # Equal rows share a number, so what is looked up for them is divided by how many they are.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    scores = cut_lineage(texts.mapInArrow(scored, "doc_id long, row long, n_tokens long, n_known long, base double, score double"))
+    unseen = float(np.log10(discount * distinct / n_tokens)) if n_tokens else 0.0
+    nothing = F.lit(0.0)
+    known = counts.select(
+        F.col("word").alias("key"), F.lit(True).alias("word"), F.lit(1).alias("known"), F.log10((F.col("count") + 0.1) / whole).alias("more_base"),
+        F.log10((F.col("count") - discount) / max(n_tokens, 1) * F.col("left")).alias("more_score"),
+    ).union(gains.select("key", F.lit(False), F.lit(0), nothing, "gain"))
+    found = texts.mapInArrow(looked_up, "row long, key long, word boolean").join(known, ["key", "word"], "left")
+    otherwise = lambda value: F.when(F.col("word"), F.lit(float(value))).otherwise(0.0)
+    more = found.groupBy("row").agg(
+        F.sum(F.coalesce("known", F.lit(0))).alias("known"), F.sum(F.coalesce("more_base", otherwise(np.log10(0.1 / whole)))).alias("more_base"),
+        F.sum(F.coalesce("more_score", otherwise(unseen))).alias("more_score"),
     )
-    more = scored.select("row", F.explode("grams").alias("key")).join(gains, "key").groupBy("row").agg(F.sum("gain").alias("gain"))
-    plus = lambda a, *more: sum((F.coalesce(b, F.lit(0)) for b in more), F.col(a))
-    return scored.drop("rare", "grams").join(rare, "row", "left").join(more, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        plus("base", "more_base").alias("base_score"), plus("score", "more_score", "gain").alias("score"),
+    copies = scores.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b) / F.col("copies"), F.lit(0))
+    return scores.join(more.join(copies, "row"), "row", "left").select(
+        "doc_id", "n_tokens", plus("n_known", "known").cast("long").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
+        plus("base", "more_base").alias("base_score"), plus("score", "more_score").alias("score"),
     )
