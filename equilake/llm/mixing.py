@@ -2,46 +2,51 @@
 
 Each source is cut into blocks of equal bytes. With a weight of ``w``, its k-th block may
 start at ``(k - 1) / w`` and is due at ``k / w``; the free block that is due first goes next.
-No source is then ever a whole block ahead of or behind its share. Weights are whole parts
-of a cycle, so one cycle's schedule serves all blocks, however many there are.
+As long as all sources last, none is then a whole block ahead of or behind its exact share.
+The schedule names blocks, not documents, and blocks grow with the corpus once there are
+``max_blocks`` of them, so its length is bounded.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.session import cut_lineage
 
-CYCLE = 10_000
+#: Weights are whole parts of about this number, which leaves even tiny ones exact enough for any schedule.
+PARTS = 1 << 48
 
 
-def cycle_slots(weights: list[float], cycle: int = CYCLE) -> list[list[int]]:
-    """Slots of one cycle for each weight, earliest deadline first among the released blocks.
+def schedule(weights: list[float], blocks: list[int]) -> list[tuple[int, int]]:
+    """Order the ``blocks`` of each source, earliest deadline first among the released ones: ``(source, block)``.
 
-    Weights are rounded to whole slots, one at least; the cycle has as many slots as they
-    add up to, about ``cycle``.
+    When a source has run out, the others go on by their own releases and deadlines.
     """
-    shares = [max(1, round(w * cycle / sum(weights))) for w in weights]
-    length = sum(shares)
-    waiting = [(0, -(-length // n), i, 0) for i, n in enumerate(shares)]
+    shares = [max(1, round(w * PARTS / sum(weights))) for w in weights]
+    whole = sum(shares)
+    waiting = [(0, -(-whole // share), i, 0) for i, (share, n) in enumerate(zip(shares, blocks)) if n]
     heapq.heapify(waiting)
     released: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    for now in range(length):
+    order, now = [], 0
+    while waiting or released:
+        if not released:
+            now = max(now, waiting[0][0])
         while waiting and waiting[0][0] <= now:
             _, due, i, k = heapq.heappop(waiting)
             heapq.heappush(released, (due, i, k))
         _, i, k = heapq.heappop(released)
-        slots[i].append(now)
-        if (k := k + 1) < shares[i]:
-            heapq.heappush(waiting, (k * length // shares[i], -(-(k + 1) * length // shares[i]), i, k))
-    return slots
+        order.append((i, k))
+        now += 1
+        if (k := k + 1) < blocks[i]:
+            heapq.heappush(waiting, (k * whole // shares[i], -(-(k + 1) * whole // shares[i]), i, k))
+    return order
 
 
-def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, tempering: float = 0.7, block_bytes: int = 1 << 20, max_rows: int = 2_000_000) -> DataFrame:
+def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, tempering: float = 0.7, block_bytes: int = 1 << 20, max_rows: int = 250_000, max_blocks: int = 1_000_000) -> DataFrame:
     """Give every document its place in a mix of all sources.
 
     ``docs`` has ``doc_id, source`` and ``text``; other columns are ignored. ``weights`` maps
@@ -58,21 +63,20 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
     totals = keys.groupBy("source").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).orderBy("source").collect()
     whole = sum(t.bytes for t in totals)
     shares = [(weights.get(t.source, t.bytes / whole) if weights else t.bytes**tempering) for t in totals]
-    slots = cycle_slots(shares) if totals else []
-    # One row a source: the table is as long as the list of weights, and all slots together fill one cycle.
-    plan = keys.sparkSession.createDataFrame(
-        [(t.source, -(-t.rows // max_rows), s, sum(map(len, slots))) for t, s in zip(totals, slots)],
-        "source string, parts long, slots array<int>, cycle long",
-    )
+    block_bytes = max(block_bytes, -(-whole // max_blocks)) if totals else block_bytes
+    order = schedule(shares, [-(-t.bytes // block_bytes) for t in totals]) if totals else []
+    # One row a source, and one a block.
+    spark = keys.sparkSession
+    plan = spark.createDataFrame([(t.source, n, -(-t.rows // max_rows)) for n, t in enumerate(totals)], "source string, number int, parts long")
+    turns = pd.DataFrame(order, columns=["number", "block"]).astype({"number": "int32", "block": "int64"})
+    turns = spark.createDataFrame(turns.assign(slot=range(len(turns))), "number int, block long, slot long")
 
     # A large source is split into even parts of its random order; running totals of parts join them again.
     part = F.least(F.floor((F.col("draw") / float(1 << 64) + 0.5) * F.col("parts")), F.col("parts") - 1)
     rows = keys.withColumnRenamed("source", "of").join(F.broadcast(plan), F.col("of").eqNullSafe(F.col("source"))).drop("of").withColumn("part", part)
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("bytes"))
-    parts = parts.select(F.col("source").alias("of"), F.col("part").alias("at"), (F.sum("bytes").over(Window.partitionBy("source").orderBy("part")) - F.col("bytes")).alias("offset"))
-    order = Window.partitionBy("source", "part").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    filled = rows.join(F.broadcast(parts), F.col("of").eqNullSafe(F.col("source")) & (F.col("at") == F.col("part"))).withColumn("place", F.col("offset") + F.sum("size").over(order) - F.col("size"))
-    block = F.floor(F.col("place") / block_bytes)
-    per_cycle = F.size("slots")
-    slot = F.floor(block / per_cycle) * F.col("cycle") + F.get("slots", F.pmod(block, per_cycle).cast("int"))
-    return filled.select("doc_id", "source", "size", block.alias("block"), slot.alias("slot"), "place")
+    parts = rows.groupBy("number", "part").agg(F.sum("size").alias("bytes"))
+    parts = parts.select("number", "part", (F.sum("bytes").over(Window.partitionBy("number").orderBy("part")) - F.col("bytes")).alias("offset"))
+    before = Window.partitionBy("number", "part").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.join(F.broadcast(parts), ["number", "part"]).withColumn("place", F.col("offset") + F.sum("size").over(before) - F.col("size"))
+    placed = filled.withColumn("block", F.floor(F.col("place") / block_bytes)).join(F.broadcast(turns), ["number", "block"])
+    return placed.select("doc_id", "source", "size", "block", "slot", "place")

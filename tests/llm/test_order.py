@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from equilake.llm.mixing import cycle_slots, mixed_order
+from equilake.llm.mixing import mixed_order, schedule
 from equilake.llm.sharding import balanced_shards
 
 SCHEMA = "doc_id long, text string, source string, shard string, slot string"
@@ -38,14 +38,21 @@ def test_small_groups_of_copies_stay_together(spark):
     assert max(sizes.values()) - min(sizes.values()) < 60
 
 
-def test_no_source_is_a_block_off_its_share():
-    weights = [0.5, 0.3, 0.1234, 0.05, 0.0266]
-    slots = cycle_slots(weights, 1000)
-    length = sum(map(len, slots))
-    assert sorted(s for own in slots for s in own) == list(range(length))
-    for own in slots:
-        for k, slot in enumerate(own):
-            assert k - 1 < slot * len(own) / length < k + 1 and (slot + 1) * len(own) / length < k + 2
+def test_no_source_is_a_block_off_its_exact_weight():
+    for weights in ([1 / 3, 1 / 3, 1 / 3], [0.5, 0.3, 0.15, 0.05], [0.6, 0.39996, 0.00004]):
+        length = 120_000
+        order = schedule(weights, [length] * len(weights))[:length]
+        done = [0] * len(weights)
+        for now, (i, k) in enumerate(order, 1):
+            assert k == done[i]
+            done[i] += 1
+            assert all(abs(n - w * now / sum(weights)) < 1 + 1e-6 for n, w in zip(done, weights))
+
+
+def test_a_source_that_runs_out_leaves_its_turns_to_the_others():
+    order = schedule([0.5, 0.25, 0.25], [3, 10, 20])
+    assert sorted(order) == [(i, k) for i, n in enumerate((3, 10, 20)) for k in range(n)]
+    assert Counter(i for i, _ in order[6:16]) == {1: 5, 2: 5}
 
 
 def test_mix_keeps_every_document_and_its_weights(spark):
