@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.llm.numbering import numbered
+from equilake.session import cut_lineage
 
 #: Texts are hashed together up to this many bytes, which bounds the arrays in use.
 BLOCK_BYTES = 1 << 20
@@ -160,7 +161,7 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int, seed: int, longe
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_features", "weight"])
 
     weighed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long")
-    scored = weighed.withColumn("score", F.col("weight") + noise(seed)).withColumn("long_enough", F.col("n_words") >= min_words)
+    scored = cut_lineage(weighed.withColumn("score", F.col("weight") + noise(seed)).withColumn("long_enough", F.col("n_words") >= min_words))
     placed = numbered(scored, F.col("long_enough").desc(), F.col("score").desc(), F.col("doc_id"), name="place")
     wanted = percent * placed.filter("long_enough").count() // 100
     drawn = F.col("long_enough") & (F.col("place") <= wanted)

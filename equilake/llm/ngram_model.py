@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -361,32 +362,58 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             ids = (batch.column(c).slice(start, len(sizes)) for c in ("doc_id", "row"))
             yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes), *map(pa.array, sums)], names=["doc_id", "row", "n_tokens", "n_known", "base", "score"])
 
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words and n-grams of each text that the trie lacks and the tables may hold."""
+    parts = 1 << (_parts(docs) - 1).bit_length()
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words and n-grams of each text that the trie lacks and the tables may hold, packed by part: keys, and the rows they belong to as runs."""
         hasher, (model, passes) = WordHasher(), shared.value
         for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
             row = np.repeat(batch.column("row").to_numpy()[start : start + len(offsets) - 1], np.diff(offsets))
             rare = np.flatnonzero(~np.isin(words, model.words))
-            yield pa.RecordBatch.from_arrays([pa.array(row[rare]), pa.array(words[rare].view(np.int64)), pa.array(np.ones(len(rare), bool))], names=["row", "key", "word"])
-            for _, at, keys, _, _ in _grams(words, offsets):
-                hit = passes(keys)
-                yield pa.RecordBatch.from_arrays([pa.array(row[at[hit]]), pa.array(keys[hit].view(np.int64)), pa.array(np.zeros(hit.sum(), bool))], names=["row", "key", "word"])
+            grams = [(at[hit], keys[hit]) for _, at, keys, _, _ in _grams(words, offsets) for hit in [passes(keys)]]
+            for is_word, at, keys in ((True, rare, words[rare]), *((False, *found) for found in grams)):
+                part = (keys & np.uint64(parts - 1)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+                packed = []
+                for a, b in zip(cuts, cuts[1:]):
+                    own = row[at[order[a:b]]]
+                    runs = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+                    packed.append((part[order[a]], is_word, keys[order[a:b]].tobytes(), own[runs].tobytes(), np.diff(runs, append=b - a).astype(np.uint32).tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed) if packed else [()] * 5, [pa.int32(), pa.bool_()] + [pa.binary()] * 3)], names=["part", "word", "keys", "rows", "runs"])
+
+    unseen = {True: (0, float(np.log10(0.1 / whole)), float(np.log10(discount * distinct / n_tokens)) if n_tokens else 0.0), False: (0, 0.0, 0.0)}
+
+    def looked_up(packed: pa.Table, known: pa.Table) -> pa.Table:
+        """What the tables' entries of one part add to each row."""
+        found, columns = [], ("key", "known", "more_base", "more_score")
+        for is_word in (True, False) if packed.num_rows else ():
+            keys, *values = [np.zeros(0)] * 4
+            if known.num_rows:  # a part without entries comes without columns
+                entries = known.filter(pc.equal(known["word"], is_word)).sort_by("key")
+                keys, *values = (entries[c].to_numpy() for c in columns)
+            for item in packed.filter(pc.equal(packed["word"], is_word)).select(["keys", "rows", "runs"]).to_pylist():
+                wanted, rows, runs = (np.frombuffer(item[c], t) for c, t in (("keys", np.int64), ("rows", np.int64), ("runs", np.uint32)))
+                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+                hit = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+                starts = np.cumsum(runs, dtype=np.int64) - runs
+                found.append((rows, *(np.add.reduceat(np.where(hit, v[at] if len(keys) else 0, other), starts) for v, other in zip(values, unseen[is_word]))))
+        rows, *sums = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 4
+        rows, own = np.unique(rows, return_inverse=True)
+        count, base, score = (np.bincount(own, s, len(rows)) for s in sums)
+        return pa.table({"row": rows, "known": count.astype(np.int64), "more_base": base.astype(float), "more_score": score.astype(float)})
 
     # Equal rows share a number, so what is looked up for them is divided by how many they are.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
     scores = cut_lineage(texts.mapInArrow(scored, "doc_id long, row long, n_tokens long, n_known long, base double, score double"))
-    unseen = float(np.log10(discount * distinct / n_tokens)) if n_tokens else 0.0
     nothing = F.lit(0.0)
     known = counts.select(
-        F.col("word").alias("key"), F.lit(True).alias("word"), F.lit(1).alias("known"), F.log10((F.col("count") + 0.1) / whole).alias("more_base"),
+        F.col("word").alias("key"), F.lit(True).alias("word"), F.lit(1).cast("long").alias("known"), F.log10((F.col("count") + 0.1) / whole).alias("more_base"),
         F.log10((F.col("count") - discount) / max(n_tokens, 1) * F.col("left")).alias("more_score"),
-    ).union(gains.select("key", F.lit(False), F.lit(0), nothing, "gain"))
-    found = texts.mapInArrow(looked_up, "row long, key long, word boolean").join(known, ["key", "word"], "left")
-    otherwise = lambda value: F.when(F.col("word"), F.lit(float(value))).otherwise(0.0)
-    more = found.groupBy("row").agg(
-        F.sum(F.coalesce("known", F.lit(0))).alias("known"), F.sum(F.coalesce("more_base", otherwise(np.log10(0.1 / whole)))).alias("more_base"),
-        F.sum(F.coalesce("more_score", otherwise(unseen))).alias("more_score"),
-    )
+    ).union(gains.select("key", F.lit(False), F.lit(0).cast("long"), nothing, "gain")).withColumn("part", F.col("key").bitwiseAND(F.lit(parts - 1)).cast("int"))
+    packed = texts.mapInArrow(sent, "part int, word boolean, keys binary, rows binary, runs binary")
+    found = packed.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(looked_up, "row long, known long, more_base double, more_score double")
+    more = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "more_base", "more_score")))
     copies = scores.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b) / F.col("copies"), F.lit(0))
     return scores.join(more.join(copies, "row"), "row", "left").select(
