@@ -30,7 +30,7 @@ DISCOUNT = 0.75
 BLOCK_TOKENS = 1_000_000
 PART_BYTES = 24_000_000
 #: Counts that a task holds before it sends them.
-HELD_GRAMS = 2_000_000
+HELD_GRAMS = 500_000
 
 
 class RisingSequence:
@@ -362,7 +362,7 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             ids = (batch.column(c).slice(start, len(sizes)) for c in ("doc_id", "row"))
             yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes), *map(pa.array, sums)], names=["doc_id", "row", "n_tokens", "n_known", "base", "score"])
 
-    parts = 1 << (_parts(docs) - 1).bit_length()
+    parts = 1 << _parts(docs).bit_length()
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words and n-grams of each text that the trie lacks and the tables may hold, packed by part: keys, and the rows they belong to as runs."""
