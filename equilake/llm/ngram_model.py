@@ -27,7 +27,7 @@ END = np.uint64(0xE2D0F7E4C0FFEE11)
 WORD_SHARE, GRAM_SHARE = 1e-6, 1e-5
 MIN_COUNT = 5
 DISCOUNT = 0.75
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 400_000
 PART_BYTES = 24_000_000
 #: Counts that a task holds before it sends them.
 HELD_GRAMS = 500_000
