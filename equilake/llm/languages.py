@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,15 +54,10 @@ def _machine(rows: np.ndarray, signs: np.ndarray, strength: float = 10.0, steps:
 class Duels:
     """One machine for each pair of labels; the label that wins most duels is chosen."""
 
-    def __init__(self, rows: np.ndarray, labels: list[str]) -> None:
-        self.labels = sorted(set(labels))
-        own = np.array(labels)
-        self._pairs = list(combinations(range(len(self.labels)), 2))
-        self._weights = np.zeros((len(self._pairs), rows.shape[1]), np.float32)
-        for n, (a, b) in enumerate(self._pairs):
-            first, second = own == self.labels[a], own == self.labels[b]
-            both = first | second
-            self._weights[n] = _machine(rows[both], np.where(first[both], 1, -1).astype(np.float32))
+    def __init__(self, labels: list[str], weights: np.ndarray) -> None:
+        """``weights`` has a row for each pair of ``labels``."""
+        self.labels, self._weights = labels, weights
+        self._pairs = list(combinations(range(len(labels)), 2))
 
     def __call__(self, row: np.ndarray) -> tuple[str, float]:
         """The winner and how clearly it won its closest duel, from 0 to 1."""
@@ -76,17 +72,24 @@ class Duels:
         return self.labels[best], float(1 / (1 + np.exp(-4 * closest[best])))
 
 
+def _settled(contest: pa.Table) -> pa.Table:
+    """Train the machines of one contest on its feature vectors and their labels."""
+    contest = contest.sort_by([("label", "ascending"), ("row", "ascending")])
+    own = np.array(contest["label"].to_pylist())
+    rows = np.frombuffer(b"".join(contest["row"].to_pylist()), np.float16).reshape(-1, FEATURES)
+    labels = np.unique(own).tolist()
+    weights = np.zeros((len(labels) * (len(labels) - 1) // 2, FEATURES), np.float32)
+    for n, (a, b) in enumerate(combinations(labels, 2)):
+        both = (own == a) | (own == b)
+        weights[n] = _machine(rows[both].astype(np.float32), np.where(own[both] == a, 1, -1).astype(np.float32))
+    return pa.table({"family": contest["family"][:1], "labels": pa.array([labels]), "weights": pa.array([weights.tobytes()])})
+
+
 class LanguageModel:
     """Families and, for each, its languages."""
 
-    def __init__(self, rows: np.ndarray, languages: list[str]) -> None:
-        family_of = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-        families = [family_of.get(x.lower().split("-")[0], x) for x in languages]
-        self._families = Duels(rows, families) if languages else None
-        self._within = {}
-        for family in set(families):
-            own = [i for i, x in enumerate(families) if x == family]
-            self._within[family] = Duels(rows[own], [languages[i] for i in own])
+    def __init__(self, families: Duels | None, within: dict[str, Duels]) -> None:
+        self._families, self._within = families, within
 
     def __call__(self, text: str) -> tuple[str, float]:
         if self._families is None:
@@ -100,24 +103,30 @@ class LanguageModel:
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of labelled documents.
 
-    About ``sample_rows`` documents are drawn by a hash of their id, in equal number from
-    each language; only their feature vectors come to the driver. Rows without text or
-    language are left out.
+    About ``sample_rows`` documents are drawn by a hash of their id and text, in equal number
+    from each language. One task trains the machines for the families and one those of each
+    family; only weights come to the driver. Rows without text or language are left out.
     """
     usable = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel(np.zeros((0, FEATURES), np.float32), [])
+        return LanguageModel(None, {})
     each = max(1, sample_rows // len(counts))
-    rate = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, each / n)))[F.col("lang")]
-    drawn = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < rate * (1 << 30))
+    known = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
+    of_language = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("lang")]
+    rate = of_language({lang: each / n for lang, n in counts.items()})
+    drawn = usable.filter(F.pmod(F.xxhash64("doc_id", "text", F.lit(11)), F.lit(1 << 30)) < rate * (1 << 30))
 
     @F.pandas_udf("binary")
     def vectors(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t).astype(np.float16).tobytes())
 
-    rows = drawn.select("lang", vectors("text").alias("row")).collect()
-    return LanguageModel(np.array([np.frombuffer(r.row, np.float16) for r in rows], np.float32).reshape(-1, FEATURES), [r.lang for r in rows])
+    family = of_language({lang: known.get(lang.lower().split("-")[0], lang) for lang in counts})
+    contests = F.array(F.struct(F.lit(None).cast("string").alias("family"), family.alias("label")), F.struct(family.alias("family"), F.col("lang").alias("label")))
+    rows = drawn.select("lang", vectors("text").alias("row")).select(F.inline(contests), "row")
+    settled = rows.groupBy("family").applyInArrow(_settled, "family string, labels array<string>, weights binary").collect()
+    duels = {r.family: Duels(r.labels, np.frombuffer(r.weights, np.float32).reshape(-1, FEATURES)) for r in settled}
+    return LanguageModel(duels.pop(None), duels)
 
 
 def has_letter(text: Column) -> Column:
