@@ -21,6 +21,8 @@ from equilake.session import cut_lineage
 
 #: Positions of a window that count. Wherever 12 words agree within 15, a seed of one of them is whole.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 6, 7), (0, 2, 3, 6, 10, 11), (0, 1, 2, 3, 4, 7))
+#: Items of so few words are looked for as a whole.
+SHORT = ((0, 1, 2), (0, 1, 2, 3), (0, 1, 2, 3, 4))
 MIN_WORDS = 12
 SIMILARITY = 0.8
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -29,7 +31,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 def _seeds(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Mask number, first words and hashes of all windows that lie within one text."""
     ends = np.repeat(offsets[1:], np.diff(offsets))
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(MASKS + SHORT):
         n = max(len(words) - mask[-1], 0)
         out = np.full(n, number + 1, np.uint64)
         for i in mask:
@@ -39,7 +41,10 @@ def _seeds(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.nda
 
 
 def _seed_table(texts: DataFrame, key: str, kept: KeyFilter | None = None) -> DataFrame:
-    """``key, mask, at, seed`` for the seeds of all texts, or of those that ``kept`` lets through."""
+    """``key, mask, at, seed`` for the seeds of all texts, or of those that ``kept`` lets through.
+
+    Without ``kept``, texts are items: a short mask then only counts if it spans the whole text.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(kept)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +55,11 @@ def _seed_table(texts: DataFrame, key: str, kept: KeyFilter | None = None) -> Da
                 for number, begins, seeds in _seeds(words, offsets):
                     if passes is not None:
                         hit = passes(seeds)
-                        begins, seeds = begins[hit], seeds[hit]
+                    elif number >= len(MASKS):
+                        hit = np.diff(offsets)[text[begins]] == len(SHORT[number - len(MASKS)])
+                    else:
+                        hit = slice(None)
+                    begins, seeds = begins[hit], seeds[hit]
                     own = text[begins]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(first + own)), pa.array(np.full(len(own), number, np.int32)),
@@ -87,8 +96,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are
     ignored. An item is found where 12 of its words (all, if it has fewer) agree in order
-    within 15, so up to a fifth may be replaced. Case of A-Z does not matter. Null, empty and
-    items of under six words are never found. Repeated rows count once.
+    within 15, so up to a fifth may be replaced. Case of A-Z does not matter. Items of
+    three to five words are found where they stand as a whole. Null and empty items are never
+    found, nor are single words and pairs, which are no passage. Repeated rows count once.
 
     Returns one row per document and item found: ``doc_id, item_id, first_word, last_word``
     (counted from 0 in the document) and ``n_agreeing``. Clean documents have no row.

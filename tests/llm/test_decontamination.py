@@ -42,6 +42,14 @@ def test_any_twelve_words_of_fifteen_are_enough(spark):
     assert {r.doc_id: r.n_agreeing for r in found} == {d: 12 for d in range(455)} | {None: 15}
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    items = ["blue whale song", "four words stand here", "five words are not many", "a pair", "one"]
+    texts = [*(f"before {item} after" for item in items), "blue whale and song", "Blue WHALE\nsong", "five words are not", "a pair one"]
+    table = lambda key, rows: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    found = contaminated(table("doc_id", texts), table("item_id", items)).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found} == {(0, 0, 1, 3), (1, 1, 1, 4), (2, 2, 1, 5), (6, 0, 0, 2)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g h i j k l m n")], "item_id long, text string")
