@@ -58,23 +58,32 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, slice_rows: int =
     """Find for each row that ``queries`` selects its ``k`` nearest other rows by Euclidean distance.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored. Vectors that are
-    not ``usable``, or not as long as the first pivot, take no part. All rows are indexed; 256
-    of them, drawn by a hash of the id, serve as pivots. Equal distances go by smaller id.
-    Queries meet the table block by block, so no task holds more than ``slice_rows`` vectors
-    and ``block_rows`` queries. Recall on unstructured unit vectors is above 0.95.
+    not ``usable`` and rows without an id take no part. Vectors of different length have no
+    distance, so each length is searched by itself. All rows are indexed; 256 of each length,
+    drawn by a hash of the id, serve as pivots. Equal distances go by smaller id. Queries meet
+    the table block by block, so no task holds more than ``slice_rows`` vectors and
+    ``block_rows`` queries. Recall on unstructured unit vectors is above 0.95.
 
     Returns ``query_id, rank, vec_id, score``.
     """
-    kept = vectors.select(F.col("vec_id").cast("long"), "embedding", queries.alias("asks")).filter(usable(F.col("embedding")))
-    drawn = [r.embedding for r in kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
-    length = len(drawn[0]) if drawn else 0
-    pivots = np.unique(np.array([v for v in drawn if len(v) == length] or [[0.0]], np.float64), axis=0)
-    prefix = min(PREFIX, len(pivots))
-    kept = kept.filter(F.size("embedding") == length)
-    n, asked = kept.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    slices, blocks = -(-n // slice_rows) or 1, -(-asked // block_rows) or 1
+    kept = vectors.select(F.col("vec_id").cast("long"), "embedding", queries.alias("asks"), F.size("embedding").alias("length"))
+    kept = kept.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    counts = kept.groupBy("length").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asked")).collect()
+    # No vector is without components; the entry keeps the maps of an empty table from being empty.
+    of_length = lambda values: F.create_map(*(F.lit(x) for pair in [(0, values(1, 1)), *((r.length, values(r.n, r.asked)) for r in counts)] for x in pair))[F.col("length")]
+    slices, blocks = of_length(lambda n, asked: -(-n // slice_rows)), of_length(lambda n, asked: -(-asked // block_rows) or 1)
+
+    turn = F.xxhash64("vec_id")
+    likely = F.pmod(turn, F.lit(1 << 30)) < of_length(lambda n, asked: 2.0 * PIVOTS / n) * (1 << 30)
+    order = F.row_number().over(Window.partitionBy("length").orderBy(turn, "vec_id", "embedding"))
+    drawn: dict[int, list] = {}
+    for r in kept.filter(likely).withColumn("order", order).filter(F.col("order") <= PIVOTS).select("length", "embedding").collect():
+        drawn.setdefault(r.length, []).append(r.embedding)
+    pivots_of = {length: np.unique(np.array(own, np.float64), axis=0) for length, own in drawn.items()}
 
     def search(key, table: pa.Table, asking: pa.Table) -> pa.Table:
+        pivots = pivots_of.get(key[0].as_py(), np.zeros((1, key[0].as_py())))
+        prefix = min(PREFIX, len(pivots))
         table = table.sort_by("vec_id")
         ids, rows, wanted = table["vec_id"].to_numpy(), _matrix(table["embedding"]), _matrix(asking["embedding"])
         found: list[tuple[int, int, float]] = []
@@ -90,10 +99,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, slice_rows: int =
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
-    part = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count).cast("long"))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-    table = kept.select("vec_id", "embedding", part(slices, 1).alias("slice"), every(blocks).alias("block"))
-    asking = kept.filter("asks").select("vec_id", "embedding", part(blocks, 2).alias("block"), every(slices).alias("slice"))
-    found = table.groupBy("slice", "block").cogroup(asking.groupBy("slice", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
+    part = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), count.cast("long"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1))
+    table = kept.select("length", "vec_id", "embedding", part(slices, 1).alias("slice"), every(blocks).alias("block"))
+    asking = kept.filter("asks").select("length", "vec_id", "embedding", part(blocks, 2).alias("block"), every(slices).alias("slice"))
+    where = ["length", "slice", "block"]
+    found = table.groupBy(where).cogroup(asking.groupBy(where)).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

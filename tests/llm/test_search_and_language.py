@@ -31,6 +31,20 @@ def test_nearest_vectors(spark):
     assert right >= 0.9 * found
 
 
+def test_each_length_is_searched_by_itself(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=2 + i % 3)]) for i in range(300)] + [(None, [1.0, 2.0]), (None, None), (300, [1.0] * 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(table, F.col("vec_id").isNull() | (F.col("vec_id") % 50 == 0), slice_rows=40, block_rows=2).collect()
+    vectors = {i: np.array(v) for i, v in rows if i is not None}
+    for query in range(0, 300, 50):
+        own = [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == query]
+        others = [i for i in vectors if i != query and len(vectors[i]) == len(vectors[query])]
+        wanted = sorted(others, key=lambda i: (np.linalg.norm(vectors[i] - vectors[query]), i))[:10]
+        assert len(own) == 10 and len(set(own) & set(wanted)) >= 9
+    assert {r.query_id for r in got} == set(range(0, 300, 50))
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [4.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1), (0, 2)]
