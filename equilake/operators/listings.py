@@ -115,6 +115,15 @@ def index_reviews(compositions: DataFrame) -> DataFrame:
     return both.groupBy("index_id", "trade_date", "ticker").agg(F.sum("weight").alias("weight"), F.sum("previous").alias("previous"), status.alias("status"))
 
 
+def with_composition_date(versions: DataFrame, compositions: DataFrame) -> DataFrame:
+    """``versions`` with the date of the latest index composition not after ``as_of``, or null."""
+    # Indices are reviewed a few times a year, so the list of their dates is short whatever the input.
+    reviews = compositions.select(F.col("trade_date").alias("composition_date")).distinct()
+    reviews = reviews.withColumn("_next", F.lead("composition_date").over(Window.orderBy("composition_date")))
+    is_latest = (F.col("as_of") >= F.col("composition_date")) & (F.col("_next").isNull() | (F.col("as_of") < F.col("_next")))
+    return versions.join(F.broadcast(reviews), is_latest, "left").drop("_next")
+
+
 def active_share(versions: DataFrame, compositions: DataFrame, periods: DataFrame) -> DataFrame:
     """Half the summed weight differences between each published portfolio version and the index of its time.
 
@@ -124,11 +133,7 @@ def active_share(versions: DataFrame, compositions: DataFrame, periods: DataFram
     """
     held = under_canonical_names(versions.select("portfolio_id", "as_of", "ticker", "weight").distinct(), periods, "as_of")
     members = compositions.filter(F.col("weight").isNotNull())
-    # Indices are reviewed a few times a year, so the list of their dates is short whatever the input.
-    reviews = members.select(F.col("trade_date").alias("composition_date")).distinct()
-    reviews = reviews.withColumn("_next", F.lead("composition_date").over(Window.orderBy("composition_date")))
-    is_latest = (F.col("as_of") >= F.col("composition_date")) & (F.col("_next").isNull() | (F.col("as_of") < F.col("_next")))
-    dated = held.select("portfolio_id", "as_of").distinct().join(F.broadcast(reviews), is_latest, "left").drop("_next")
+    dated = with_composition_date(held.select("portfolio_id", "as_of").distinct(), members)
 
     absent = F.lit(None).cast("double")
     indexed = dated.join(members.select(F.col("trade_date").alias("composition_date"), "ticker", "weight"), "composition_date").select("portfolio_id", "as_of", "ticker", absent.alias("own"), (F.col("weight") / 100).alias("index"))

@@ -1,10 +1,12 @@
-"""From one published portfolio version to the next: accepted versions, client orders and names left out."""
+"""From one published portfolio version to the next: accepted versions, client orders and their cost, names left out, and what each stock added."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equilake.functions.numeric import safe_ratio
+from equilake.operators import listings as L
 from equilake.operators import portfolio as P
 
 
@@ -73,3 +75,53 @@ def untradable_candidates(candidates: DataFrame, instruments: DataFrame, books:
     priced = resolved.join(latest, "instrument_id", "left")
     reason = F.when(F.col("instrument_id").isNull(), "instrument").when(F.col("book.mid").isNull(), "book")
     return priced.select("ticker", F.col("rank").cast("int").alias("rank"), "instrument_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def rebalance_cost(orders: DataFrame, liquidity: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What all clients' orders in a stock amount to, in days of usual trading and in half the usual spread.
+
+    ``liquidity`` has the trailing ``avg_volume`` per ticker and date, of which the latest counts. The spread
+    is relative to the mid price and averages all distinct quotes with a positive bid not above the offer.
+    Without usual trading ``days`` is null; without such quotes ``spread`` and ``cost`` are.
+    """
+    side = lambda name: F.coalesce(F.sum(F.when(F.col("side") == name, F.col("shares"))), F.lit(0))
+    joint = orders.groupBy("ticker").agg(F.countDistinct("account_id").alias("accounts"), side("buy").alias("bought"), side("sell").alias("sold"), F.sum("amount").alias("amount"))
+    usual = liquidity.groupBy("ticker").agg(F.max_by("avg_volume", "trade_date").alias("usual"))
+    two_sided = quotes.filter((F.col("bid") > 0) & (F.col("offer") >= F.col("bid"))).distinct()
+    spreads = two_sided.groupBy("ticker").agg(F.avg((F.col("offer") - F.col("bid")) / ((F.col("offer") + F.col("bid")) / 2)).alias("spread"))
+    return joint.join(usual, "ticker", "left").join(spreads, "ticker", "left").select(
+        "ticker", "accounts", "bought", "sold", "amount", safe_ratio((F.col("bought") + F.col("sold")).cast("double"), F.col("usual")).alias("days"),
+        "spread", (F.col("amount") * F.col("spread") / 2).alias("cost"))
+
+
+def performance_attribution(adopted: DataFrame, compositions: DataFrame, periods: DataFrame, gains: DataFrame) -> DataFrame:
+    """What each holding, and each index member left out, added to a version's result beyond the index.
+
+    ``adopted`` comes from ``adopted_versions``, ``compositions`` has one index's members under canonical
+    names, ``gains`` has every bar's growth to the next (``ticker, trade_date, gain``; null counts as none).
+    A version holds until the next adopted one or the last bar. The effect of a ticker is its excess weight
+    times its growth over that time; one held at its index weight has none. Without an index composition
+    of the time, ``index_weight`` and ``effect`` are null.
+    """
+    versions = adopted.select(F.col("config_id").alias("portfolio_id"), F.col("rebalance_date").alias("as_of"), "ticker", "weight")
+    held = L.under_canonical_names(versions, periods, "as_of")
+    members = compositions.filter(F.col("weight").isNotNull())
+    last = gains.agg(F.max("trade_date").alias("last"))
+    following = F.lead("as_of").over(Window.partitionBy("portfolio_id").orderBy("as_of"))
+    dated = L.with_composition_date(held.select("portfolio_id", "as_of").distinct(), members).crossJoin(F.broadcast(last))
+    dated = dated.withColumn("until", F.coalesce(following, F.greatest("last", "as_of"))).drop("last")
+
+    absent, version = F.lit(None).cast("double"), ["portfolio_id", "as_of"]
+    indexed = dated.join(members.select(F.col("trade_date").alias("composition_date"), "ticker", "weight"), "composition_date")
+    sides = held.select(*version, "ticker", "weight", absent.alias("index_weight")).unionByName(indexed.select(*version, "ticker", absent.alias("weight"), (F.col("weight") / 100).alias("index_weight")))
+    weights = sides.groupBy(*version, "ticker").agg(*(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("weight", "index_weight")))
+    weights = weights.join(dated, version).withColumn("index_weight", F.when(F.col("composition_date").isNotNull(), F.col("index_weight")))
+
+    # Versions meet the bars month by month, so no bar is compared with versions of other years.
+    months = F.sequence(F.trunc("as_of", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))
+    spans = weights.select("ticker", "as_of", "until").distinct().withColumn("month", F.explode(months))
+    inside = spans.join(gains.withColumn("month", F.trunc("trade_date", "month")), ["ticker", "month"]).filter((F.col("trade_date") > F.col("as_of")) & (F.col("trade_date") <= F.col("until")))
+    growths = inside.groupBy("ticker", "as_of", "until").agg(F.product(F.coalesce("gain", F.lit(1.0))).alias("growth"))
+    growth = F.coalesce("growth", F.lit(1.0))
+    return weights.join(growths, ["ticker", "as_of", "until"], "left").select(
+        *version, "ticker", "weight", "index_weight", growth.alias("growth"), ((F.col("weight") - F.col("index_weight")) * (growth - 1)).alias("effect"))

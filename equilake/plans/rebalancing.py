@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators import backtest as BT
+from equilake.operators import listings as L
 from equilake.operators import portfolio as P
 from equilake.operators import rebalancing as RB
+from equilake.plans import reference as REF
 from equilake.plans import trading as T
-from equilake.plans.feeds import _DIV_BASE, PAYLOAD_ROWS_CTE, dividend_adjust
-from equilake.plans.history import _with
-from equilake.plans.strategy import screen
+from equilake.plans.feeds import _DIV_BASE, PAYLOAD_ROWS_CTE, QUOTES_INGEST_SQL, dividend_adjust
+from equilake.plans.history import _with, canonical
+from equilake.plans.strategy import ROLLING_LIQUIDITY_SQL, rolling_liquidity, screen
 from equilake.session import cut_lineage
 from equilake.sources import payloads as PL
 from equilake.sources.tables import read_table
@@ -39,6 +41,19 @@ def published_track_record(spark: SparkSession, root: str, index_id: str = "ZXMA
     return nav.join(bench, ["config_id", "trade_date"]).select(F.col("config_id").alias("portfolio_id"), "trade_date", "nav", "bench")
 
 
+def rebalance_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock, the clients' joint orders beside its usual trading, and what the spread will cost them."""
+    return RB.rebalance_cost(rebalance_orders(spark, root), rolling_liquidity(spark, root), T._quotes(spark, root))
+
+
+def performance_attribution(spark: SparkSession, root: str, index_id: str = "ZXMAIN") -> DataFrame:
+    """Which holdings, and which index members left out, made each published version beat or trail the index."""
+    periods = cut_lineage(L.name_periods(canonical(spark, root)))
+    bars = dividend_adjust(spark, root).select("ticker", "trade_date", F.col("open_adj").alias("open"))
+    gains = cut_lineage(BT.forward_open_gain(bars).select("ticker", "trade_date", "gain"))
+    return RB.performance_attribution(RB.adopted_versions(T._weights(spark, root)), REF.index_composition(spark, root, periods, index_id), periods, gains)
+
+
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------------
 
 # Each account's allocation by the current version and, with the latest version's rows taken away, by the one before.
@@ -71,8 +86,8 @@ SELECT d.ticker, CAST(d.rank AS INTEGER) AS rank, p.instrument_id, CASE WHEN p.i
 FROM day d LEFT JOIN pick p ON d.ticker = p.ticker LEFT JOIN latest l ON l.instrument_id = p.instrument_id
 WHERE l.mid IS NULL"""
 
-PUBLISHED_TRACK_RECORD_SQL = _with(*_DIV_BASE, PAYLOAD_ROWS_CTE.format(kind="index")) + """
-, gains AS (
+ADOPTED_CTE = """
+gains AS (
   SELECT ticker, trade_date, CASE WHEN open_adj <> 0 THEN lead(open_adj) OVER (PARTITION BY ticker ORDER BY trade_date) / open_adj END AS gain
   FROM div_adjusted
 ),
@@ -84,7 +99,9 @@ adopted AS (
   SELECT portfolio_id, as_of, total, coalesce(lead(as_of) OVER w, (SELECT max(trade_date) FROM gains)) AS until FROM (
     SELECT *, lag(tickers) OVER (PARTITION BY portfolio_id ORDER BY as_of) AS before FROM versions) v
   WHERE before IS NULL OR before <> tickers WINDOW w AS (PARTITION BY portfolio_id ORDER BY as_of)
-),
+)"""
+
+PUBLISHED_TRACK_RECORD_SQL = _with(*_DIV_BASE, PAYLOAD_ROWS_CTE.format(kind="index"), ADOPTED_CTE) + """,
 held AS (
   SELECT DISTINCT a.portfolio_id, a.as_of, a.until, ticker, weight / total AS weight
   FROM adopted a JOIN published_weights p ON p.portfolio_id = a.portfolio_id AND p.as_of = a.as_of
@@ -112,3 +129,44 @@ SELECT portfolio_id, trade_date, nav,
                  / first_value(level IGNORE NULLS) OVER (PARTITION BY portfolio_id ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
                  * CASE WHEN level IS NOT NULL THEN 1 END END AS bench
 FROM levelled"""
+
+
+REBALANCE_COST_SQL = f"""
+WITH joint AS (
+  SELECT ticker, count(DISTINCT account_id) AS accounts, CAST(coalesce(sum(shares) FILTER (side = 'buy'), 0) AS BIGINT) AS bought,
+         CAST(coalesce(sum(shares) FILTER (side = 'sell'), 0) AS BIGINT) AS sold, sum(amount) AS amount
+  FROM ({REBALANCE_ORDERS_SQL}) o GROUP BY ticker
+),
+volumes AS (SELECT ticker, arg_max(coalesce(avg_volume, 0), trade_date) AS usual FROM ({ROLLING_LIQUIDITY_SQL}) l GROUP BY ticker),
+spreads AS (
+  SELECT ticker, avg(2 * (offer - bid) / (offer + bid)) AS spread
+  FROM (SELECT DISTINCT * FROM ({QUOTES_INGEST_SQL}) q) d WHERE bid > 0 AND offer >= bid GROUP BY ticker
+)
+SELECT ticker, accounts, bought, sold, amount, CASE WHEN usual <> 0 THEN (bought + sold) / usual END AS days, spread, amount * spread / 2 AS cost
+FROM joint LEFT JOIN volumes USING (ticker) LEFT JOIN spreads USING (ticker)"""
+
+PERFORMANCE_ATTRIBUTION_SQL = _with(*_DIV_BASE, REF.INDEX_RECORDS_CTE, REF.MEMBERS_CTE, ADOPTED_CTE) + f"""
+, own AS (
+  SELECT portfolio_id, as_of, ticker, sum(weight) AS weight FROM (
+    SELECT a.portfolio_id, a.as_of, {REF.NAMED.format(t="p.ticker", d="a.as_of")} AS ticker, weight / total AS weight
+    FROM adopted a JOIN (SELECT DISTINCT * FROM published_weights) p ON p.portfolio_id = a.portfolio_id AND p.as_of = a.as_of) o
+  GROUP BY ALL
+),
+dated AS (
+  SELECT portfolio_id, as_of, until, (SELECT max(trade_date) FROM members WHERE index_id = 'ZXMAIN' AND weight IS NOT NULL AND trade_date <= as_of) AS day
+  FROM adopted
+),
+idx AS (
+  SELECT portfolio_id, as_of, ticker, weight / 100 AS weight
+  FROM dated JOIN members ON trade_date = day WHERE index_id = 'ZXMAIN' AND weight IS NOT NULL
+),
+sides AS (
+  SELECT portfolio_id, as_of, ticker, coalesce(own.weight, 0) AS weight, coalesce(idx.weight, 0) AS index_weight
+  FROM own FULL JOIN idx USING (portfolio_id, as_of, ticker)
+),
+grown AS (
+  SELECT s.portfolio_id, s.as_of, s.ticker, s.weight, CASE WHEN day IS NOT NULL THEN index_weight END AS index_weight, coalesce(product(gain), 1) AS growth
+  FROM sides s JOIN dated d ON d.portfolio_id = s.portfolio_id AND d.as_of = s.as_of
+  LEFT JOIN gains g ON g.ticker = s.ticker AND g.trade_date > d.as_of AND g.trade_date <= d.until GROUP BY ALL
+)
+SELECT *, (weight - index_weight) * (growth - 1) AS effect FROM grown"""

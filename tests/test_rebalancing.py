@@ -13,6 +13,8 @@ CASES = [
     (Q.rebalance_orders, Q.REBALANCE_ORDERS_SQL),
     (Q.order_sheet_rejects, Q.ORDER_SHEET_REJECTS_SQL),
     (Q.published_track_record, Q.PUBLISHED_TRACK_RECORD_SQL),
+    (Q.rebalance_cost, Q.REBALANCE_COST_SQL),
+    (Q.performance_attribution, Q.PERFORMANCE_ATTRIBUTION_SQL),
 ]
 
 
@@ -46,3 +48,25 @@ def test_only_new_tickers_make_a_version_count(spark):
     rows = [("P", DAY(2024, 1, d), t, w) for d, held in ((1, {"A": 2.0, "B": 2.0}), (2, {"A": 1.0, "B": 3.0}), (3, {"A": 0.0}), (4, {"A": 1.0}), (5, {"A": 1.0, "B": 1.0})) for t, w in held.items()]
     got = RB.adopted_versions(spark.createDataFrame(rows, "portfolio_id string, as_of date, ticker string, weight double"))
     assert sorted((r.rebalance_date.day, r.ticker, r.weight) for r in got.collect()) == [(1, "A", 0.5), (1, "B", 0.5), (4, "A", 1.0), (5, "A", 0.5), (5, "B", 0.5)]
+
+
+def test_cost_of_joint_orders(spark):
+    orders = spark.createDataFrame([(1, "A", "buy", 30, 300.0), (2, "A", "sell", 10, 100.0), (2, "B", "buy", 5, 5.0)], "account_id long, ticker string, side string, shares long, amount double")
+    liquidity = spark.createDataFrame([("A", DAY(2024, 1, 1), 1.0), ("A", DAY(2024, 1, 2), 80.0), ("B", DAY(2024, 1, 1), 5.0), ("B", DAY(2024, 1, 2), 0.0)], "ticker string, trade_date date, avg_volume double")
+    quotes = spark.createDataFrame([("A", 9.0, 11.0), ("A", 9.0, 11.0), ("A", 10.0, 10.0), ("A", 12.0, 11.0), ("A", 0.0, 5.0), ("B", None, 5.0)], "ticker string, bid double, offer double")
+    got = {r.ticker: tuple(r)[1:] for r in RB.rebalance_cost(orders, liquidity, quotes).collect()}
+    assert got == {"A": (2, 30, 10, 400.0, 0.5, 0.1, 20.0), "B": (1, 5, 0, 5.0, None, None, None)}
+
+
+def test_attribution_weighs_growth_by_excess_weight(spark):
+    adopted = spark.createDataFrame([("P", DAY(2024, 1, 30), "old", 0.5), ("P", DAY(2024, 1, 30), "B", 0.5), ("P", DAY(2024, 3, 1), "B", 1.0), ("early", DAY(2023, 1, 1), "B", 1.0)], "config_id string, rebalance_date date, ticker string, weight double")
+    index = spark.createDataFrame([("I", DAY(2024, 1, 1), "A", 25.0), ("I", DAY(2024, 1, 1), "B", 50.0), ("I", DAY(2024, 1, 1), "C", 25.0)], "index_id string, trade_date date, ticker string, weight double")
+    names = spark.createDataFrame([("old", DAY(2023, 1, 1), "A")], "original_ticker string, since date, ticker string")
+    gains = [("A", DAY(2024, 1, 30), 9.0), ("A", DAY(2024, 1, 31), 2.0), ("A", DAY(2024, 3, 1), 1.5), ("A", DAY(2024, 3, 2), 5.0), ("C", DAY(2024, 2, 1), 0.5), ("C", DAY(2024, 2, 2), None)]
+    table = RB.performance_attribution(adopted, index, names, spark.createDataFrame(gains, "ticker string, trade_date date, gain double"))
+    got = {(r.portfolio_id, r.as_of.month, r.ticker): (r.weight, r.index_weight, r.growth, r.effect) for r in table.collect()}
+    assert got == {
+        ("P", 1, "A"): (0.5, 0.25, 3.0, 0.5), ("P", 1, "B"): (0.5, 0.5, 1.0, 0.0), ("P", 1, "C"): (0.0, 0.25, 0.5, 0.125),
+        ("P", 3, "A"): (0.0, 0.25, 5.0, -1.0), ("P", 3, "B"): (1.0, 0.5, 1.0, 0.0), ("P", 3, "C"): (0.0, 0.25, 1.0, 0.0),
+        ("early", 1, "B"): (1.0, None, 1.0, None),
+    }
