@@ -12,6 +12,7 @@ them up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from equilake.llm.filters import KeyFilter, key_filter
 from equilake.llm.words import WordHasher, mix
-from equilake.session import cut_lineage
+from equilake.session import cut_lineage, shuffle_files_freed
 
 END = np.uint64(0xE2D0F7E4C0FFEE11)
 WORD_SHARE, GRAM_SHARE = 1e-6, 1e-5
@@ -31,6 +32,8 @@ BLOCK_TOKENS = 400_000
 PART_BYTES = 24_000_000
 #: Counts that a task holds before it sends them.
 HELD_GRAMS = 500_000
+#: Rare words and n-grams are looked up in so many turns, each for its share of all keys, so that only one share is on disk at a time.
+TURNS = 2
 
 
 class RisingSequence:
@@ -344,8 +347,11 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     """
-    counts, gains, trie, n_tokens, distinct, discount = train(training)
-    shared = docs.sparkSession.sparkContext.broadcast((trie, key_filter(gains, F.col("key"))))
+    spark = docs.sparkSession
+    with shuffle_files_freed(spark):
+        counts, gains, trie, n_tokens, distinct, discount = train(training)
+        shared = spark.sparkContext.broadcast((trie, key_filter(gains, F.col("key"))))
+        parts = 1 << _parts(docs).bit_length()
     whole = n_tokens + 0.1 * (distinct + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,16 +368,16 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             ids = (batch.column(c).slice(start, len(sizes)) for c in ("doc_id", "row"))
             yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes), *map(pa.array, sums)], names=["doc_id", "row", "n_tokens", "n_known", "base", "score"])
 
-    parts = 1 << _parts(docs).bit_length()
-
-    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words and n-grams of each text that the trie lacks and the tables may hold, packed by part: keys, and the rows they belong to as runs."""
+    def sent(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        """The turn's words and n-grams of each text that the trie lacks and the tables may hold, packed by part: keys, and the rows they belong to as runs."""
         hasher, (model, passes) = WordHasher(), shared.value
         for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
             row = np.repeat(batch.column("row").to_numpy()[start : start + len(offsets) - 1], np.diff(offsets))
-            rare = np.flatnonzero(~np.isin(words, model.words))
-            grams = [(at[hit], keys[hit]) for _, at, keys, _, _ in _grams(words, offsets) for hit in [passes(keys)]]
-            for is_word, at, keys in ((True, rare, words[rare]), *((False, *found) for found in grams)):
+            for n, at, keys in ((1, np.arange(len(words)), words), *(gram[:3] for gram in _grams(words, offsets))):
+                is_word, own = n == 1, keys % np.uint64(TURNS) == turn
+                at, keys = at[own], keys[own]
+                hit = ~np.isin(keys, model.words) if is_word else passes(keys)
+                at, keys = at[hit], keys[hit]
                 part = (keys & np.uint64(parts - 1)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
                 cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
@@ -405,15 +411,21 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     # Equal rows share a number, so what is looked up for them is divided by how many they are.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    scores = cut_lineage(texts.mapInArrow(scored, "doc_id long, row long, n_tokens long, n_known long, base double, score double"))
     nothing = F.lit(0.0)
     known = counts.select(
         F.col("word").alias("key"), F.lit(True).alias("word"), F.lit(1).cast("long").alias("known"), F.log10((F.col("count") + 0.1) / whole).alias("more_base"),
         F.log10((F.col("count") - discount) / max(n_tokens, 1) * F.col("left")).alias("more_score"),
     ).union(gains.select("key", F.lit(False), F.lit(0).cast("long"), nothing, "gain")).withColumn("part", F.col("key").bitwiseAND(F.lit(parts - 1)).cast("int"))
-    packed = texts.mapInArrow(sent, "part int, word boolean, keys binary, rows binary, runs binary")
-    found = packed.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(looked_up, "row long, known long, more_base double, more_score double")
-    more = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "more_base", "more_score")))
+    summed = lambda found: found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "more_base", "more_score")))
+
+    def found_in(turn: int) -> DataFrame:
+        packed = texts.mapInArrow(lambda batches: sent(batches, turn), "part int, word boolean, keys binary, rows binary, runs binary")
+        entries = known.filter(F.col("part") % TURNS == turn)
+        return summed(packed.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(looked_up, "row long, known long, more_base double, more_score double"))
+
+    with shuffle_files_freed(spark):
+        scores = cut_lineage(texts.mapInArrow(scored, "doc_id long, row long, n_tokens long, n_known long, base double, score double"))
+        more = summed(reduce(DataFrame.union, [cut_lineage(found_in(turn)) for turn in range(TURNS)]))
     copies = scores.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b) / F.col("copies"), F.lit(0))
     return scores.join(more.join(copies, "row"), "row", "left").select(

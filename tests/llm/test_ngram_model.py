@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -87,3 +88,15 @@ def test_rows_with_null_or_repeated_ids_are_scored_each(spark):
     rows = [(None, texts[0]), (None, texts[3]), (7, texts[1]), (7, texts[2]), (7, texts[2])]
     got = text_scores(spark.createDataFrame(rows, "doc_id long, text string"), learnt).collect()
     assert sorted(round(r.score, 9) for r in got) == sorted(round(alone[t], 9) for _, t in rows)
+
+
+def test_shuffle_files_do_not_pile_up(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {f.name for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+    frame = spark.createDataFrame([(i, f"one two three w{i % 9}") for i in range(90)], "doc_id long, text string")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, set_before = shuffled(), spark.conf.get(setting)
+    scores = text_scores(frame, frame)
+    assert not shuffled() - before
+    assert spark.conf.get(setting) == set_before
+    assert scores.count() == 90
