@@ -17,6 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ BLOCK_TOKENS = 400_000
 PART_BYTES = 24_000_000
 #: Counts that a task holds before it sends them.
 HELD_GRAMS = 500_000
+#: Keys that a task looks up at once, for each part on average, so that messages stay large however many parts there are.
+LEAST_KEYS = 256
 #: Rare words and n-grams are looked up in so many turns, each for its share of all keys, so that only one share is on disk at a time.
 TURNS = 2
 
@@ -343,7 +346,8 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` adds 0.1 to the count of every word and of one unknown word. ``score`` is
     the n-gram model's, in which all unseen words together weigh as much as the discounts
     of the seen ones. Without training texts both are 0. Rows with null or repeated ids are
-    scored each by itself.
+    scored each by itself. ``docs`` is best read from files: a task that Spark runs again must
+    find its rows in the same order.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     """
@@ -353,6 +357,7 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast((trie, key_filter(gains, F.col("key"))))
         parts = 1 << _parts(docs).bit_length()
     whole = n_tokens + 0.1 * (distinct + 1)
+    answered = pa.schema([("block", pa.int64()), ("word", pa.bool_()), *((c, pa.binary()) for c in ("texts", "rows", "counts", "gains"))])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (model, _) = WordHasher(), shared.value
@@ -368,60 +373,92 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             ids = (batch.column(c).slice(start, len(sizes)) for c in ("doc_id", "row"))
             yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes), *map(pa.array, sums)], names=["doc_id", "row", "n_tokens", "n_known", "base", "score"])
 
+    def packed(held: list[tuple], rows: list[np.ndarray], label: int) -> Iterator[pa.RecordBatch]:
+        messages = []
+        for is_word in (True, False):
+            keys, texts = (np.concatenate(c) for c in zip(*(h[1:] for h in held if h[0] == is_word)))
+            part = (keys & np.uint64(parts - 1)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+            messages += [(part[own[0]], is_word, keys[own].tobytes(), _gaps(texts[own])) for own in (order[a:b] for a, b in zip(cuts, cuts[1:]))]
+        if messages:
+            part, is_word, keys, texts = zip(*messages)
+            numbers = [np.concatenate(rows).tobytes(), *[b""] * (len(messages) - 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part, pa.int32()), pa.array([label] * len(messages), pa.int64()), pa.array(is_word), *(pa.array(c, pa.binary()) for c in (keys, texts, numbers))],
+                names=["part", "block", "word", "keys", "texts", "rows"],
+            )
+
     def sent(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
-        """The turn's words and n-grams of each text that the trie lacks and the tables may hold, packed by part: keys, and the rows they belong to as runs."""
+        """The turn's words and n-grams that the trie lacks and the tables may hold, packed by part for a block of texts.
+
+        With each key goes its text's place in the block; the first message of a block has the texts' row numbers.
+        """
         hasher, (model, passes) = WordHasher(), shared.value
+        enough = max(HELD_GRAMS, LEAST_KEYS * parts)
+        label, held, rows, size, texts = TaskContext.get().partitionId() << 32, [], [], 0, 0
         for batch, (start, words, offsets) in ((batch, block) for batch in batches for block in _tokens(batch, hasher)):
-            row = np.repeat(batch.column("row").to_numpy()[start : start + len(offsets) - 1], np.diff(offsets))
+            text = np.repeat(np.arange(texts, texts + len(offsets) - 1, dtype=np.uint32), np.diff(offsets))
             for n, at, keys in ((1, np.arange(len(words)), words), *(gram[:3] for gram in _grams(words, offsets))):
-                is_word, own = n == 1, keys % np.uint64(TURNS) == turn
+                own = keys % np.uint64(TURNS) == turn
                 at, keys = at[own], keys[own]
-                hit = ~np.isin(keys, model.words) if is_word else passes(keys)
-                at, keys = at[hit], keys[hit]
-                part = (keys & np.uint64(parts - 1)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
-                packed = []
-                for a, b in zip(cuts, cuts[1:]):
-                    own = row[at[order[a:b]]]
-                    runs = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                    packed.append((part[order[a]], is_word, keys[order[a:b]].tobytes(), own[runs].tobytes(), np.diff(runs, append=b - a).astype(np.uint32).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed) if packed else [()] * 5, [pa.int32(), pa.bool_()] + [pa.binary()] * 3)], names=["part", "word", "keys", "rows", "runs"])
-
-    unseen = {True: (0, float(np.log10(0.1 / whole)), float(np.log10(discount * distinct / n_tokens)) if n_tokens else 0.0), False: (0, 0.0, 0.0)}
-
-    def looked_up(packed: pa.Table, known: pa.Table) -> pa.Table:
-        """What the tables' entries of one part add to each row."""
-        found, columns = [], ("key", "known", "more_base", "more_score")
-        for is_word in (True, False) if packed.num_rows else ():
-            keys, *values = [np.zeros(0)] * 4
+                hit = ~np.isin(keys, model.words) if n == 1 else passes(keys)
+                held.append((n == 1, keys[hit], text[at[hit]]))
+                size += len(held[-1][1])
+            rows.append(batch.column("row").to_numpy()[start : start + len(offsets) - 1])
+            texts += len(rows[-1])
+            if size >= enough:
+                yield from packed(held, rows, label)
+                label, held, rows, size, texts = label + 1, [], [], 0, 0
+        if held:
+            yield from packed(held, rows, label)
+
+    def looked_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        """What the tables of one part hold for each key, in the order asked: counts of words, 0 for unseen ones, and gains."""
+        answers: dict[str, list[bytes]] = {"counts": [], "gains": []}
+        if not asked.num_rows:
+            return answered.empty_table()
+        entries = {}
+        for is_word in (True, False):
+            entries[is_word] = [np.zeros(1, np.int64)] * 3
             if known.num_rows:  # a part without entries comes without columns
-                entries = known.filter(pc.equal(known["word"], is_word)).sort_by("key")
-                keys, *values = (entries[c].to_numpy() for c in columns)
-            for item in packed.filter(pc.equal(packed["word"], is_word)).select(["keys", "rows", "runs"]).to_pylist():
-                wanted, rows, runs = (np.frombuffer(item[c], t) for c, t in (("keys", np.int64), ("rows", np.int64), ("runs", np.uint32)))
-                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-                hit = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                starts = np.cumsum(runs, dtype=np.int64) - runs
-                found.append((rows, *(np.add.reduceat(np.where(hit, v[at] if len(keys) else 0, other), starts) for v, other in zip(values, unseen[is_word]))))
-        rows, *sums = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 4
-        rows, own = np.unique(rows, return_inverse=True)
-        count, base, score = (np.bincount(own, s, len(rows)) for s in sums)
-        return pa.table({"row": rows, "known": count.astype(np.int64), "more_base": base.astype(float), "more_score": score.astype(float)})
+                own = known.filter(pc.equal(known["word"], is_word)).sort_by("key")
+                entries[is_word] = [own[c].to_numpy() for c in ("key", "count", "gain")] if own.num_rows else entries[is_word]
+        for is_word, wanted in zip(asked["word"].to_pylist(), asked["keys"]):
+            keys, count, gain = entries[is_word]
+            wanted = np.frombuffer(wanted.as_buffer(), np.int64)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            hit = keys[at] == wanted
+            answers["counts"].append(np.where(hit, count[at], 0).astype(np.uint32).tobytes() if is_word else b"")
+            answers["gains"].append(np.where(hit, gain[at], 0).astype(np.float32).tobytes())
+        return pa.table([*(asked[c] for c in ("block", "word", "texts", "rows")), *(pa.array(c, pa.binary()) for c in answers.values())], schema=answered)
+
+    def added_up(answers: pa.Table) -> pa.Table:
+        """What the answers for one block of texts add to each of its rows."""
+        rows = np.frombuffer(b"".join(answers["rows"].to_pylist()), np.int64)
+        known, base, score = np.zeros((3, len(rows)))
+        for is_word, texts, counts, gains in zip(answers["word"].to_pylist(), *(answers[c] for c in ("texts", "counts", "gains"))):
+            texts, gains = _from_gaps(texts), np.frombuffer(gains.as_buffer(), np.float32).astype(float)
+            if is_word:
+                count = np.frombuffer(counts.as_buffer(), np.uint32)
+                known += np.bincount(texts, count > 0, len(rows))
+                base += np.bincount(texts, np.log10((count + 0.1) / whole), len(rows))
+                # All unseen words together weigh as much as the discounts of the seen ones.
+                gains += np.log10(np.where(count > 0, count - discount, discount * distinct) / n_tokens) if n_tokens else 0
+            score += np.bincount(texts, gains, len(rows))
+        return pa.table({"row": rows, "known": known.astype(np.int64), "more_base": base, "more_score": score})
 
     # Equal rows share a number, so what is looked up for them is divided by how many they are.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    nothing = F.lit(0.0)
-    known = counts.select(
-        F.col("word").alias("key"), F.lit(True).alias("word"), F.lit(1).cast("long").alias("known"), F.log10((F.col("count") + 0.1) / whole).alias("more_base"),
-        F.log10((F.col("count") - discount) / max(n_tokens, 1) * F.col("left")).alias("more_score"),
-    ).union(gains.select("key", F.lit(False), F.lit(0).cast("long"), nothing, "gain")).withColumn("part", F.col("key").bitwiseAND(F.lit(parts - 1)).cast("int"))
+    known = counts.select(F.col("word").alias("key"), F.lit(True).alias("word"), "count", F.log10("left").alias("gain")).union(gains.select("key", F.lit(False), F.lit(0).cast("long"), "gain"))
+    known = known.withColumn("part", F.col("key").bitwiseAND(F.lit(parts - 1)).cast("int"))
     summed = lambda found: found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "more_base", "more_score")))
 
     def found_in(turn: int) -> DataFrame:
-        packed = texts.mapInArrow(lambda batches: sent(batches, turn), "part int, word boolean, keys binary, rows binary, runs binary")
+        asked = texts.mapInArrow(lambda batches: sent(batches, turn), "part int, block long, word boolean, keys binary, texts binary, rows binary")
         entries = known.filter(F.col("part") % TURNS == turn)
-        return summed(packed.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(looked_up, "row long, known long, more_base double, more_score double"))
+        answers = asked.groupBy("part").cogroup(entries.groupBy("part")).applyInArrow(looked_up, "block long, word boolean, texts binary, rows binary, counts binary, gains binary")
+        return answers.groupBy("block").applyInArrow(added_up, "row long, known long, more_base double, more_score double")
 
     with shuffle_files_freed(spark):
         scores = cut_lineage(texts.mapInArrow(scored, "doc_id long, row long, n_tokens long, n_known long, base double, score double"))

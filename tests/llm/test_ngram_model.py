@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from equilake.llm.ngram_model import END, NgramTrie, RisingSequence, text_scores
 
@@ -100,3 +101,14 @@ def test_shuffle_files_do_not_pile_up(spark):
     assert not shuffled() - before
     assert spark.conf.get(setting) == set_before
     assert scores.count() == 90
+
+
+def test_lookup_answers_for_many_texts_at_once(spark, monkeypatch):
+    found, lookup = [], PandasCogroupedOps.applyInArrow
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", lambda *given: found.append(lookup(*given)) or found[-1])
+    # Made-up texts: a frequent word fills the trie, and each text has sixty rare words besides.
+    rng = random.Random(6)
+    texts = ["so " * 1_500_000, *(" ".join(f"w{rng.randrange(50_000)}" for _ in range(60)) for _ in range(3000))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert text_scores(frame, frame).count() == len(texts)
+    assert 0 < sum(answers.count() for answers in found) < len(texts)
